@@ -1,0 +1,51 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterable, Sequence
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, which Spark's own checkpoints use too.
+
+    Where nothing is configured, only a session on a single machine falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfrank-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows to a new folder and return them as read back from it."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once and cut their lineage.
+
+    Unlike a cache or a checkpoint, a Parquet table also tells the optimizer its true size and lets each later step
+    read only the columns it needs.
+    """
+    return write_parquet(rows, new_folder(rows.sparkSession, "scratch"), partition_by)
+
+
+def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of already aggregated figures as a DataFrame, without starting a Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
