@@ -11,9 +11,9 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need only NumPy and Arrow installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PRODUCTS_PER_STEP = 256
-# Widens upper bounds on scores, so that floating-point error cannot rule out a winner.
-BOUND_MARGIN = 1 + 1e-9
+PRODUCTS_PER_STEP = 128
+# The share by which bounds on scores are widened, so that floating-point error cannot rule out a winner.
+BOUND_MARGIN = 1e-9
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -60,32 +60,34 @@ class ProductBlock:
         matches = pc.index_in(avoid.flatten(), value_set=self.ids)
         avoided = matches.drop_null().to_numpy()
         avoider = pc.list_parent_indices(avoid).filter(matches.is_valid()).to_numpy()
-        avoided_in = self.step_of[avoided]
 
-        reach = np.linalg.norm(users, axis=1) * BOUND_MARGIN
+        user_lengths = np.linalg.norm(users, axis=1)
         top_scores = np.full((len(users), n), -np.inf)
         top_positions = np.zeros((len(users), n), dtype=np.int64)
+        rows = np.arange(len(users))
         for number, (step, (copies, originals)) in enumerate(zip(self.steps, self.twins)):
-            is_open = reach * self.lengths[step].max() >= top_scores[:, -1]
-            rows = np.flatnonzero(is_open)
+            reach = user_lengths * self.lengths[step].max()
+            to_beat = top_scores[:, -1] - reach * BOUND_MARGIN
+            is_open = reach >= to_beat
+            rows, avoided, avoider = rows[is_open[rows]], avoided[is_open[avoider]], avoider[is_open[avoider]]
             if not len(rows):
                 break
+
             scores = users[rows] @ self.vectors[step].T
             # A matrix product may sum equal columns in different orders, which would break their tie.
             scores[:, copies] = scores[:, originals]
-            here = (avoided_in == number) & is_open[avoider]
+            here = self.step_of[avoided] == number
             scores[np.searchsorted(rows, avoider[here]), np.searchsorted(step, avoided[here])] = -np.inf
 
-            margin = reach[rows] * self.lengths[step].max() * (BOUND_MARGIN - 1)
-            improves = scores.max(axis=1) + margin >= top_scores[rows, -1]
-            rows = rows[improves]
+            improves = scores.max(axis=1) >= to_beat[rows]
+            gainers = rows[improves]
             columns, eligible = _largest(scores[improves], n)
-            rescored = np.where(eligible, np.einsum("uk,unk->un", users[rows], self.vectors[step[columns]]), -np.inf)
-            merged_scores = np.hstack([top_scores[rows], rescored])
-            merged_positions = np.hstack([top_positions[rows], step[columns]])
+            rescored = np.einsum("uk,unk->un", users[gainers], self.vectors[step[columns]])
+            merged_scores = np.hstack([top_scores[gainers], np.where(eligible, rescored, -np.inf)])
+            merged_positions = np.hstack([top_positions[gainers], step[columns]])
             keep = np.lexsort((merged_positions, -merged_scores))[:, :n]
-            top_scores[rows] = np.take_along_axis(merged_scores, keep, axis=1)
-            top_positions[rows] = np.take_along_axis(merged_positions, keep, axis=1)
+            top_scores[gainers] = np.take_along_axis(merged_scores, keep, axis=1)
+            top_positions[gainers] = np.take_along_axis(merged_positions, keep, axis=1)
         return top_scores, top_positions
 
 

@@ -12,13 +12,3 @@ def family_prefix(product_id: Column | str = "product_id") -> Column:
 def family_suffix(product_id: Column | str = "product_id") -> Column:
     """The stem's last four characters, which name the product's series."""
     return F.right(F.substring_index(product_id, "-", 1), F.lit(4))
-
-
-def product_array(product_ids: list[str]) -> Column:
-    """A constant, possibly empty, array of product ids."""
-    return F.lit(product_ids).cast("array<string>")
-
-
-def or_empty(products: Column | str) -> Column:
-    """An array of product ids, with the null of an unmatched join turned into no products."""
-    return F.coalesce(products, product_array([]))

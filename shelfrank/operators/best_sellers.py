@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.products import or_empty, product_array
+from shelfrank.functions.arrays import constant, product_array
 from shelfrank.functions.times import add_months, midnight
 from shelfrank.operators.ranking import most_bought_first, top_k
 from shelfrank.settings import ACTIVE, BASELINE, INACTIVE, LIST_LENGTH, NEW_USER, OUTLIER
+from shelfrank.sources.scratch import summary_frame
 
 # The pools by letter, with the names that reports give their periods.
 PERIOD_NAMES = {"A": "all_time", "Q": "three_months", "W": "one_week"}
@@ -55,13 +57,9 @@ def find_pools(purchases: DataFrame, as_of: date, size: int) -> Pools:
 
 
 def slot_pools() -> Column:
-    """The pool letters behind a list's best-seller picks, as one string, from its ``segment``."""
-    return F.create_map(*(F.lit(text) for pattern in SLOT_POOLS.items() for text in pattern))[F.col("segment")]
-
-
-def _first_free(pool: Column, taken: Column) -> Column:
-    # With n products taken, a free one is among the pool's first n + 1 unless the pool has run out.
-    return F.get(F.array_except(F.slice(pool, 1, F.size(taken) + 1), taken), 0)
+    """The pool letters behind a list's best-seller picks, as an array, from its ``segment``."""
+    patterns = {segment: list(letters) for segment, letters in SLOT_POOLS.items()}
+    return constant(patterns, "map<string, array<string>>")[F.col("segment")]
 
 
 def best_seller_lists(users: DataFrame, history: DataFrame, pools: Pools) -> DataFrame:
@@ -70,17 +68,40 @@ def best_seller_lists(users: DataFrame, history: DataFrame, pools: Pools) -> Dat
     Each slot takes the best product of its pool that is neither in the user's ``history`` nor in an earlier slot. If
     there is none it stays null, and later slots keep their places.
 
-    Only purchases of pooled products can matter, so however much a user bought, at most three pools' worth of ids is
-    gathered for them.
+    What a user has taken from a pool is kept as a mask with one bit per place. However much they bought, their history
+    thus shrinks to three integers before it is shuffled, and filling a slot compares no product ids.
     """
-    pooled = sorted({product for pool in pools.values() for product in pool})
-    bought = history.where(F.col("product_id").isin(pooled)).groupBy("user_id")
-    lists = users.join(bought.agg(F.collect_set("product_id").alias("taken")), "user_id", "left")
-    lists = lists.withColumns({"taken": or_empty("taken"), "letters": slot_pools()})
-
-    by_letter = F.create_map(*(part for pool, ids in pools.items() for part in (F.lit(pool), product_array(ids))))
-    taken = F.col("taken")
-    for slot in range(1, LIST_LENGTH + 1):
-        pick = _first_free(by_letter[F.substring("letters", slot, 1)], taken)
-        lists = lists.withColumn("taken", F.concat(taken, F.array(pick)))
-    return lists.select(*users.columns, F.slice(taken, -LIST_LENGTH, LIST_LENGTH).alias("products"))
+    letters = list(pools)
+    # All pools end to end, each followed by the empty pick that it gives once it has run out.
+    entries = [product for pool in pools.values() for product in (*pool, None)]
+    starts = list(accumulate((len(pool) + 1 for pool in pools.values()), initial=0))
+    # The bit that taking a product sets in each pool's mask; it may be in several pools.
+    bits = {product: [_bit(product, pool) for pool in pools.values()] for product in entries}
+
+    schema = ", ".join(["product_id string", *(f"{letter} bigint" for letter in letters)])
+    pooled = summary_frame(users.sparkSession, [(product, *own) for product, own in bits.items()], schema)
+    bought = history.join(F.broadcast(pooled), "product_id").groupBy("user_id")
+    masks = bought.agg(F.array(*map(F.bit_or, letters)).alias("masks"))
+
+    patterns = {segment: [letters.index(letter) for letter in pattern] for segment, pattern in SLOT_POOLS.items()}
+    lists = users.join(masks, "user_id", "left")
+    lists = lists.withColumn("pattern", constant(patterns, "map<string, array<int>>")[F.col("segment")])
+    entry_bits = constant([bits[product] for product in entries], "array<array<bigint>>")
+    picks = [f"entry_{slot}" for slot in range(LIST_LENGTH)]
+    for slot, pick in enumerate(picks):
+        pool = F.get("pattern", slot)
+        taken = F.coalesce(F.get("masks", pool), F.lit(0))
+        for earlier in picks[:slot]:
+            taken = taken.bitwiseOR(F.get(F.get(entry_bits, earlier), pool))
+        lists = lists.withColumn(pick, F.get(constant(starts, "array<int>"), pool) + _first_free(taken))
+    products = product_array(entries)
+    return lists.select(*users.columns, F.array(*(F.get(products, pick) for pick in picks)).alias("products"))
+
+
+def _bit(product: str | None, pool: list[str]) -> int:
+    return 1 << pool.index(product) if product in pool else 0
+
+
+def _first_free(mask: Column) -> Column:
+    """The place, from 0, of a mask's lowest bit that is not set."""
+    return F.bit_count(mask.bitwiseAND(F.bitwise_not(mask + 1)))

@@ -7,7 +7,8 @@ a user depends on the number of families, not on how much the user bought.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.products import family_prefix, or_empty
+from shelfrank.functions.arrays import or_empty
+from shelfrank.functions.products import family_prefix
 from shelfrank.operators.counts import count_by
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import most_bought_first, number_rows, top_k

@@ -11,7 +11,7 @@ from shelfrank.functions.times import between_days
 from shelfrank.operators.activity import latest_time, with_activity
 from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools
 from shelfrank.operators.factorization import FactorModel, TrainingSet, implicit_ratings
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, prefilter
 from shelfrank.operators.preparation import PreparedLog, bought_pairs
 from shelfrank.operators.strategies import blend
 from shelfrank.settings import BASELINE, NEW_USER, OUTLIER, Split
@@ -103,7 +103,7 @@ class Holdout:
 
     def segments(self, cohort: DataFrame, outliers_as: str = OUTLIER) -> DataFrame:
         """(user_id, segment) for a cohort, by its activity at the end of core train."""
-        labelled = with_activity(cohort, self.train, self._train_latest)
+        labelled = with_activity(cohort, prefilter(self.train, cohort, "user_id"), self._train_latest)
         segment = F.when(F.col("is_outlier"), outliers_as).otherwise(F.col("segment"))
         return labelled.select("user_id", segment.alias("segment"))
 
@@ -116,8 +116,11 @@ class Holdout:
             users = cohort.select("user_id", F.lit(BASELINE).alias("segment"))
         else:
             users = self.segments(cohort, outliers_as=NEW_USER)
-        return best_seller_lists(users, self.core_train.where(F.lit(not allow_bought)), self.pools)
+        history = self.train.limit(0) if allow_bought else prefilter(self.core_train, cohort, "user_id")
+        return best_seller_lists(users, history, self.pools)
 
     def blended_lists(self, cohort: DataFrame, model: FactorModel) -> DataFrame:
         """The cohort's blended lists. As when serving, outliers keep their own slot pattern and history."""
-        return blend(best_seller_lists(self.segments(cohort), self.train, self.pools), self.train, model)
+        history = prefilter(self.train, cohort, "user_id")
+        model = model._replace(users=prefilter(model.users, cohort, "user_id"))
+        return blend(best_seller_lists(self.segments(cohort), history, self.pools), history, model)

@@ -17,14 +17,17 @@ MAX_HOT_KEYS = 200
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which may be skewed on the keys, to a ``dimension`` that has one row or a few per key.
 
-    A dimension within the session's broadcast threshold is broadcast, so the facts do not move. Beyond it, the rows of
-    hot keys are salted over all shuffle partitions, and only those keys' dimension rows are copied to meet them.
+    The way depends on what is within the session's broadcast threshold. If the dimension is, the facts do not move. If
+    the facts' keys are, they cut the dimension down before it is shuffled. In a shuffled join, the rows of hot keys are
+    salted over all partitions, and only those keys' dimension rows are copied to meet them.
+
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot_hashes = [] if fits_broadcast(facts) else _hot_key_hashes(facts, keys)
+    dimension = prefilter(dimension, facts, keys)
+    hot_hashes = _hot_key_hashes(facts, keys)
     if not hot_hashes:
         return facts.join(dimension, keys, how)
 
@@ -36,6 +39,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: str | list[str]) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted`` if its keys can be broadcast; otherwise keep all.
+
+    For rows that a later join with ``wanted`` would drop anyway, and that need not be shuffled first.
+    """
+    keys = wanted.select(on)
+    return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -47,9 +47,14 @@ def average_precision(
     return scored.select(*identity, "n_actual", F.bit_count("hits").alias("n_hits"), ap.alias("ap"))
 
 
+def mean_precision() -> Column:
+    """The mean of ``ap``. Decimals add up alike in any order, so equally good strategies tie exactly."""
+    return F.avg(F.col("ap").cast("decimal(17, 16)")).cast("double")
+
+
 def precision_summary() -> list[Column]:
     """Aggregates over :func:`average_precision` rows: n_users, n_hits, and their mean ``cohort_map``."""
-    return [F.count("*").alias("n_users"), total("n_hits").alias("n_hits"), F.avg("ap").alias("cohort_map")]
+    return [F.count("*").alias("n_users"), total("n_hits").alias("n_hits"), mean_precision().alias("cohort_map")]
 
 
 def prediction_error(predicted: DataFrame, count: str = "n_purchases") -> DataFrame:

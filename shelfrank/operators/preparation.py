@@ -9,7 +9,7 @@ from shelfrank.concurrency import shared_property
 from shelfrank.functions.times import day_of, months_before
 from shelfrank.operators.activity import latest_time, with_activity
 from shelfrank.operators.counts import Spread, count_histogram
-from shelfrank.operators.joins import lookup, union_all
+from shelfrank.operators.joins import lookup, prefilter, union_all
 from shelfrank.operators.ranking import number_rows
 from shelfrank.settings import NEW_USER, OUTLIER, Rules
 from shelfrank.sources.scratch import materialize
@@ -44,6 +44,7 @@ class PreparedLog:
     """
 
     def __init__(self, purchases: DataFrame, rules: Rules = Rules()):
+        self.spark = purchases.sparkSession
         self.purchases = purchases
         self.rules = rules
 
@@ -136,7 +137,10 @@ class PreparedLog:
 
     def segments(self, users: DataFrame | None = None) -> DataFrame:
         """(user_id, segment, n_recent) for every user of the log, or for the given distinct users, known or not."""
-        summary = self.users if users is None else users.join(self.users, "user_id", "left").fillna(0, ["n_recent"])
+        summary, recent = self.users, self.recent
+        if users is not None:
+            summary = users.join(prefilter(summary, users, "user_id"), "user_id", "left").fillna(0, ["n_recent"])
+            recent = prefilter(recent, users, "user_id")
         segment = F.when(self._is_heavy, OUTLIER).when(F.col("n_recent") == 0, NEW_USER).otherwise(F.col("segment"))
-        labelled = with_activity(summary, self.recent, self._core_latest)
+        labelled = with_activity(summary, recent, self._core_latest)
         return labelled.select("user_id", segment.alias("segment"), "n_recent")

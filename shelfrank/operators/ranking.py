@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.arrays import constant
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -33,8 +34,7 @@ def number_rows(rows: DataFrame, order: Order, number: str) -> DataFrame:
     index, within = F.shiftright("_id", 33).cast("int"), F.col("_id").bitwiseAND(2**33 - 1)
     sizes = dict(ranges.groupBy(index).count().collect())
     firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
-    first = F.get(F.expr(f"array({', '.join(f'{value}L' for value in firsts)})"), index)
-    return ranges.withColumn(number, first + within).drop("_id")
+    return ranges.withColumn(number, F.get(constant(list(firsts), "array<bigint>"), index) + within).drop("_id")
 
 
 def most_bought_first(key: str = "product_id") -> list[Column]:

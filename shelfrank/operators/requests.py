@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.products import or_empty
+from shelfrank.functions.arrays import or_empty
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.strategies import to_slots
 from shelfrank.settings import BASELINE, BY_SEGMENT, HYBRID

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from shelfrank.functions.arrays import or_empty, product_array
 from shelfrank.functions.kernels import BOUND_MARGIN, ProductBlock
-from shelfrank.functions.products import or_empty, product_array
 from shelfrank.functions.vectors import norm
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_k
@@ -56,7 +56,7 @@ def with_best_products(
         return _search_head(searching, head_table, n, drop=["features", "avoid"])
 
     found = materialize(_search_head(searching, head_table, n, drop=[]))
-    tail_reach = norm("features") * (min(head_table["length"].to_pylist()) * BOUND_MARGIN)
+    tail_reach = norm("features") * (min(head_table["length"].to_pylist()) * (1 + BOUND_MARGIN))
     is_open = F.col("features").isNotNull() & F.coalesce(F.get("picks", n - 1)["score"] <= tail_reach, F.lit(True))
     tail = products.join(head_ids, "product_id", "left_anti").drop("length")
     settled = found.where(~is_open).unionByName(_search_tail(found.where(is_open), tail, n, history, block_size))

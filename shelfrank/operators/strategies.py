@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import shared_property
 from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, slot_pools
 from shelfrank.operators.factorization import FactorModel
-from shelfrank.operators.joins import lookup, union_all
+from shelfrank.operators.joins import prefilter, union_all
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.operators.scoring import PICKS_TYPE, with_best_products
-from shelfrank.settings import ACTIVE, BASELINE, BY_SEGMENT, HYBRID, INACTIVE, LIST_LENGTH, MODEL_SLOTS
+from shelfrank.settings import ACTIVE, BASELINE, BY_SEGMENT, HYBRID, INACTIVE, LIST_LENGTH, MODEL_SLOTS, NEW_USER
+from shelfrank.sources.scratch import summary_frame
 
 
 def blend(lists: DataFrame, history: DataFrame, model: FactorModel) -> DataFrame:
@@ -42,9 +43,8 @@ def explain_slots(lists: DataFrame) -> DataFrame:
         lists = lists.withColumn("picks", F.array().cast(PICKS_TYPE))
     lists = lists.withColumns({"scores": F.col("picks.score"), "letters": slot_pools()})
     slots = to_slots(lists, ["user_id", "segment", "scores", "letters"])
-    best_seller_no = F.col("slot") - F.size("scores")
-    source = F.when(best_seller_no > 0, F.substring("letters", best_seller_no, 1)).otherwise("model")
-    score = F.get("scores", F.col("slot") - 1)
+    index = F.col("slot") - 1
+    source, score = F.coalesce(F.get("letters", index - F.size("scores")), F.lit("model")), F.get("scores", index)
     return slots.select("user_id", "slot", "segment", source.alias("source"), "product_id", score.alias("score"))
 
 
@@ -59,16 +59,17 @@ class Recommender:
         """The all-time best-sellers that each user never bought. Neither filter of the log applies."""
         users = self.log.purchases.select("user_id").distinct() if self.users is None else self.users
         history = self._of_users(self.log.purchases)
-        return best_seller_lists(users.withColumn("segment", F.lit(BASELINE)), history, self._pools(self.log.purchases))
+        return best_seller_lists(users.withColumn("segment", F.lit(BASELINE)), history, self._unfiltered_pools)
 
     def by_segment(self) -> DataFrame:
         """The core's best-sellers that each user has not bought recently, mixed as the user's segment prescribes."""
         users = self.log.segments(self.users).select("user_id", "segment")
-        return best_seller_lists(users, self._recent_history, self._pools(self.log.core))
+        return best_seller_lists(users, self._of_users(self.log.recent), self._core_pools)
 
     def hybrid(self, model: FactorModel) -> DataFrame:
         """The lists by segment with the model's picks in front; see :func:`blend`."""
-        return blend(self.by_segment(), self._recent_history, model)
+        model = model._replace(users=self._of_users(model.users))
+        return blend(self.by_segment(), self._of_users(self.log.recent), model)
 
     def every_strategy(self, model: FactorModel) -> DataFrame:
         """(user_id, strategy, products): three lists per user. The blend brings the lists by segment with it."""
@@ -80,15 +81,27 @@ class Recommender:
             ]
         )
 
+    def for_strangers(self) -> DataFrame:
+        """What :meth:`every_strategy` gives anyone whom the log does not know, under a null ``user_id``."""
+
+        def lists(strategies: list[str], segment: str, pools: Pools) -> DataFrame:
+            rows = [(None, strategy, segment) for strategy in strategies]
+            stranger = summary_frame(self.log.spark, rows, "user_id bigint, strategy string, segment string")
+            return best_seller_lists(stranger, self.log.purchases.limit(0), pools).drop("segment")
+
+        baseline = lists([BASELINE], BASELINE, self._unfiltered_pools)
+        return union_all([baseline, lists([BY_SEGMENT, HYBRID], NEW_USER, self._core_pools)])
+
     @shared_property
-    def _recent_history(self) -> DataFrame:
-        return self._of_users(self.log.recent)
+    def _unfiltered_pools(self) -> Pools:
+        return find_pools(self.log.purchases, self.log.as_of, self.log.rules.pool_size)
 
-    def _of_users(self, purchases: DataFrame) -> DataFrame:
-        return purchases if self.users is None else lookup(purchases, self.users, "user_id", "left_semi")
+    @shared_property
+    def _core_pools(self) -> Pools:
+        return find_pools(self.log.core, self.log.as_of, self.log.rules.pool_size)
 
-    def _pools(self, purchases: DataFrame) -> Pools:
-        return find_pools(purchases, self.log.as_of, self.log.rules.pool_size)
+    def _of_users(self, rows: DataFrame) -> DataFrame:
+        return rows if self.users is None else prefilter(rows, self.users, "user_id")
 
 
 def slot_changes(old: DataFrame, new: DataFrame) -> DataFrame:

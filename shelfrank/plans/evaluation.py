@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
-from shelfrank.functions.products import product_array
+from shelfrank.functions.arrays import product_array
 from shelfrank.functions.times import add_months, between_days
 from shelfrank.functions.vectors import clip
 from shelfrank.operators.counts import count_by
 from shelfrank.operators.joins import union_labelled
-from shelfrank.operators.metrics import average_precision, precision_summary, prediction_error
+from shelfrank.operators.metrics import average_precision, mean_precision, precision_summary, prediction_error
 from shelfrank.operators.preparation import PreparedLog, bought_pairs
 from shelfrank.operators.sampling import draw_without_replacement
 from shelfrank.operators.strategies import Recommender
@@ -87,7 +87,7 @@ def evaluate(
         spark,
         [
             (score.model_name, score.n_users, score.cohort_map, score.n_dormant, score.map_at_5, score.rmse)
-            for score in map_concurrently(spark, run, strategies)
+            for score in map_concurrently(spark, run, dict.fromkeys(strategies))
         ],
         "model_name string, n_users bigint, cohort_map double, n_dormant bigint, map_at_5 double, rmse double",
     )
@@ -193,13 +193,13 @@ def sampled_map_estimate(
     evaluator = open_evaluator(spark, data_dir, output_dir)
     lists = evaluator.holdout.best_seller_lists(evaluator.truth.cohort, BY_SEGMENT)
     scored = materialize(evaluator.precision(lists).select("user_id", "ap"))
-    cohort_map = F.lit(scored.agg(F.avg("ap")).first()[0]).cast("double")
+    cohort_map = F.lit(scored.agg(mean_precision()).first()[0]).cast("double")
     samples = draw_without_replacement(scored, sample_size, seed, n_samples)
     return samples.groupBy("sample_no").agg(
         F.count("*").alias("n_users"),
         cohort_map.alias("cohort_map"),
-        F.avg("ap").alias("sample_map"),
-        F.try_divide(F.abs(F.avg("ap") - cohort_map), cohort_map).alias("deviation"),
+        mean_precision().alias("sample_map"),
+        F.try_divide(F.abs(mean_precision() - cohort_map), cohort_map).alias("deviation"),
     )
 
 
@@ -249,7 +249,7 @@ def average_precision_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_by_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the systems that proposed lists by their mean average precision."""
     by_ranker = _score_ranked_lists(spark, data_dir).groupBy("ranker")
-    return by_ranker.agg(F.count("*").alias("n_lists"), F.avg("ap").alias("map_at_5"))
+    return by_ranker.agg(F.count("*").alias("n_lists"), mean_precision().alias("map_at_5"))
 
 
 def _test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

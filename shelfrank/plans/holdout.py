@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.products import or_empty
+from shelfrank.functions.arrays import or_empty
 from shelfrank.functions.times import utc_time
 from shelfrank.operators.holdout import Holdout
 from shelfrank.operators.joins import union_labelled

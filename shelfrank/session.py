@@ -8,6 +8,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A user is a few bytes until they are scored and given five slots, so small partitions are worth keeping apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs that loop over months, batches or iterations run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # ALS shuffles JVM objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -44,7 +44,7 @@ class Rules:
         sigma: Heavy buyers lie more than this many standard deviations above the mean purchase count.
         as_of: The day from whose midnight the three-month and one-week pools count back. ``None`` follows the log's
             last day, which is what a log that keeps growing needs.
-        pool_size: Products in each best-seller pool.
+        pool_size: Products in each best-seller pool, from 1 to 62.
     """
 
     only_last_year: bool = True
@@ -53,14 +53,21 @@ class Rules:
     as_of: date | None = date(2014, 6, 25)
     pool_size: int = 25
 
+    def __post_init__(self):
+        # Lists are built with one bit of a signed 64-bit integer per pooled product.
+        if not 1 <= self.pool_size <= 62:
+            raise ValueError("pool_size must be from 1 to 62")
+
     @property
     def filters(self) -> dict:
         """The settings that decide which rows are used, and so whether something stored can be reused."""
         return {"only_last_year": self.only_last_year, "sigma": float(self.sigma) if self.remove_outliers else None}
 
     def tag(self, name: str) -> str:
-        """Mark the name of something stored with the filters in force."""
-        return name + ("_out" if self.remove_outliers else "") + ("_1yr" if self.only_last_year else "")
+        """Mark the name of something stored with the filters in force. Only an unusual sigma is spelt out."""
+        if self.remove_outliers:
+            name += "_out" if self.sigma == Rules.sigma else f"_out{self.sigma:g}"
+        return name + "_1yr" if self.only_last_year else name
 
 
 @dataclass(frozen=True)

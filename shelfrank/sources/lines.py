@@ -35,7 +35,7 @@ PURCHASE_LINE = LineFormat(
     (
         Field("epoch_s", "bigint", "[0-9]{1,10}", "bad_time"),
         Field("user_id", "bigint", "-?[0-9]{1,18}", "bad_user"),
-        Field("product_id", "string", "(?s).+", "no_product"),
+        Field("product_id", "string", "[^;]+", "no_product"),
     ),
 )
 RATING_LINE = LineFormat(
@@ -56,16 +56,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Add a ``verdict`` on each ``line_text``, and the typed fields, which are null unless the verdict is good."""
-    texts = F.col("_texts")
-    verdict = F.when(texts == F.array(F.lit("")), "blank").when(F.size(texts) != len(line_format.fields), "field_count")
-    for at, field in enumerate(line_format.fields):
+    separator, fields = line_format
+    raw, text, texts = F.col("line_text"), F.col("_text"), F.col("_texts")
+    # Nearly all lines are good, and one match settles those; only the others are examined field by field.
+    verdict = F.when(text.rlike(rf"\A{separator.join(field.pattern for field in fields)}\z"), GOOD)
+    verdict = verdict.when(text == "", "blank").when(F.size(texts) != len(fields), "field_count")
+    values = {}
+    for at, field in enumerate(fields):
         verdict = verdict.when(~F.get(texts, at).rlike(rf"\A{field.pattern}\z"), field.complaint)
-    values = {
-        field.name: F.when(is_good(), F.get(texts, at).try_cast(field.data_type))
-        for at, field in enumerate(line_format.fields)
-    }
-    split = lines.withColumn("_texts", F.split(F.regexp_replace("line_text", r"\r\z", ""), line_format.separator))
-    return split.withColumn("verdict", verdict.otherwise(GOOD)).withColumns(values).drop("_texts")
+        values[field.name] = F.when(is_good(), F.get(texts, at).try_cast(field.data_type))
+    return (
+        lines.withColumn("_text", F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw))
+        .withColumn("_texts", F.split(text, separator))
+        .withColumn("verdict", verdict)
+        .withColumns(values)
+        .drop("_text", "_texts")
+    )
 
 
 def screen_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:

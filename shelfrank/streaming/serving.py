@@ -1,7 +1,6 @@
 """Answering a live stream of requests from lists that were built beforehand."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.operators import requests
 from shelfrank.operators.strategies import Recommender
@@ -22,9 +21,8 @@ def store_serving_lists(
 
     A running stream of answers uses the new lists from its next batch on.
     """
-    log = open_log(spark, data_dir, rules)
-    stranger = spark.range(1, numPartitions=1).select(F.lit(None).cast("bigint").alias("user_id"))
-    lists = Recommender(log, log.users.select("user_id").union(stranger)).every_strategy(read_saved_model(spark, data_dir))
+    recommender = Recommender(open_log(spark, data_dir, rules))
+    lists = recommender.every_strategy(read_saved_model(spark, data_dir)).unionByName(recommender.for_strangers())
     return Workspace(spark, output_dir).table(SERVING_LISTS).replace(lists)
 
 

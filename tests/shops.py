@@ -51,9 +51,9 @@ ODD_TIMES = [0, at("2014-01-01"), at("2014-03-25"), at("2014-05-15"), at("2014-0
 CLOSING_TIME = at("2014-06-25 19:00:00")
 
 ODD_LOG_LINES = [
-    *("1;2;p", "1;2;p", "1;-2;p\r", "9999999999;999999999999999999; ", '0;007;"p', "1;2;p ", "1;2;\u0085"),
+    *("1;2;p", "1;2;p", "1;-2;p\r", "9999999999;999999999999999999; ", '0;007;"p', "1;2;p\u2028", "1;2;\u0085"),
     *("", "\r", ";;", "time;user;product", "1;2", "1;2;p;", "1,2,p", "1;2;", "1;2;\r", " 1;2;p", "1; 2;p", "1;+2;p"),
-    *("12345678901;2;p", "-1;2;p", "1.5;2;p", "١;2;p", "1 ;2;p", "1;1234567890123456789;p", "1;-;p"),
+    *("12345678901;2;p", "-1;2;p", "1.5;2;p", "١;2;p", "1\u2028;2;p", "1;1234567890123456789;p", "1;-;p"),
 ]
 ODD_RATING_LINES = [
     *("1,2,1", "1,2,1", "-1,-2,1.0\r", "999999999999999999,0,123456789.125", "1,2,0"),

@@ -1,23 +1,37 @@
 """Every job with a fixed result returns exactly what its SQL states, computed independently by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql
 from tests.sql_cases import SQL_BY_JOB
 
-every_job = pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
+# On the odd rows nothing is broadcast, so that every join takes the route it takes on large tables.
+BROADCAST_THRESHOLDS = {"small_shop": "10m", "odd_shop": "-1", "empty_shop": "10m"}
+
+
+@pytest.fixture(scope="module", params=BROADCAST_THRESHOLDS)
+def shop_name(request):
+    return request.param
 
 
-@every_job
-def test_on_the_sample_tables(spark, small_shop, job):
-    assert assert_matches_sql(job(spark, small_shop), small_shop, SQL_BY_JOB[job]) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop_name):
+    """The selected jobs' comparisons on one shop, running side by side because each alone leaves most cores idle."""
+    shop, session = request.getfixturevalue(shop_name), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_THRESHOLDS[shop_name])
+    selected = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.module is request.module)
 
+    def compare(job):
+        return assert_matches_sql(job(session, shop), shop, SQL_BY_JOB[job])
 
-@every_job
-def test_on_odd_rows_with_shuffled_joins(spark, odd_shop, no_broadcast, job):
-    assert assert_matches_sql(job(spark, odd_shop), odd_shop, SQL_BY_JOB[job]) > 0
+    with ThreadPoolExecutor(4) as threads:
+        yield {job: threads.submit(compare, job) for job in selected}
+        threads.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_without_usable_rows(spark, empty_shop, job):
-    assert_matches_sql(job(spark, empty_shop), empty_shop, SQL_BY_JOB[job])
+@pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, shop_name, job):
+    n_rows = comparisons[job].result()
+    assert n_rows > 0 or shop_name == "empty_shop"
