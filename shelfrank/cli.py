@@ -55,6 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     name = options.pop("name", None)
     job = all_jobs()[name] if name else options.pop("job")
+    if job is recommendation.answer_requests and "user_id" in options:
+        job = recommendation.answer_user
     source, output_dir = options.pop("input"), options.pop("output")
     try:
         arguments = _job_arguments(job, options, output_dir)
@@ -127,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     recommend.add_argument("--strategy", choices=STRATEGIES)
     recommend.add_argument("--user", dest="user_id", type=int, help="show this user's list instead of writing all")
 
+    answer = command("answer", "answer the table of requests, or one user's", rules, job=recommendation.answer_requests)
+    answer.add_argument("--user", dest="user_id", type=int, help="answer this user instead of the table")
+    answer.add_argument("--strategy", help="with --user: baseline or only_custom_BS; by default the blend")
+
     evaluate = command("evaluate", "score strategies on a holdout", rules, model, split, job=evaluation.evaluate)
     evaluate.add_argument("--strategy", dest="strategies", nargs="+", choices=STRATEGIES)
     evaluate.add_argument("--metrics", nargs="+", choices=METRICS)

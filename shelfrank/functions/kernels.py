@@ -1,7 +1,6 @@
 """Dense linear algebra on one Arrow batch at a time: the two steps that Spark SQL has no fast expression for."""
 
 import sys
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -128,11 +127,15 @@ def normal_equations(partners: pa.Array) -> pa.Array:
 
 
 def solve_equations(equations: pa.Array, penalty: pa.Array, gram: np.ndarray) -> pa.Array:
-    """Per flattened [A | b] of :func:`normal_equations`, the x that solves (gram + A + penalty I) x = b."""
-    flat = to_matrix(equations)
-    rank = isqrt(flat.shape[1])
-    sums = flat.reshape(len(flat), rank, rank + 1)
+    """Replace each [A | b] of :func:`normal_equations` by the x that solves (gram + A + penalty I) x = b.
+
+    Equations whose penalty is null are left as they are.
+    """
+    rank, is_due = len(gram), penalty.is_valid()
+    sums = to_matrix(equations.filter(is_due)).reshape(-1, rank, rank + 1)
     left = sums[:, :, :rank] + gram
-    diagonal = np.arange(rank)
-    left[:, diagonal, diagonal] += penalty.to_numpy()[:, None]
-    return to_lists(np.linalg.solve(left, sums[:, :, rank:]).ravel(), np.full(len(sums), rank))
+    left[:, np.arange(rank), np.arange(rank)] += penalty.drop_null().to_numpy()[:, None]
+    solutions = to_lists(np.linalg.solve(left, sums[:, :, rank:]).ravel(), np.full(len(sums), rank))
+    unsolved = equations.filter(penalty.is_null()).cast(solutions.type)
+    input_order = pc.sort_indices(pc.sort_indices(penalty.is_null()))
+    return pa.concat_arrays([solutions, unsolved]).take(input_order)

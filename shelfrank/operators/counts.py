@@ -108,7 +108,7 @@ def threshold_effects(histogram: DataFrame, thresholds: Mapping[str, float | Non
 def leading_ids(counts: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` most-bought values of ``key`` as text, with how many values there are and how many are not shown."""
     # Reading the count keeps this branch identical to the ranking up to the shuffle, which Spark then runs only once.
-    n_distinct = counts.agg(F.count_if(F.col("n_purchases") > 0)).scalar()
+    n_distinct = counts.agg(F.count_if(F.col("n_purchases") > 0)).scalar().alias("n_distinct")
     leaders = top_k(counts, k, most_bought_first(key), "place")
-    shown = leaders.select("place", F.col(key).cast("string").alias("id"), "n_purchases", n_distinct.alias("n_distinct"))
+    shown = leaders.select("place", F.col(key).cast("string").alias("id"), "n_purchases", n_distinct)
     return shown.withColumn("n_others", F.greatest(F.col("n_distinct") - k, F.lit(0)))

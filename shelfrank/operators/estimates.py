@@ -83,7 +83,7 @@ def shortlist_products(
 ) -> DataFrame:
     """A part of the catalogue that holds at least the share ``recall`` of all users' ``n`` best unbought products.
 
-    Random *pilot* users are scored exactly, and their best products form the shortlist. As many *judges* are scored
+    Random *pilot* users are scored exactly, and their best products form the shortlist. As many other users are scored
     too, to measure the recall on users who had no say in it. While it is too low, both groups grow fourfold; where
     tastes are so varied that this reaches all users, the whole catalogue is returned.
     """

@@ -143,8 +143,8 @@ class TrainingSet:
         if self._dictionaries[0].n_ratings:
             user_solver, product_solver = (SideSolver(self.ratings, side, params) for side in SIDES)
             for _ in range(params.iterations):
-                products = materialize(product_solver.solve(users))
-                users = materialize(user_solver.solve(products))
+                products = product_solver.solve(users)
+                users = user_solver.solve(products)
         return FactorModel(finish(users, user_codes, "user_id"), finish(products, product_codes, "product_id"))
 
 
@@ -170,9 +170,9 @@ def continue_training(start: DataFrame, ratings: DataFrame, params: AlsParams) -
     features = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), params.rank))
     products = materialize(rated.select("product_id", features.alias("features")))
     for _ in range(params.iterations):
-        users = materialize(user_solver.solve(products).drop("n_ratings"))
-        products = materialize(product_solver.solve(users).drop("n_ratings"))
-    return FactorModel(users, products)
+        users = user_solver.solve(products)
+        products = product_solver.solve(users)
+    return FactorModel(users.drop("n_ratings"), products.drop("n_ratings"))
 
 
 def concatenate(models: Sequence[FactorModel]) -> FactorModel:

@@ -70,7 +70,8 @@ def shared_buyers(purchases: DataFrame) -> DataFrame:
     sets = materialize(per_user.groupBy("families").agg(F.count("*").alias("n_users")))
 
     width = F.size("families")
-    slices = sets.where(width > 1).withColumn("start", F.explode(F.sequence(F.lit(1), width, F.lit(FAMILIES_PER_SLICE))))
+    starts = F.sequence(F.lit(1), width, F.lit(FAMILIES_PER_SLICE))
+    slices = sets.where(width > 1).withColumn("start", F.explode(starts))
     firsts = slices.repartition("families", "start").select(
         "*", F.posexplode(F.slice("families", "start", FAMILIES_PER_SLICE)).alias("offset", "family_a")
     )

@@ -21,8 +21,8 @@ from shelfrank.operators.joins import lookup
 from shelfrank.settings import AlsParams
 from shelfrank.sources.scratch import materialize
 
-# An id with more partners than this is split into parts of about this size, whose sums are added up afterwards.
-PARTNERS_PER_PART = 4096
+# An id with more ratings than this is split into parts of about this size, whose sums are added up afterwards.
+RATINGS_PER_PART = 4096
 OTHER_SIDE = {"user_id": "product_id", "product_id": "user_id"}
 
 
@@ -40,13 +40,13 @@ class SideSolver:
     The ratings are summed per pair and split into parts once, however often :meth:`solve` is called.
     """
 
-    def __init__(self, ratings: DataFrame, side: str, params: AlsParams, part_size: int = PARTNERS_PER_PART):
+    def __init__(self, ratings: DataFrame, side: str, params: AlsParams, part_size: int = RATINGS_PER_PART):
         self.side, self.partner, self.params = side, OTHER_SIDE[side], params
         pairs = ratings.groupBy(side, self.partner).agg(
             (F.sum("rating") * float(params.alpha)).alias("confidence"),
             F.count_if(F.col("rating") > 0).alias("n_ratings"),
         )
-        n_parts = pairs.groupBy(side).agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
+        n_parts = ratings.groupBy(side).agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
         split_ids = materialize(n_parts.where(F.col("n_parts") > 1))
         self.has_split_ids = not split_ids.isEmpty()
         # The part is null for an id that is not split.
@@ -54,32 +54,34 @@ class SideSolver:
         self.pairs = materialize(lookup(pairs, split_ids, side, "left").withColumn("part", part).drop("n_parts"))
 
     def solve(self, partners: DataFrame) -> DataFrame:
-        """(side, n_ratings, features) for every id with a partner in ``partners``, in double precision."""
+        """(side, n_ratings, features) for every id with a partner in ``partners``: stored, in double precision."""
         gram = gram_matrix(partners, self.params.rank)
 
         @F.arrow_udf("array<double>")
-        def solved(equations: pa.Array, penalty: pa.Array) -> pa.Array:
-            return solve_equations(equations, penalty, gram)
+        def sum_and_solve(terms: pa.Array, penalty: pa.Array) -> pa.Array:
+            return solve_equations(normal_equations(terms), penalty, gram)
 
-        def solve_all(sums: DataFrame) -> DataFrame:
-            penalty = F.greatest("n_ratings", F.lit(1)) * float(self.params.reg)
-            return sums.select(self.side, "n_ratings", solved("equations", penalty).alias("features"))
+        @F.arrow_udf("array<double>")
+        def solve(equations: pa.Array, penalty: pa.Array) -> pa.Array:
+            return solve_equations(equations, penalty, gram)
 
-        vectors = solve_all(self._sums_by_part(self.pairs.where(F.col("part").isNull()), partners))
+        is_whole = F.col("part").isNull()
+        penalty = F.greatest("n_ratings", F.lit(1)) * float(self.params.reg)
+        # A whole id is solved on the spot; a part, which is given no penalty, comes back as its sums.
+        reduced = self._gather_terms(partners).withColumn("features", sum_and_solve("terms", F.when(is_whole, penalty)))
+        reduced = materialize(reduced.drop("terms"))
         if not self.has_split_ids:
-            return vectors
-        parts = self._sums_by_part(self.pairs.where(F.col("part").isNotNull()), partners)
-        added_up = parts.groupBy(self.side).agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            vector_to_array(Summarizer.sum(array_to_vector(F.col("equations")))).alias("equations"),
-        )
-        return vectors.unionByName(solve_all(added_up))
+            return reduced.drop("part")
+
+        equations = vector_to_array(Summarizer.sum(array_to_vector(F.col("features")))).alias("features")
+        added_up = reduced.where(~is_whole).groupBy(self.side).agg(F.sum("n_ratings").alias("n_ratings"), equations)
+        finished = materialize(added_up.withColumn("features", solve("features", penalty)))
+        return reduced.where(is_whole).drop("part").unionByName(finished)
 
-    def _sums_by_part(self, pairs: DataFrame, partners: DataFrame) -> DataFrame:
+    def _gather_terms(self, partners: DataFrame) -> DataFrame:
+        """One row per id and part with the list of its partners' vectors and weights."""
+        joined = lookup(self.pairs, partners.select(self.partner, "features"), self.partner)
         term = F.struct("confidence", (F.col("confidence") + F.col("n_ratings")).alias("target"), "features")
-        joined = lookup(pairs, partners.select(self.partner, "features"), self.partner)
-        parts = joined.groupBy(self.side, "part").agg(
-            F.sum("n_ratings").alias("n_ratings"), F.collect_list(term).alias("terms")
-        )
-        summed = F.arrow_udf(normal_equations, "array<double>")
-        return parts.select(self.side, "n_ratings", summed("terms").alias("equations"))
+        # Lists do not shrink by being started before the shuffle, so the rows are moved first.
+        parts = joined.repartition(self.side, "part").groupBy(self.side, "part")
+        return parts.agg(F.sum("n_ratings").alias("n_ratings"), F.collect_list(term).alias("terms"))

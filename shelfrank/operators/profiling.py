@@ -22,7 +22,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def describe_times(per_second: DataFrame) -> DataFrame:
-    """One row from (epoch_s, n_purchases): the purchases, distinct times, the busiest second, the first and the last."""
+    """One row from (epoch_s, n_purchases): purchases, distinct times, the busiest second, the first and the last."""
     busiest = F.max(F.struct("n_purchases", (-F.col("epoch_s")).alias("earliness")))
     return per_second.agg(
         total("n_purchases").alias("n_purchases"),

@@ -12,7 +12,7 @@ OK, NO_USER, UNKNOWN_STRATEGY = "ok", "no_user", "unknown_strategy"
 
 
 def screen_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, batch or stream, with its ``status``. An accepted request without a strategy gets the blend."""
+    """Each request once, batch or stream, with its ``status``. An accepted one without a strategy gets the blend."""
     strategy = F.col("strategy")
     is_known = strategy.isNull() | strategy.isin(BASELINE, BY_SEGMENT)
     status = F.when(F.col("user_id").isNull(), NO_USER).when(is_known, OK).otherwise(UNKNOWN_STRATEGY)
@@ -57,5 +57,6 @@ def without_reported(answers: DataFrame, reports: DataFrame) -> DataFrame:
     """Remove from each request's ``products`` the empty slots and what :func:`first_reports` showed by its time."""
     offered = to_slots(answers, ["request_id", "requested_at", "user_id"])
     stale = lookup(offered, reports, ["user_id", "product_id"]).where(F.col("sent_at") <= F.col("requested_at"))
-    marked = answers.join(stale.groupBy("request_id").agg(F.collect_list("product_id").alias("stale")), "request_id", "left")
+    stale_lists = stale.groupBy("request_id").agg(F.collect_list("product_id").alias("stale"))
+    marked = answers.join(stale_lists, "request_id", "left")
     return marked.withColumn("products", F.array_except(F.array_compact("products"), or_empty("stale"))).drop("stale")

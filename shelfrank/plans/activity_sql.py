@@ -18,7 +18,9 @@ _WITH = f"WITH {LOG}, {ACTIVITY}"
 
 LAST_PURCHASES = f"{_WITH} SELECT DISTINCT user_id, ts, product_id, recency FROM labelled WHERE place = 1"
 
-USERS_BY_RECENCY = f"{_WITH} SELECT recency, count(DISTINCT user_id) AS n_users FROM labelled WHERE place = 1 GROUP BY 1"
+USERS_BY_RECENCY = f"""
+{_WITH} SELECT recency, count(DISTINCT user_id) AS n_users FROM labelled WHERE place = 1 GROUP BY recency
+"""
 
 ACTIVE_USERS = f"{_WITH} SELECT * FROM active"
 

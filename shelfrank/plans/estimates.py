@@ -23,7 +23,8 @@ def approx_count_quantiles(
 ) -> DataFrame:
     """The estimated quartiles and far tail of the purchases per user and per product."""
     counts = entity_counts(read_purchases(spark, data_dir))
-    return union_labelled("entity", {name: estimates.count_quantiles(rows, per_milles) for name, rows in counts.items()})
+    quantiles = {entity: estimates.count_quantiles(rows, per_milles) for entity, rows in counts.items()}
+    return union_labelled("entity", quantiles)
 
 
 def approx_best_sellers(

@@ -12,13 +12,13 @@ from shelfrank.functions.arrays import product_array
 from shelfrank.functions.times import add_months, between_days
 from shelfrank.functions.vectors import clip
 from shelfrank.operators.counts import count_by
-from shelfrank.operators.joins import union_labelled
+from shelfrank.operators.joins import lookup, union_labelled
 from shelfrank.operators.metrics import average_precision, mean_precision, precision_summary, prediction_error
 from shelfrank.operators.preparation import PreparedLog, bought_pairs
 from shelfrank.operators.sampling import draw_without_replacement
-from shelfrank.operators.strategies import Recommender
+from shelfrank.operators.strategies import Recommender, explain_slots
 from shelfrank.plans.evaluator import MAP, METRICS, Evaluator, Score
-from shelfrank.plans.holdout import open_holdout
+from shelfrank.plans.holdout import draw_evaluation_sample, open_holdout
 from shelfrank.settings import (
     BASELINE,
     BY_SEGMENT,
@@ -41,6 +41,8 @@ from shelfrank.sources.models import read_saved_model
 from shelfrank.sources.scratch import materialize, summary_frame
 from shelfrank.sources.tables import Workspace
 
+WITHOUT_TRAINING = (BASELINE, BY_SEGMENT, SAVED_MODEL)
+
 
 def open_evaluator(
     spark: SparkSession, data_dir: str, output_dir: str | None, split: Split = MAIN_SPLIT, rules: Rules = Rules()
@@ -105,8 +107,7 @@ def evaluate_by_segment(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def evaluate_short_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quick evaluation: every strategy that needs no training, on the final calendar year only."""
-    strategies = [BASELINE, BY_SEGMENT, SAVED_MODEL]
-    return evaluate(spark, data_dir, output_dir, strategies=strategies, split=SHORT_SPLIT).drop("rmse")
+    return evaluate(spark, data_dir, output_dir, strategies=WITHOUT_TRAINING, split=SHORT_SPLIT).drop("rmse")
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,15 +145,68 @@ def static_baseline_map(spark: SparkSession, data_dir: str, output_dir: str | No
     return summary.select(products, "n_users", "cohort_map")
 
 
+def evaluate_with_fresh_pools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the strategies that need no training with best-seller periods that end at the split.
+
+    By default the periods end with the log, which leaves the one-week pool empty in every evaluation. This shows
+    what the strategies achieve with the pools that they would really have had on the day.
+    """
+    rules = Rules(as_of=MAIN_SPLIT.train_end)
+    return evaluate(spark, data_dir, output_dir, strategies=WITHOUT_TRAINING, rules=rules).drop("rmse")
+
+
+def evaluate_on_sample(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    strategies: Sequence[str] = WITHOUT_TRAINING,
+    sample_size: int = SAMPLE_SIZE,
+    seed: int = SEED,
+    split: Split = MAIN_SPLIT,
+    params: AlsParams = AlsParams(),
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Score strategies on a sample of returning and dormant users, building lists only for those drawn.
+
+    Every draw counts in ``map_at_5``; a dormant user buys nothing and scores 0.
+    """
+    evaluator = open_evaluator(spark, data_dir, output_dir, split, rules)
+    cohort = evaluator.truth.cohort
+    draws = materialize(draw_evaluation_sample(cohort, evaluator.holdout.log.dormant_users, sample_size, seed))
+    drawn = materialize(cohort.join(draws, "user_id", "left_semi"))
+    lists = _lists_by_strategy(evaluator, data_dir, drawn, strategies, params)
+    n_dormant = draws.where(F.col("kind") == "dormant").count()
+    return evaluator.precision(lists, "model_name").groupBy("model_name").agg(
+        F.count("*").alias("n_users"),
+        mean_precision().alias("cohort_map"),
+        F.lit(n_dormant).cast("bigint").alias("n_dormant"),
+        (mean_precision() * F.count("*") / (F.count("*") + n_dormant)).alias("map_at_5"),
+    )
+
+
+def hit_rates_by_slot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How often each slot of the saved model's blend is bought, by the model or pool that fills it.
+
+    It shows whether the slots are in the right order, and whether each pool earns its place.
+    """
+    evaluator = open_evaluator(spark, data_dir, output_dir)
+    lists = evaluator.holdout.blended_lists(evaluator.truth.cohort, read_saved_model(spark, data_dir))
+    bought = evaluator.truth.actual.withColumn("is_hit", F.lit(True))
+    slots = explain_slots(lists).join(bought, ["user_id", "product_id"], "left")
+    return slots.groupBy("slot", "source").agg(
+        F.count("product_id").alias("n_shown"),
+        F.count("is_hit").alias("n_hits"),
+        F.try_divide(F.count("is_hit"), F.count("product_id")).alias("hit_rate"),
+    )
+
+
 def compare_strategies_by_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each strategy's score per user segment and overall, with its lift over the baseline in the same segment."""
     evaluator = open_evaluator(spark, data_dir, output_dir)
-    holdout, cohort = evaluator.holdout, evaluator.truth.cohort
-    lists = {strategy: holdout.best_seller_lists(cohort, strategy) for strategy in (BASELINE, BY_SEGMENT)}
-    lists[SAVED_MODEL] = holdout.blended_lists(cohort, read_saved_model(spark, data_dir))
-    named = union_labelled("model_name", {name: rows.select("user_id", "products") for name, rows in lists.items()})
-
-    scored = evaluator.precision(named, "model_name").join(holdout.segments(cohort), "user_id")
+    cohort = evaluator.truth.cohort
+    lists = _lists_by_strategy(evaluator, data_dir, cohort, WITHOUT_TRAINING)
+    scored = evaluator.precision(lists, "model_name").join(evaluator.holdout.segments(cohort), "user_id")
     scored = scored.withColumn("segment", F.explode(F.array("segment", F.lit("all"))))
     summary = scored.groupBy("model_name", "segment").agg(*precision_summary())
     baseline_map = F.max(F.when(F.col("model_name") == BASELINE, F.col("cohort_map")))
@@ -163,7 +217,7 @@ def evaluate_with_repurchases(spark: SparkSession, data_dir: str, output_dir: st
     """What the best-seller strategies gain when they may recommend products that the user has bought before."""
     evaluator = open_evaluator(spark, data_dir, output_dir)
     holdout, truth = evaluator.holdout, evaluator.truth
-    rebought = materialize(truth.actual.join(bought_pairs(holdout.train), ["user_id", "product_id"], "left_semi"))
+    rebought = materialize(lookup(truth.actual, bought_pairs(holdout.train), ["user_id", "product_id"], "left_semi"))
 
     def run(variant: tuple[str, bool]) -> tuple:
         lists = materialize(holdout.best_seller_lists(truth.cohort, *variant).select("user_id", "products"))
@@ -252,6 +306,21 @@ def map_by_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_ranker.agg(F.count("*").alias("n_lists"), mean_precision().alias("map_at_5"))
 
 
+def _lists_by_strategy(
+    evaluator: Evaluator, data_dir: str, users: DataFrame, strategies: Sequence[str], params: AlsParams = AlsParams()
+) -> DataFrame:
+    """(model_name, user_id, products): one list per strategy for each of some cohort users."""
+
+    def lists(strategy: str) -> DataFrame:
+        require_choice("strategy", strategy, STRATEGIES)
+        if strategy in (BASELINE, BY_SEGMENT):
+            return evaluator.holdout.best_seller_lists(users, strategy)
+        model = evaluator.train(params).model if strategy == HYBRID else read_saved_model(users.sparkSession, data_dir)
+        return evaluator.holdout.blended_lists(users, model)
+
+    return union_labelled("model_name", {name: lists(name).select("user_id", "products") for name in strategies})
+
+
 def _test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(open_holdout(spark, data_dir).core_test, "user_id", "product_id")
 

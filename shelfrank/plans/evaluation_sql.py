@@ -21,11 +21,11 @@ def precision_of(slots: str, key: str = "user_id", actual: str = "actual") -> st
     FROM lists LEFT JOIN hits USING ({key}) GROUP BY {key}, n_actual"""
 
 
-def _strategies(split: str = "eval") -> str:
+def _strategies(split: str = "eval", as_of: str = "TIMESTAMP '2014-06-25'") -> str:
     """The cohort's slots under each strategy, in a table named after it."""
     return f"""
     {holdout(split)},
-    pools AS ({pools_of("core_train")}),
+    pools AS ({pools_of("core_train", as_of)}),
     segments AS (
         SELECT user_id,
                CASE WHEN is_outlier THEN 'outlier'
@@ -44,7 +44,8 @@ def _strategies(split: str = "eval") -> str:
 def _score(strategy: str) -> str:
     return f"""
     SELECT '{strategy}' AS model_name, count(*) AS n_users, avg(ap) AS cohort_map,
-           CASE WHEN EXISTS (FROM log ANTI JOIN recent USING (user_id)) THEN count(*) * 15 // 100 ELSE 0 END AS n_dormant
+           CASE WHEN EXISTS (FROM log ANTI JOIN recent USING (user_id))
+                THEN count(*) * 15 // 100 ELSE 0 END AS n_dormant
     FROM ({precision_of(strategy)})"""
 
 
@@ -68,6 +69,17 @@ FROM ({_scores("saved_model")})
 
 SHORT_SPLIT_SCORES = f"WITH {_strategies('shorteval')} {_scores(*_WITHOUT_TRAINING)}"
 
+FRESH_POOL_SCORES = f"""
+WITH {_strategies(as_of="TIMESTAMP '2014-05-15'")} {_scores(*_WITHOUT_TRAINING)}
+"""
+
+HIT_RATES_BY_SLOT = f"""
+WITH {_strategies()}
+SELECT slot, source, count(s.product_id) AS n_shown, count(a.product_id) AS n_hits,
+       count(a.product_id) / nullif(count(s.product_id), 0) AS hit_rate
+FROM saved_model s LEFT JOIN actual a ON a.user_id = s.user_id AND a.product_id = s.product_id GROUP BY slot, source
+"""
+
 STATIC_LIST_SCORE = f"""
 WITH {holdout()},
 leaders AS (FROM ({pools_of("core_train", size=5)}) WHERE pool = 'A'),
@@ -77,9 +89,11 @@ SELECT (SELECT coalesce(list(product_id ORDER BY pool_rank), []) FROM leaders) A
 FROM ({precision_of("shown")})
 """
 
+_PRECISIONS = [f"SELECT '{name}' AS model_name, * FROM ({precision_of(name)})" for name in _WITHOUT_TRAINING]
+
 SCORES_BY_SEGMENT = f"""
 WITH {_strategies()},
-scored AS ({" UNION ALL ".join(f"SELECT '{name}' AS model_name, * FROM ({precision_of(name)})" for name in _WITHOUT_TRAINING)}),
+scored AS ({" UNION ALL ".join(_PRECISIONS)}),
 summary AS (
     SELECT model_name, coalesce(segment, 'all') AS segment, count(*) AS n_users, sum(n_hits)::BIGINT AS n_hits,
            avg(ap) AS cohort_map

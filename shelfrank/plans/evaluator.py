@@ -1,6 +1,7 @@
 """Scoring strategies on one holdout. Ground truth, pools and coded ratings are built once and shared by all."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from time import monotonic
 from typing import NamedTuple
 
@@ -99,7 +100,7 @@ class Evaluator:
         return Score(name, lists, n_users, cohort_map, n_dormant, map_at_5)
 
     def _record(self, score: Score, started: float) -> Score:
-        setting = {"split": self.holdout.split.name, **self.holdout.log.rules.filters}
+        setting = {"split": self.holdout.split.name, **asdict(self.holdout.log.rules)}
         described = " ".join(f"{name}={value}" for name, value in setting.items())
         ResultLog(self.workspace).record(score.model_name, described, started, score.map_at_5, score.rmse)
         return score

@@ -108,7 +108,8 @@ def describe_purchase_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchases_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per calendar month."""
-    return count_by(read_purchases(spark, data_dir), F.year(utc_date()).alias("year"), F.month(utc_date()).alias("month"))
+    day = utc_date()
+    return count_by(read_purchases(spark, data_dir), F.year(day).alias("year"), F.month(day).alias("month"))
 
 
 def purchases_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +171,9 @@ def _chart_figures(counts: ByEntity, seconds: DataFrame) -> DataFrame:
         "activity_users": segments.select("segment", "n_users"),
         "activity_purchases": segments.select("segment", "n_purchases"),
     }
-    as_text = {name: rows.toDF("label", "n").selectExpr("string(label) AS label", "n") for name, rows in sections.items()}
-    return union_labelled("section", as_text).where(F.col("n") > 0)
+    label = F.col("label").cast("string")
+    figures = {name: rows.toDF("label", "n").withColumn("label", label) for name, rows in sections.items()}
+    return union_labelled("section", figures).where(F.col("n") > 0)
 
 
 def _count_statistics(counts: ByEntity) -> DataFrame:

@@ -16,7 +16,8 @@ histograms AS (
 
 _FEATURES = """
 features AS (
-    SELECT product_id, left(split_part(product_id, '-', 1), 2) AS prefix, right(split_part(product_id, '-', 1), 4) AS suffix
+    SELECT product_id, left(split_part(product_id, '-', 1), 2) AS prefix,
+           right(split_part(product_id, '-', 1), 4) AS suffix
     FROM log
 )"""
 
@@ -45,7 +46,8 @@ FROM (VALUES ('user'), ('product')) AS entities (entity) LEFT JOIN counts USING
 
 OUTLIER_SHARE = f"""
 WITH {LOG},
-users AS (SELECT count(*) AS n, avg(count(*)) OVER () + 7 * stddev_pop(count(*)) OVER () AS cut FROM log GROUP BY user_id)
+counts AS (SELECT count(*) AS n FROM log GROUP BY user_id),
+users AS (SELECT n, avg(n) OVER () + 7 * stddev_pop(n) OVER () AS cut FROM counts)
 SELECT count(*) AS n_users, max(cut) AS threshold, count(*) FILTER (n > cut) AS n_outliers,
        100.0 * count(*) FILTER (n > cut) / nullif(count(*), 0) AS pct_outliers
 FROM users
@@ -55,8 +57,8 @@ COUNT_HISTOGRAMS = f"WITH {LOG}, {_COUNTS} SELECT * FROM histograms"
 
 TOP_USERS_AND_PRODUCTS = f"""
 WITH {LOG}, {_COUNTS}
-SELECT entity, row_number() OVER (PARTITION BY entity ORDER BY n DESC, id_order, id)::INT AS place, id, n AS n_purchases,
-       count(*) OVER (PARTITION BY entity) AS n_distinct, greatest(n_distinct - 10, 0) AS n_others
+SELECT entity, row_number() OVER (PARTITION BY entity ORDER BY n DESC, id_order, id)::INT AS place, id,
+       n AS n_purchases, count(*) OVER (PARTITION BY entity) AS n_distinct, greatest(n_distinct - 10, 0) AS n_others
 FROM counts QUALIFY place <= 10
 """
 

@@ -27,14 +27,14 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str, output_dir: str | No
     log = Workspace(spark, output_dir).table("purchase_log", partition_by=["outcome"])
     if not log.exists():
         log.replace(_as_log_rows(read_purchases(spark, data_dir).withColumn("feed_id", F.lit(None).cast("bigint"))))
-    feed = read_input(spark, data_dir, "purchase_feed")
-    for _, batch in _daily_batches(materialize(_with_sent_day(feed), partition_by=["sent_day"])):
+    pending = _unseen(read_input(spark, data_dir, "purchase_feed"), log)
+    for _, batch in _daily_batches(materialize(_with_sent_day(pending), partition_by=["sent_day"])):
         merge_batch(log, batch)
     return accepted(log.read())
 
 
 def merge_batch(log: Table, batch: DataFrame) -> None:
-    """Add the feed rows whose ``feed_id`` is new to the log; incomplete ones go to its quarantine in the same commit."""
+    """Add the feed rows whose ``feed_id`` is new to the log; incomplete ones are quarantined in the same commit."""
     log.append(_unseen(_as_log_rows(batch).dropDuplicates(["feed_id"]), log))
 
 
@@ -50,10 +50,9 @@ def upsert_user_activity(spark: SparkSession, data_dir: str, output_dir: str | N
         users.replace(_activity(read_purchases(spark, data_dir), from_feed=False))
 
     ledger = workspace.table("counted_feed", partition_by=["sent_day"])
+    _upsert_last_entry(users, ledger)
     ledger.append(_with_sent_day(_unseen(distinct_deliveries(read_input(spark, data_dir, "purchase_feed")), ledger)))
-    for entry in ledger.commits():
-        for day, batch in _daily_batches(ledger.read_commits([entry.folder])):
-            users.append(_activity(batch, from_feed=True), batch=f"{day}-{entry.batch}")
+    _upsert_last_entry(users, ledger)
 
     change = F.when(~F.col("in_log"), "inserted").when(F.col("in_feed"), "updated").otherwise("unchanged")
     return users.read().select(
@@ -114,6 +113,13 @@ def _activity(purchases: DataFrame, from_feed: bool) -> DataFrame:
     return last_purchases(purchases).withColumns({"in_log": F.lit(not from_feed), "in_feed": F.lit(from_feed)})
 
 
+def _upsert_last_entry(users: Table, ledger: Table) -> None:
+    """Apply the days of the ledger's last entry. Doing so before adding one, too, finishes what a stopped run began."""
+    for entry in ledger.commits()[-1:]:
+        for day, batch in _daily_batches(ledger.read_commits([entry.folder])):
+            users.append(_activity(batch, from_feed=True), batch=f"{day}-{entry.batch}")
+
+
 def _merge_activity(rows: DataFrame) -> DataFrame:
     """Counts add up and the later purchase wins, in whatever order the batches came."""
     return rows.groupBy("user_id").agg(

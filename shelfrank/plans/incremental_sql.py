@@ -21,7 +21,8 @@ MERGED_LOG = f"WITH {_MERGED} SELECT * FROM merged"
 
 USER_ACTIVITY = f"""
 WITH {_MERGED}
-SELECT user_id, count(*) AS n_purchases, max(ts) AS last_ts, last(product_id ORDER BY ts, product_id) AS last_product_id,
+SELECT user_id, count(*) AS n_purchases, max(ts) AS last_ts,
+       last(product_id ORDER BY ts, product_id) AS last_product_id,
        CASE count(feed_id) WHEN 0 THEN 'unchanged' WHEN count(*) THEN 'inserted' ELSE 'updated' END AS change
 FROM merged GROUP BY user_id
 """

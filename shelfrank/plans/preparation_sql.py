@@ -23,7 +23,8 @@ def active_users_of(rows: str) -> str:
     """The users with three distinct purchases in the last three months of a table."""
     return f"""
     SELECT user_id, count(*) AS n_pairs
-    FROM (SELECT DISTINCT user_id, ts, product_id FROM {rows} WHERE ts > (SELECT max(ts) - INTERVAL 3 MONTH FROM {rows}))
+    FROM (SELECT DISTINCT user_id, ts, product_id FROM {rows})
+    WHERE ts > (SELECT max(ts) - INTERVAL 3 MONTH FROM {rows})
     GROUP BY user_id HAVING count(*) >= 3"""
 
 

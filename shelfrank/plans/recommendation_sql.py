@@ -11,7 +11,8 @@ def best_seller_slots(users: str, history: str, pools: str) -> str:
             SELECT * FROM slot_{slot - 1}
             UNION ALL
             SELECT user_id, slot, segment, pool, arg_min(product_id, pool_rank)
-            FROM wanted LEFT JOIN (FROM unbought ANTI JOIN slot_{slot - 1} USING (user_id, product_id)) USING (user_id, pool)
+            FROM wanted
+            LEFT JOIN (FROM unbought ANTI JOIN slot_{slot - 1} USING (user_id, product_id)) USING (user_id, pool)
             WHERE slot = {slot} GROUP BY ALL
         )"""
         for slot in range(1, 6)
@@ -113,7 +114,9 @@ per_user AS (
            count(DISTINCT left(split_part(product_id, '-', 1), 2)) FILTER (product_id IS NOT NULL) AS n_families
     FROM all_slots GROUP BY model_name, user_id
 ),
-per_product AS (SELECT model_name, count(*) AS n FROM all_slots WHERE product_id IS NOT NULL GROUP BY model_name, product_id)
+per_product AS (
+    SELECT model_name, count(*) AS n FROM all_slots WHERE product_id IS NOT NULL GROUP BY model_name, product_id
+)
 SELECT model_name, count(*) AS n_users, sum(n_empty)::BIGINT AS n_empty_slots,
        (SELECT count(*) FROM per_product p WHERE p.model_name = u.model_name) AS n_products,
        (SELECT coalesce(max(n), 0) FROM per_product p WHERE p.model_name = u.model_name) AS top_product_users,

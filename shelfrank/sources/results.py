@@ -38,8 +38,9 @@ class ResultLog:
     def record(
         self, model_name: str, setting: str, started: float, map_at_5: float | None = None, rmse: float | None = None
     ) -> None:
-        """Add a result. ``started`` is when its evaluation began, by ``time.monotonic``; unmeasured metrics are null."""
-        row = (datetime.now(UTC).replace(tzinfo=None), model_name, setting, (monotonic() - started) / 60, map_at_5, rmse)
+        """Add a result. ``started`` is when its evaluation began, by ``time.monotonic``."""
+        now, minutes = datetime.now(UTC).replace(tzinfo=None), (monotonic() - started) / 60
+        row = (now, model_name, setting, minutes, map_at_5, rmse)
         self.table.append(summary_frame(self.table.spark, [row], RESULTS_SCHEMA))
 
     def read(self) -> DataFrame:

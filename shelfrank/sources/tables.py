@@ -3,7 +3,7 @@
 Every write goes to a new numbered folder, which counts only once its marker file exists. Nothing is overwritten,
 renamed or deleted, so a stopped job leaves the previous content readable, on object stores too::
 
-    lists/commit=00000001-full-3f9a/          replaced by the next one; safe to expire
+    lists/commit=00000001-full-3f9a/          replaced by the next one, so its Parquet files may be expired
     lists/commit=00000002-full-77c1/
     lists/commit=00000003-delta-2014-06-26/
 

@@ -50,8 +50,8 @@ def stream_weekly_best_sellers(
         windows = changed.select(_days_from("day", 1).alias("window_end")).distinct()
         days = windows.select(_days_from("window_end", -WINDOW_DAYS).alias("day")).distinct()
         sales = daily_sales.read().join(F.broadcast(days), "day", "left_semi")
-        sales = sales.withColumn("window_end", _days_from("day", 1)).join(F.broadcast(windows), "window_end", "left_semi")
-        totals = roll_up(sales, "window_end", "product_id")
+        sales = sales.withColumn("window_end", _days_from("day", 1))
+        totals = roll_up(sales.join(F.broadcast(windows), "window_end", "left_semi"), "window_end", "product_id")
         ranked = top_k(totals, rules.pool_size, most_bought_first(), "pool_rank", per=["window_end"])
         pools.append(ranked.select("window_end", "pool_rank", "product_id", "n_purchases"), batch)
 

@@ -8,6 +8,7 @@ from shelfrank.plans.preparation import open_log
 from shelfrank.settings import Rules
 from shelfrank.sources.inputs import complete_rows, read_input, stream_input
 from shelfrank.sources.models import read_saved_model
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Workspace
 from shelfrank.streaming.runner import Pace, for_each_batch, run_stream
 
@@ -40,7 +41,7 @@ def stream_answer_requests(
 
     def answer(screened: DataFrame, batch: str) -> None:
         refusals.append(requests.refused_requests(screened), batch)
-        offered = requests.with_stored_list(requests.accepted_requests(screened), lists.read())
+        offered = materialize(requests.with_stored_list(requests.accepted_requests(screened), lists.read()))
         reports = requests.first_reports(complete_rows(read_input(spark, data_dir, "purchase_feed")))
         answers.append(requests.without_reported(offered, reports).select("request_id", "user_id", "products"), batch)
 

@@ -47,7 +47,7 @@ def taste_purchases() -> list[tuple]:
 # The last two sort differently by code point than by UTF-16 unit.
 ODD_PRODUCTS = ["", " ", "-", "-X", "a", "AB1-X ", "ab1-x", 'T"V,5-X', "É-É-É", "É-X", "L" * 2000, "Ｚ9-X", "🎁9-X"]
 ODD_USERS = [0, -1, 2**63 - 1, -(2**63), 2**40]
-ODD_TIMES = [0, at("2014-01-01"), at("2014-03-25"), at("2014-05-15"), at("2014-06-01"), at("2014-06-05"), at("2014-06-18")]
+ODD_TIMES = [0, *map(at, ["2014-01-01", "2014-03-25", "2014-05-15", "2014-06-01", "2014-06-05", "2014-06-18"])]
 CLOSING_TIME = at("2014-06-25 19:00:00")
 
 ODD_LOG_LINES = [
@@ -105,13 +105,16 @@ def odd_tables() -> dict[str, list[tuple]]:
         "purchase_feed": with_copies(feed),
         "purchase_lines": [(line_id, f"file{line_id % 3}.csv", text) for line_id, text in enumerate(ODD_LOG_LINES * 2)],
         "rating_lines": [(line_id, "train.csv", text) for line_id, text in enumerate(ODD_RATING_LINES)],
-        "rec_requests": with_copies([(n, later(), random.choice(askers), random.choice(strategies)) for n in range(150)]),
+        "rec_requests": with_copies(
+            [(request_id, later(), random.choice(askers), random.choice(strategies)) for request_id in range(150)]
+        ),
         "ranked_lists": [
             (list_id, random.choice(["a", "A", None]), random.choice(askers), proposal)
             for list_id, proposal in enumerate(proposals)
         ],
         "saved_user_factors": [(user, [0.0] * 16 if user % 10 == 3 else vector()) for user in [*users[:90], 777, 4242]],
         "saved_product_factors": [
-            (product, twin if number % 3 == 0 else vector()) for number, product in enumerate([*products[:40], "UNSOLD"])
+            (product, twin if number % 3 == 0 else vector())
+            for number, product in enumerate([*products[:40], "UNSOLD"])
         ],
     }

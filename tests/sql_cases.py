@@ -55,6 +55,8 @@ SQL_BY_JOB = {
     evaluation.evaluate_saved_model: evaluation_sql.SAVED_MODEL_SCORE,
     evaluation.evaluate_short_split: evaluation_sql.SHORT_SPLIT_SCORES,
     evaluation.evaluate_with_repurchases: evaluation_sql.REPURCHASE_SCORES,
+    evaluation.evaluate_with_fresh_pools: evaluation_sql.FRESH_POOL_SCORES,
+    evaluation.hit_rates_by_slot: evaluation_sql.HIT_RATES_BY_SLOT,
     evaluation.static_baseline_map: evaluation_sql.STATIC_LIST_SCORE,
     evaluation.compare_strategies_by_segment: evaluation_sql.SCORES_BY_SEGMENT,
     evaluation.rolling_backtest: evaluation_sql.MONTHLY_BACKTEST,

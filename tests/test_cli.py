@@ -33,6 +33,16 @@ def test_evaluating_and_searching(spark, taste_shop, tmp_path):
     assert first.map_at_5 is None and first.rmse == second.rmse
 
 
+@pytest.mark.parametrize(
+    ("strategy", "status", "products"),
+    [("baseline", "ok", ["p4", "p5", "p6", "p7", "p8"]), ("", "unknown_strategy", [None])],
+)
+def test_answering_one_user(spark, boundary_shop, tmp_path, strategy, status, products):
+    main(["answer", "--input", boundary_shop, "--output", str(tmp_path), "--user", "0", "--strategy", strategy])
+    answers = Workspace(spark, tmp_path).table("answers").read()
+    assert lists_of(answers) == {0: products} and answers.first().status == status
+
+
 def test_any_job_runs_by_name(spark, boundary_shop, tmp_path):
     assert set(SQL_BY_JOB) <= set(all_jobs().values())
     main(["run", "active_users", "--input", boundary_shop, "--output", str(tmp_path)])

@@ -19,9 +19,10 @@ def shop(request):
 
 
 def model_of(spark, users, products):
+    named = [(f"p{number}", vector) for number, vector in enumerate(products)]
     return FactorModel(
         summary_frame(spark, enumerate(users), "user_id bigint, features array<float>"),
-        summary_frame(spark, [(f"p{n}", row) for n, row in enumerate(products)], "product_id string, features array<float>"),
+        summary_frame(spark, named, "product_id string, features array<float>"),
     )
 
 
@@ -52,7 +53,7 @@ def test_dominant_products(spark, shop):
     for letter, period in zip("AQW", ("all_time", "three_months", "one_week")):
         counts = {product: n for pool, _, product, n in exact if pool == letter}
         total = sum(counts.values())
-        found = {product: estimate for name, product, n_period, estimate in reported if (name, n_period) == (period, total)}
+        found = {product: n for name, product, n_period, n in reported if (name, n_period) == (period, total)}
         assert {product for product, n in counts.items() if n > 0.005 * total} <= found.keys()
         for product, estimate in found.items():
             assert counts[product] >= 0.003 * total and abs(estimate - counts[product]) <= 0.001 * total

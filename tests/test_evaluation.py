@@ -8,17 +8,18 @@ from shelfrank.operators.factorization import TrainingSet
 from shelfrank.operators.metrics import average_precision, prediction_error
 from shelfrank.operators.sampling import draw_with_replacement, draw_without_replacement
 from shelfrank.plans import evaluation, holdout, tuning
-from shelfrank.plans.evaluation_sql import BASELINE_SCORE, SEGMENT_SCORE
+from shelfrank.plans.evaluation_sql import BASELINE_SCORE, SAVED_MODEL_SCORE, SEGMENT_SCORE
 from shelfrank.plans.holdout_sql import COHORT, GROUND_TRUTH
 from shelfrank.plans.preparation_sql import DORMANT_USERS
 from shelfrank.sources.models import ModelStore
 from shelfrank.sources.results import ResultLog
 from shelfrank.sources.scratch import summary_frame
 from shelfrank.sources.tables import Workspace
-from tests.helpers import add_file, at, rows_of, sql_rows, write_inputs
-from tests.shops import BOUNDARY_PURCHASES, HEAVY_BUYER
+from tests.helpers import add_file, assert_same_rows, at, rows_of, sql_rows, write_inputs
+from tests.shops import BOUNDARY_PURCHASES, HEAVY_BUYER, taste_purchases
 
 QUICK = AlsParams(rank=4, iterations=5)
+SCORES = (BASELINE_SCORE, SEGMENT_SCORE, SAVED_MODEL_SCORE)
 
 # (actual, predicted, average precision at 5); a dot is an empty slot.
 PRECISION_CASES = [
@@ -127,7 +128,7 @@ def test_outlier_cuts_that_train_alike_tie_in_favour_of_the_mildest(spark, taste
 
 def test_each_filter_setting_has_its_own_model_and_truth(spark, taste_shop, tmp_path):
     rows = rows_of(tuning.filter_ablation(spark, taste_shop, tmp_path, params=QUICK))
-    [(heavy,)] = sql_rows(taste_shop, f"SELECT count(*) FROM purchases WHERE user_id = {HEAVY_BUYER} AND epoch_s < 14e8")
+    heavy = sum(user == HEAVY_BUYER and time < at("2014-05-15") for time, user, _ in taste_purchases())
     assert [row[:5] for row in rows] == [
         (False, False, 0, 1921 + heavy, 241),
         (False, True, 1, 1921, 241),
@@ -142,7 +143,8 @@ def test_each_filter_setting_has_its_own_model_and_truth(spark, taste_shop, tmp_
 def test_the_evaluation_sample_is_drawn_evenly_from_the_right_users(spark, medium_shop):
     draws = rows_of(holdout.sample_evaluation_users(spark, medium_shop))
     cohort = sorted(row[0] for row in sql_rows(medium_shop, COHORT))
-    assert [draw[:2] for draw in draws] == [("cohort", n + 1) for n in range(1000)] + [("dormant", n + 1) for n in range(150)]
+    sizes = {"cohort": 1000, "dormant": 150}
+    assert [draw[:2] for draw in draws] == [(kind, n + 1) for kind, size in sizes.items() for n in range(size)]
 
     returning, dormant = {draw[2] for draw in draws[:1000]}, {draw[2] for draw in draws[1000:]}
     assert len(returning) == 1000 and returning <= set(cohort)
@@ -159,6 +161,21 @@ def test_draws_depend_on_the_seed_but_not_on_row_order(spark, draw):
     assert draw(users.where("user_id < 3"), 50, 1).count() == (50 if draw is draw_with_replacement else 3)
 
 
+def test_a_sample_scores_what_its_users_score_in_the_full_evaluation(spark, taste_shop, tmp_path):
+    full = dict(evaluation.evaluate_hybrid(spark, taste_shop, tmp_path, params=QUICK).select("user_id", "ap").collect())
+    sample = holdout.sample_evaluation_users(spark, taste_shop, sample_size=100)
+    draws = [full.get(row.user_id, 0.0) for row in sample.collect()]
+    sampled = evaluation.evaluate_on_sample(
+        spark, taste_shop, tmp_path, strategies=["hybrid"], sample_size=100, params=QUICK
+    )
+    assert tuple(sampled.first()) == pytest.approx(("hybrid", 100, sum(draws) / 100, 15, np.mean(draws)))
+
+
+def test_a_sample_of_everybody_gives_the_full_scores(spark, odd_shop):
+    expected = sorted(sql_rows(odd_shop, f"SELECT model_name, n_users, cohort_map FROM ({sql})")[0] for sql in SCORES)
+    assert_same_rows(evaluation.evaluate_on_sample(spark, odd_shop).drop("n_dormant", "map_at_5").collect(), expected)
+
+
 def test_sampled_scores_scatter_about_the_full_score(spark, medium_shop):
     samples = evaluation.sampled_map_estimate(spark, medium_shop).toPandas()
     full = sql_rows(medium_shop, SEGMENT_SCORE)[0][2]

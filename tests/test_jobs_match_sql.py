@@ -21,13 +21,13 @@ def comparisons(request, spark, shop_name):
     """The selected jobs' comparisons on one shop, running side by side because each alone leaves most cores idle."""
     shop, session = request.getfixturevalue(shop_name), spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_THRESHOLDS[shop_name])
-    selected = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
 
     def compare(job):
         return assert_matches_sql(job(session, shop), shop, SQL_BY_JOB[job])
 
     with ThreadPoolExecutor(4) as threads:
-        yield {job: threads.submit(compare, job) for job in selected}
+        yield {job: threads.submit(compare, job) for job in SQL_BY_JOB if job in selected}
         threads.shutdown(cancel_futures=True)
 
 

@@ -83,9 +83,10 @@ def test_one_user_gets_the_list_they_get_among_all(spark, odd_shop, strategy):
     assert lists_of(recommend(spark, odd_shop, strategy=strategy, user_id=-1)) == {-1: everybody[-1]}
 
 
-def test_user_zero_and_unknown_users_are_served(spark, boundary_shop):
-    assert lists_of(recommend(spark, boundary_shop, strategy="baseline", user_id=0)) == {0: ["p4", "p5", "p6", "p7", "p8"]}
-    assert lists_of(recommend(spark, boundary_shop, strategy="baseline", user_id=42)) == {42: ["p1", "p2", "p3", "p4", "p5"]}
+@pytest.mark.parametrize(("user_id", "products"), [(0, "p4 p5 p6 p7 p8"), (42, "p1 p2 p3 p4 p5")])
+def test_user_zero_and_unknown_users_are_served(spark, boundary_shop, user_id, products):
+    slots = recommend(spark, boundary_shop, strategy="baseline", user_id=user_id)
+    assert lists_of(slots) == {user_id: products.split()}
 
 
 def test_a_user_without_pooled_purchases_needs_no_interpreted_fallback(spark, boundary_shop):

@@ -13,7 +13,7 @@ from shelfrank.operators.least_squares import SideSolver
 from shelfrank.plans import modelling
 from shelfrank.plans.preparation import open_log
 from shelfrank.plans.preparation_sql import PREPARED
-from shelfrank.plans.recommendation import recommend
+from shelfrank.plans.recommendation import recommend, recommend_with_fold_in
 from shelfrank.sources.models import ModelStore, model_name, read_saved_model
 from shelfrank.sources.results import ResultLog
 from shelfrank.sources.scratch import summary_frame
@@ -33,8 +33,8 @@ def vectors_of(frame, key):
 
 
 def sides_of(frame):
-    users = vectors_of(frame.where("side = 'user'"), "id")
-    return {int(user_id): vector for user_id, vector in users.items()}, vectors_of(frame.where("side = 'product'"), "id")
+    users, products = (vectors_of(frame.where(frame.side == side), "id") for side in ("user", "product"))
+    return {int(user_id): vector for user_id, vector in users.items()}, products
 
 
 def stored_vectors(spark, output_dir, name):
@@ -134,12 +134,24 @@ def test_folded_in_users_solve_their_equations(spark, odd_shop, tmp_path):
     assert_same_vectors(vectors_of(stored, "user_id"), known | expected, 1e-10)
 
 
+def test_folded_in_users_get_their_best_eligible_products(spark, odd_shop):
+    added = vectors_of(modelling.fold_in_new_users(spark, odd_shop), "user_id")
+    products = vectors_of(read_saved_model(spark, odd_shop).products, "product_id")
+    bought = set(core_pairs(odd_shop))
+    expected = lists_of(recommend(spark, odd_shop, strategy="saved_model"))
+    for user, vector in added.items():
+        eligible = [name for name in sorted(products) if (user, name) not in bought and name not in expected[user]]
+        expected[user] = sorted(eligible, key=lambda name: -vector @ products[name])[:2] + expected[user][:3]
+    assert added and lists_of(recommend_with_fold_in(spark, odd_shop)) == expected
+
+
 def test_splitting_popular_ids_changes_nothing(spark, odd_shop, no_broadcast):
     products = read_saved_model(spark, odd_shop).products
     ratings = implicit_ratings(open_log(spark, odd_shop).purchases)
     whole, split = (SideSolver(ratings, "user_id", AlsParams(rank=16), part_size) for part_size in (1000, 3))
     assert split.has_split_ids and not whole.has_split_ids
-    assert_same_vectors(vectors_of(split.solve(products), "user_id"), vectors_of(whole.solve(products), "user_id"), 1e-10)
+    expected = vectors_of(whole.solve(products), "user_id")
+    assert_same_vectors(vectors_of(split.solve(products), "user_id"), expected, 1e-10)
 
 
 def test_refreshing_agrees_with_plain_alternation(spark, odd_shop):

@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pandas import DateOffset, Timestamp
-from pyspark.sql import functions as F
 
 from shelfrank import Rules
 from shelfrank.functions.times import months_before
@@ -53,7 +52,8 @@ def test_outliers(spark, counts, sigma, threshold, outliers):
 
 def test_quartiles_are_interpolated(spark):
     counts = count_by(log_with_counts(spark, [1, 2, 3, 10]).purchases, "user_id")
-    assert tuple(describe_counts(count_histogram(counts)).first()) == pytest.approx((4, 4, 4.082483, 1, 1.75, 2.5, 4.75, 10))
+    described = describe_counts(count_histogram(counts)).first()
+    assert tuple(described) == pytest.approx((4, 4, 4.082483, 1, 1.75, 2.5, 4.75, 10))
 
 
 def test_segments_at_the_cut_offs(spark, boundary_shop):
@@ -76,8 +76,8 @@ def test_activity_counts_back_from_the_core_not_from_an_outlier(spark):
 
 def test_pools_at_the_cut_offs(spark, boundary_shop):
     def pool(letter, rules):
-        ranked = rows_of(preparation.best_seller_pools(spark, boundary_shop, rules=rules).where(F.col("pool") == letter))
-        return [product for _, _, product, _ in ranked]
+        ranked = rows_of(preparation.best_seller_pools(spark, boundary_shop, rules=rules))
+        return [product for name, _, product, _ in ranked if name == letter]
 
     assert pool("Q", Rules()) == ["p1", "p2", "p3", "p4", "p5", "p6", "p8", "p9"]
     assert pool("W", Rules()) == pool("W", Rules(as_of=None)) == ["p3", "p4", "p9"]
@@ -85,8 +85,8 @@ def test_pools_at_the_cut_offs(spark, boundary_shop):
 
 
 def test_splits_at_the_cut_offs(spark, boundary_shop):
-    sizes = holdout.split_train_test(spark, boundary_shop).groupBy("split_name", "side").count()
-    assert rows_of(sizes) == [("eval", "test", 9), ("eval", "train", 6), ("shorteval", "test", 7), ("shorteval", "train", 10)]
+    sides = holdout.split_train_test(spark, boundary_shop).groupBy("split_name").pivot("side", ["train", "test"])
+    assert rows_of(sides.count()) == [("eval", 6, 9), ("shorteval", 10, 7)]
     assert rows_of(holdout.build_ground_truth(spark, boundary_shop)) == [(0, []), (1, []), (2, []), (4, ["p2"])]
 
 
@@ -101,11 +101,12 @@ def test_splits_at_the_cut_offs(spark, boundary_shop):
 def test_prepared_tables_follow_the_filters(spark, taste_shop, tmp_path, rules, statuses, outliers, dormant):
     prepared = preparation.prepare_purchases(spark, taste_shop, tmp_path, rules=rules)
     workspace = Workspace(spark, tmp_path)
-    assert {folder.name.removeprefix("status=") for folder in tmp_path.glob("prepared_purchases/*/status=*")} == statuses
+    assert {part.name.removeprefix("status=") for part in tmp_path.glob("prepared_purchases/*/status=*")} == statuses
     assert prepared.count() == 2801
     assert rows_of(workspace.table("outlier_users").read()) == outliers
     assert rows_of(workspace.table("dormant_users").read()) == dormant
-    assert rows_of(workspace.table("product_dictionary").read()) == rows_of(prepared.select("product_id", "item").distinct())
+    codes = prepared.select("product_id", "item").distinct()
+    assert rows_of(workspace.table("product_dictionary").read()) == rows_of(codes)
 
 
 def test_a_pool_must_fit_its_mask():

@@ -95,7 +95,7 @@ def test_incomplete_deliveries_are_quarantined_once(spark, odd_shop, tmp_path):
     )
 
 
-def test_a_stopped_refresh_leaves_the_old_lists_and_a_repeated_one_changes_nothing(spark, odd_shop, tmp_path, monkeypatch):
+def test_a_stopped_refresh_keeps_the_old_lists_and_a_repeat_changes_nothing(spark, odd_shop, tmp_path, monkeypatch):
     def refresh():
         return incremental.refresh_recommendations(spark, odd_shop, tmp_path)
 

@@ -1,6 +1,8 @@
 """What keeps the jobs workable on large and skewed logs: balanced joins, pushed-down filters, partial limits."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,9 @@ from shelfrank.sources.tables import fingerprint
 
 
 def plan_of(frame):
-    return frame._jdf.queryExecution().explainString(frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def count_nodes(plan, name):
@@ -27,6 +31,14 @@ def skewed_facts(spark):
     return spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 7, nullif(id % 5001, 1)) AS key")
 
 
+@pytest.fixture
+def no_coalescing(spark):
+    """Keeps the few rows of a test in several partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def dimension(spark):
     return spark.range(4000).selectExpr("id AS key", "id * 2 AS value")
@@ -39,16 +51,12 @@ def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed_facts, dimension,
     assert fingerprint(salted) == fingerprint(skewed_facts.join(dimension, "key", how))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, skewed_facts, dimension):
+def test_a_hot_key_is_spread_over_the_tasks(no_broadcast, no_coalescing, skewed_facts, dimension):
     def largest_share(joined):
         return max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) / 200_000
 
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        assert largest_share(skewed_facts.join(dimension, "key")) > 0.5
-        assert largest_share(lookup(skewed_facts, dimension, "key")) < 0.4
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert largest_share(skewed_facts.join(dimension, "key")) > 0.5
+    assert largest_share(lookup(skewed_facts, dimension, "key")) < 0.4
 
 
 def test_only_a_small_dimension_is_broadcast(spark, skewed_facts, dimension):
@@ -62,12 +70,8 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(skewed_facts):
     assert "row_number(), 25, Partial" in plan
 
 
-def test_numbering_is_dense_without_a_single_partition(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        numbered = number_rows(spark.range(10_000).repartition(5), [F.desc("id")], "number")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_numbering_is_dense_without_a_single_partition(spark, no_coalescing):
+    numbered = number_rows(spark.range(10_000).repartition(5), [F.desc("id")], "number")
     assert len(numbered.inputFiles()) > 1 and numbered.where("number + id = 10000").count() == 10_000
 
 
