@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.plans import (
     activity,
+    comparisons,
     estimates,
     evaluation,
     exploration,
@@ -17,6 +18,7 @@ from shelfrank.plans import (
     incremental,
     ingestion,
     modelling,
+    predictions,
     preparation,
     recommendation,
     tuning,
@@ -31,8 +33,24 @@ from shelfrank.streaming.runner import Pace
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(activity, estimates, evaluation, exploration, families, holdout, incremental, ingestion),
-    *(modelling, preparation, recommendation, tuning, log_files, sales, serving, users),
+    activity,
+    comparisons,
+    estimates,
+    evaluation,
+    exploration,
+    families,
+    holdout,
+    incremental,
+    ingestion,
+    modelling,
+    predictions,
+    preparation,
+    recommendation,
+    tuning,
+    log_files,
+    sales,
+    serving,
+    users,
 )
 # Options named like a field of one of these classes are gathered into the job's argument of that class.
 SETTING_CLASSES = {"rules": Rules, "params": AlsParams, "pace": Pace}

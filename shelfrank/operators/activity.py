@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.aggregates import total
 from shelfrank.functions.times import day_of, midnight, months_before
-from shelfrank.operators.counts import total
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_k
 from shelfrank.settings import ACTIVE, ACTIVE_MONTHS, ACTIVE_PURCHASES, INACTIVE

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import constant, product_array
 from shelfrank.functions.times import add_months, midnight
 from shelfrank.operators.ranking import most_bought_first, top_k
+from shelfrank.scratch import summary_frame
 from shelfrank.settings import ACTIVE, BASELINE, INACTIVE, LIST_LENGTH, NEW_USER, OUTLIER
-from shelfrank.sources.scratch import summary_frame
 
 # The pools by letter, with the names that reports give their periods.
 PERIOD_NAMES = {"A": "all_time", "Q": "three_months", "W": "one_week"}
@@ -37,22 +37,27 @@ def pool_periods(as_of: date) -> dict[str, Column]:
     }
 
 
-def sales_by_pool(purchases: DataFrame, as_of: date) -> DataFrame:
-    """(product_id, pool, n_purchases) for every period in which a product sold, from one pass and one shuffle."""
+def pool_counts(as_of: date, only: Column | None = None) -> list[Column]:
+    """Aggregates, named by pool, that count the purchases in each pool's period; all of them, or ``only`` some."""
     periods = pool_periods(as_of)
-    counts = purchases.groupBy("product_id").agg(*(F.count_if(holds).alias(pool) for pool, holds in periods.items()))
-    return counts.unpivot("product_id", list(periods), "pool", "n_purchases").where(F.col("n_purchases") > 0)
+    return [F.count_if(holds if only is None else holds & only).alias(pool) for pool, holds in periods.items()]
+
+
+def product_sales(purchases: DataFrame, as_of: date) -> DataFrame:
+    """(product_id, A, Q, W): each product's purchases in all three periods, from one pass and one shuffle."""
+    return purchases.groupBy("product_id").agg(*pool_counts(as_of))
 
 
 def rank_pools(sales: DataFrame, size: int) -> DataFrame:
-    """(pool, pool_rank, product_id, n_purchases): the first ``size`` products of each pool."""
-    ranked = top_k(sales, size, most_bought_first(), "pool_rank", per=["pool"])
+    """(pool, pool_rank, product_id, n_purchases): the first ``size`` of :func:`product_sales` in each period."""
+    sold = sales.unpivot("product_id", list(PERIOD_NAMES), "pool", "n_purchases").where(F.col("n_purchases") > 0)
+    ranked = top_k(sold, size, most_bought_first(), "pool_rank", per=["pool"])
     return ranked.select("pool", "pool_rank", "product_id", "n_purchases")
 
 
-def find_pools(purchases: DataFrame, as_of: date, size: int) -> Pools:
+def find_pools(sales: DataFrame, size: int) -> Pools:
     """The pools as lists, best first. At three times ``size`` ids, they can travel inside any plan."""
-    ranked = sorted(rank_pools(sales_by_pool(purchases, as_of), size).collect())
+    ranked = sorted(rank_pools(sales, size).collect())
     return {pool: [row.product_id for row in ranked if row.pool == pool] for pool in PERIOD_NAMES}
 
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.aggregates import total
 from shelfrank.operators.ranking import most_bought_first, top_k
 
 
@@ -24,11 +25,6 @@ def roll_up(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n_purchases").alias("n_purchases"))
 
 
-def total(value: Column | str) -> Column:
-    """A sum that is 0 rather than null without rows."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def count_histogram(counts: DataFrame) -> DataFrame:
     """(n_purchases, n_ids): how many ids have each count."""
     return counts.groupBy("n_purchases").agg(F.count("*").alias("n_ids"))

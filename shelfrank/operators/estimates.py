@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.aggregates import total
 from shelfrank.functions.times import utc_date
 from shelfrank.operators.best_sellers import PERIOD_NAMES, pool_periods
-from shelfrank.operators.counts import total
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.scoring import pick_slots, with_best_products
-from shelfrank.sources.scratch import materialize
+from shelfrank.scratch import materialize
 
 # 2^15 registers: a standard error of 0.6%.
 DISTINCT_PRECISION = 15

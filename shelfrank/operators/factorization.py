@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently, shared_property
+from shelfrank.functions.aggregates import total
 from shelfrank.functions.vectors import dot
-from shelfrank.operators.counts import total
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.least_squares import SideSolver, gram_matrix
+from shelfrank.operators.profiling import fingerprint
 from shelfrank.operators.ranking import number_rows
+from shelfrank.scratch import materialize
 from shelfrank.settings import AlsParams
-from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import fingerprint
 
 SIDES = ("user_id", "product_id")
 RATINGS_PER_BLOCK = 2_000_000

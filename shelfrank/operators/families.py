@@ -12,7 +12,7 @@ from shelfrank.functions.products import family_prefix
 from shelfrank.operators.counts import count_by
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import most_bought_first, number_rows, top_k
-from shelfrank.sources.scratch import materialize
+from shelfrank.scratch import materialize
 
 # A set of families is counted in slices of this many, so that a very wide set is shared between tasks.
 FAMILIES_PER_SLICE = 32

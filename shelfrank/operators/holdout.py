@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import shared_property
 from shelfrank.functions.times import between_days
 from shelfrank.operators.activity import latest_time, with_activity
-from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools
+from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, pool_counts
+from shelfrank.operators.counts import count_by
 from shelfrank.operators.factorization import FactorModel, TrainingSet, implicit_ratings
 from shelfrank.operators.joins import lookup, prefilter
 from shelfrank.operators.preparation import PreparedLog, bought_pairs
 from shelfrank.operators.strategies import blend
+from shelfrank.scratch import materialize
 from shelfrank.settings import BASELINE, NEW_USER, OUTLIER, Split
 
 
@@ -56,6 +58,10 @@ class Holdout:
         """The recent purchases on the test side, outliers' included."""
         return self.log.recent.where(self.in_test)
 
+    @property
+    def _both_sides(self) -> DataFrame:
+        return self.log.recent.where(self.in_train | self.in_test)
+
     @shared_property
     def core_train(self) -> DataFrame:
         """The purchases that pools and models are learnt from."""
@@ -71,22 +77,33 @@ class Holdout:
         """The core train purchases as ratings."""
         return TrainingSet(implicit_ratings(self.core_train))
 
+    @shared_property
+    def _products(self) -> DataFrame:
+        """One row per core product, from which the pools, the cold products and the end of train all follow."""
+        summary = self.log.without_outliers(self._both_sides).groupBy("product_id").agg(
+            *pool_counts(self.log.as_of, only=self.in_train),
+            F.max(F.when(self.in_train, F.col("epoch_s"))).alias("last_train_s"),
+            F.count_if(self.in_test).alias("n_test"),
+        )
+        return materialize(summary)
+
     @shared_property
     def pools(self) -> Pools:
         """The best-sellers of core train. Their periods are the rules', so one that begins after it stays empty."""
-        return find_pools(self.core_train, self.log.as_of, self.log.rules.pool_size)
+        return find_pools(self._products, self.log.rules.pool_size)
 
     @shared_property
     def _train_latest(self) -> int:
-        return latest_time(self.core_train)
+        return latest_time(self._products, "last_train_s")
 
-    def _count_sides(self, purchases: DataFrame, key: str) -> DataFrame:
-        sides = [F.count_if(self.in_train).alias("n_train"), F.count_if(self.in_test).alias("n_test")]
-        return purchases.where(self.in_train | self.in_test).groupBy(key).agg(*sides)
+    def test_pairs(self) -> DataFrame:
+        """(user_id, product_id, n_purchases) for the distinct pairs of core test."""
+        return count_by(self.core_test, "user_id", "product_id")
 
     def returning_users(self) -> DataFrame:
         """(user_id, n_train, n_test) of the users who bought on both sides."""
-        return self._count_sides(self.log.recent, "user_id").where("n_train > 0 AND n_test > 0")
+        sides = [F.count_if(self.in_train).alias("n_train"), F.count_if(self.in_test).alias("n_test")]
+        return self._both_sides.groupBy("user_id").agg(*sides).where("n_train > 0 AND n_test > 0")
 
     def cohort(self) -> DataFrame:
         """The returning users with ``is_outlier``."""
@@ -94,7 +111,7 @@ class Holdout:
 
     def cold_products(self) -> DataFrame:
         """(product_id, n_test) of the products in core test but not in core train, which nothing can predict."""
-        return self._count_sides(self.log.core, "product_id").where(F.col("n_train") == 0).drop("n_train")
+        return self._products.where(F.col("last_train_s").isNull()).select("product_id", "n_test")
 
     def actual_pairs(self, cohort: DataFrame) -> DataFrame:
         """The cohort's distinct test purchases without the cold products. Products bought again stay in."""

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.kernels import normal_equations, solve_equations
 from shelfrank.operators.joins import lookup
+from shelfrank.scratch import materialize
 from shelfrank.settings import AlsParams
-from shelfrank.sources.scratch import materialize
 
 # An id with more ratings than this is split into parts of about this size, whose sums are added up afterwards.
 RATINGS_PER_PART = 4096

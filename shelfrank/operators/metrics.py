@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.aggregates import stable_mean, total
 from shelfrank.functions.products import family_prefix
 from shelfrank.functions.vectors import clip
-from shelfrank.operators.counts import total
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.strategies import to_slots
 from shelfrank.settings import LIST_LENGTH
@@ -47,14 +47,9 @@ def average_precision(
     return scored.select(*identity, "n_actual", F.bit_count("hits").alias("n_hits"), ap.alias("ap"))
 
 
-def mean_precision() -> Column:
-    """The mean of ``ap``. Decimals add up alike in any order, so equally good strategies tie exactly."""
-    return F.avg(F.col("ap").cast("decimal(17, 16)")).cast("double")
-
-
 def precision_summary() -> list[Column]:
     """Aggregates over :func:`average_precision` rows: n_users, n_hits, and their mean ``cohort_map``."""
-    return [F.count("*").alias("n_users"), total("n_hits").alias("n_hits"), mean_precision().alias("cohort_map")]
+    return [F.count("*").alias("n_users"), total("n_hits").alias("n_hits"), stable_mean("ap").alias("cohort_map")]
 
 
 def prediction_error(predicted: DataFrame, count: str = "n_purchases") -> DataFrame:

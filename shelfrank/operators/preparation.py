@@ -10,10 +10,10 @@ from shelfrank.functions.times import day_of, months_before
 from shelfrank.operators.activity import latest_time, with_activity
 from shelfrank.operators.counts import Spread, count_histogram
 from shelfrank.operators.joins import lookup, prefilter, union_all
+from shelfrank.operators.profiling import fingerprint
 from shelfrank.operators.ranking import number_rows
+from shelfrank.scratch import materialize
 from shelfrank.settings import NEW_USER, OUTLIER, Rules
-from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import fingerprint
 
 CORE, EXPIRED = "core", "expired"
 

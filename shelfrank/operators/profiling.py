@@ -1,10 +1,10 @@
-"""Summaries of a table's columns and of when purchases happen."""
+"""Summaries of a whole table: its columns, its purchase times, and a digest of its content."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.aggregates import total
 from shelfrank.functions.times import utc_time
-from shelfrank.operators.counts import total
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -32,3 +32,11 @@ def describe_times(per_second: DataFrame) -> DataFrame:
         utc_time(F.min("epoch_s")).alias("first_ts"),
         utc_time(F.max("epoch_s")).alias("last_ts"),
     )
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of the rows' content that ignores their order but not how often each occurs."""
+    digest = F.xxhash64(*rows.columns)
+    # Sums of 21-bit pieces stay within 64 bits for trillions of rows.
+    pieces = [F.sum(F.shiftrightunsigned(digest, shift).bitwiseAND(2**21 - 1)) for shift in (0, 21, 42)]
+    return "-".join(str(value) for value in rows.agg(F.count("*"), *pieces).first())

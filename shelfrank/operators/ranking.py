@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import constant
-from shelfrank.sources.scratch import materialize
+from shelfrank.scratch import materialize
 
 Order = Sequence[Column | str]
 

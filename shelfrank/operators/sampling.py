@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.ranking import number_rows, top_k
-from shelfrank.sources.scratch import summary_frame
+from shelfrank.scratch import summary_frame
 
 
 def draw_without_replacement(users: DataFrame, size: int, seed: int, n_samples: int = 1) -> DataFrame:

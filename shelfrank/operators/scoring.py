@@ -18,7 +18,7 @@ from shelfrank.functions.kernels import BOUND_MARGIN, ProductBlock
 from shelfrank.functions.vectors import norm
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_k
-from shelfrank.sources.scratch import materialize
+from shelfrank.scratch import materialize
 
 # The most product vectors, and the most users, that one task holds at a time.
 BLOCK_SIZE = 50_000

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import shared_property
-from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, slot_pools
+from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, product_sales, slot_pools
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.joins import prefilter, union_all
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.operators.scoring import PICKS_TYPE, with_best_products
+from shelfrank.scratch import summary_frame
 from shelfrank.settings import ACTIVE, BASELINE, BY_SEGMENT, HYBRID, INACTIVE, LIST_LENGTH, MODEL_SLOTS, NEW_USER
-from shelfrank.sources.scratch import summary_frame
 
 
 def blend(lists: DataFrame, history: DataFrame, model: FactorModel) -> DataFrame:
@@ -94,11 +94,11 @@ class Recommender:
 
     @shared_property
     def _unfiltered_pools(self) -> Pools:
-        return find_pools(self.log.purchases, self.log.as_of, self.log.rules.pool_size)
+        return find_pools(product_sales(self.log.purchases, self.log.as_of), self.log.rules.pool_size)
 
     @shared_property
     def _core_pools(self) -> Pools:
-        return find_pools(self.log.core, self.log.as_of, self.log.rules.pool_size)
+        return find_pools(product_sales(self.log.core, self.log.as_of), self.log.rules.pool_size)
 
     def _of_users(self, rows: DataFrame) -> DataFrame:
         return rows if self.users is None else prefilter(rows, self.users, "user_id")

@@ -1,24 +1,19 @@
-"""How good the recommendations are, measured on what users bought later."""
+"""How good each strategy is, measured on what users bought after a split."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
+from shelfrank.functions.aggregates import stable_mean
 from shelfrank.functions.arrays import product_array
-from shelfrank.functions.times import add_months, between_days
-from shelfrank.functions.vectors import clip
-from shelfrank.operators.counts import count_by
-from shelfrank.operators.joins import lookup, union_labelled
-from shelfrank.operators.metrics import average_precision, mean_precision, precision_summary, prediction_error
-from shelfrank.operators.preparation import PreparedLog, bought_pairs
+from shelfrank.operators.joins import union_labelled
+from shelfrank.operators.metrics import precision_summary
 from shelfrank.operators.sampling import draw_without_replacement
-from shelfrank.operators.strategies import Recommender, explain_slots
 from shelfrank.plans.evaluator import MAP, METRICS, Evaluator, Score
 from shelfrank.plans.holdout import draw_evaluation_sample, open_holdout
+from shelfrank.scratch import materialize, summary_frame
 from shelfrank.settings import (
     BASELINE,
     BY_SEGMENT,
@@ -36,9 +31,7 @@ from shelfrank.settings import (
     Split,
     require_choice,
 )
-from shelfrank.sources.inputs import read_input, read_purchases
 from shelfrank.sources.models import read_saved_model
-from shelfrank.sources.scratch import materialize, summary_frame
 from shelfrank.sources.tables import Workspace
 
 WITHOUT_TRAINING = (BASELINE, BY_SEGMENT, SAVED_MODEL)
@@ -110,6 +103,16 @@ def evaluate_short_split(spark: SparkSession, data_dir: str, output_dir: str | N
     return evaluate(spark, data_dir, output_dir, strategies=WITHOUT_TRAINING, split=SHORT_SPLIT).drop("rmse")
 
 
+def evaluate_with_fresh_pools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the strategies that need no training with best-seller periods that end at the split.
+
+    By default the periods end with the log, which leaves the one-week pool empty in every evaluation. This shows
+    what the strategies achieve with the pools that they would really have had on the day.
+    """
+    rules = Rules(as_of=MAIN_SPLIT.train_end)
+    return evaluate(spark, data_dir, output_dir, strategies=WITHOUT_TRAINING, rules=rules).drop("rmse")
+
+
 def evaluate_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the blend with the saved model, and count the returning users who get a pick from it."""
     score = open_evaluator(spark, data_dir, output_dir).score_model(SAVED_MODEL, read_saved_model(spark, data_dir))
@@ -145,14 +148,19 @@ def static_baseline_map(spark: SparkSession, data_dir: str, output_dir: str | No
     return summary.select(products, "n_users", "cohort_map")
 
 
-def evaluate_with_fresh_pools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the strategies that need no training with best-seller periods that end at the split.
+def lists_by_strategy(
+    evaluator: Evaluator, data_dir: str, users: DataFrame, strategies: Sequence[str], params: AlsParams = AlsParams()
+) -> DataFrame:
+    """(model_name, user_id, products): one list per strategy for each of some cohort users."""
 
-    By default the periods end with the log, which leaves the one-week pool empty in every evaluation. This shows
-    what the strategies achieve with the pools that they would really have had on the day.
-    """
-    rules = Rules(as_of=MAIN_SPLIT.train_end)
-    return evaluate(spark, data_dir, output_dir, strategies=WITHOUT_TRAINING, rules=rules).drop("rmse")
+    def lists(strategy: str) -> DataFrame:
+        require_choice("strategy", strategy, STRATEGIES)
+        if strategy in (BASELINE, BY_SEGMENT):
+            return evaluator.holdout.best_seller_lists(users, strategy)
+        model = evaluator.train(params).model if strategy == HYBRID else read_saved_model(users.sparkSession, data_dir)
+        return evaluator.holdout.blended_lists(users, model)
+
+    return union_labelled("model_name", {name: lists(name).select("user_id", "products") for name in strategies})
 
 
 def evaluate_on_sample(
@@ -175,62 +183,13 @@ def evaluate_on_sample(
     cohort = evaluator.truth.cohort
     draws = materialize(draw_evaluation_sample(cohort, evaluator.holdout.log.dormant_users, sample_size, seed))
     drawn = materialize(cohort.join(draws, "user_id", "left_semi"))
-    lists = _lists_by_strategy(evaluator, data_dir, drawn, strategies, params)
+    lists = lists_by_strategy(evaluator, data_dir, drawn, strategies, params)
     n_dormant = draws.where(F.col("kind") == "dormant").count()
     return evaluator.precision(lists, "model_name").groupBy("model_name").agg(
         F.count("*").alias("n_users"),
-        mean_precision().alias("cohort_map"),
+        stable_mean("ap").alias("cohort_map"),
         F.lit(n_dormant).cast("bigint").alias("n_dormant"),
-        (mean_precision() * F.count("*") / (F.count("*") + n_dormant)).alias("map_at_5"),
-    )
-
-
-def hit_rates_by_slot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """How often each slot of the saved model's blend is bought, by the model or pool that fills it.
-
-    It shows whether the slots are in the right order, and whether each pool earns its place.
-    """
-    evaluator = open_evaluator(spark, data_dir, output_dir)
-    lists = evaluator.holdout.blended_lists(evaluator.truth.cohort, read_saved_model(spark, data_dir))
-    bought = evaluator.truth.actual.withColumn("is_hit", F.lit(True))
-    slots = explain_slots(lists).join(bought, ["user_id", "product_id"], "left")
-    return slots.groupBy("slot", "source").agg(
-        F.count("product_id").alias("n_shown"),
-        F.count("is_hit").alias("n_hits"),
-        F.try_divide(F.count("is_hit"), F.count("product_id")).alias("hit_rate"),
-    )
-
-
-def compare_strategies_by_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each strategy's score per user segment and overall, with its lift over the baseline in the same segment."""
-    evaluator = open_evaluator(spark, data_dir, output_dir)
-    cohort = evaluator.truth.cohort
-    lists = _lists_by_strategy(evaluator, data_dir, cohort, WITHOUT_TRAINING)
-    scored = evaluator.precision(lists, "model_name").join(evaluator.holdout.segments(cohort), "user_id")
-    scored = scored.withColumn("segment", F.explode(F.array("segment", F.lit("all"))))
-    summary = scored.groupBy("model_name", "segment").agg(*precision_summary())
-    baseline_map = F.max(F.when(F.col("model_name") == BASELINE, F.col("cohort_map")))
-    return summary.withColumn("lift", F.try_divide("cohort_map", baseline_map.over(Window.partitionBy("segment"))))
-
-
-def evaluate_with_repurchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What the best-seller strategies gain when they may recommend products that the user has bought before."""
-    evaluator = open_evaluator(spark, data_dir, output_dir)
-    holdout, truth = evaluator.holdout, evaluator.truth
-    rebought = materialize(lookup(truth.actual, bought_pairs(holdout.train), ["user_id", "product_id"], "left_semi"))
-
-    def run(variant: tuple[str, bool]) -> tuple:
-        lists = materialize(holdout.best_seller_lists(truth.cohort, *variant).select("user_id", "products"))
-        overall = average_precision(lists, truth.actual).agg(*precision_summary()).first()
-        repeated = average_precision(lists, rebought).agg(*precision_summary()).first()
-        return *variant, overall.n_users, overall.n_hits, repeated.n_hits, overall.cohort_map
-
-    variants = [(strategy, allow_bought) for strategy in (BASELINE, BY_SEGMENT) for allow_bought in (False, True)]
-    return summary_frame(
-        spark,
-        map_concurrently(spark, run, variants),
-        "model_name string, allow_bought boolean, n_users bigint, n_hits bigint, n_rebought_hits bigint, "
-        "cohort_map double",
+        (stable_mean("ap") * F.count("*") / (F.count("*") + n_dormant)).alias("map_at_5"),
     )
 
 
@@ -247,85 +206,11 @@ def sampled_map_estimate(
     evaluator = open_evaluator(spark, data_dir, output_dir)
     lists = evaluator.holdout.best_seller_lists(evaluator.truth.cohort, BY_SEGMENT)
     scored = materialize(evaluator.precision(lists).select("user_id", "ap"))
-    cohort_map = F.lit(scored.agg(mean_precision()).first()[0]).cast("double")
+    cohort_map = F.lit(scored.agg(stable_mean("ap")).first()[0]).cast("double")
     samples = draw_without_replacement(scored, sample_size, seed, n_samples)
     return samples.groupBy("sample_no").agg(
         F.count("*").alias("n_users"),
         cohort_map.alias("cohort_map"),
-        mean_precision().alias("sample_map"),
-        F.try_divide(F.abs(mean_precision() - cohort_map), cohort_map).alias("deviation"),
+        stable_mean("ap").alias("sample_map"),
+        F.try_divide(F.abs(stable_mean("ap") - cohort_map), cohort_map).alias("deviation"),
     )
-
-
-def rolling_backtest(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    first_month: date = date(2014, 1, 1),
-    n_months: int = 6,
-    rules: Rules = Rules(),
-) -> DataFrame:
-    """Score both best-seller strategies month by month, each time from only what was known before the month."""
-    purchases = read_purchases(spark, data_dir)
-
-    def run(month: date) -> list[tuple]:
-        past = PreparedLog(purchases.where(between_days(None, month)), replace(rules, as_of=month))
-        actual = materialize(bought_pairs(purchases.where(between_days(month, add_months(month, 1)))))
-        buyers = materialize(actual.select("user_id").distinct().join(past.users, "user_id", "left_semi"))
-        recommender = Recommender(past, buyers)
-        rows = []
-        for strategy, lists in ((BASELINE, recommender.baseline()), (BY_SEGMENT, recommender.by_segment())):
-            summary = average_precision(lists.select("user_id", "products"), actual).agg(*precision_summary()).first()
-            rows.append((month, strategy, summary.n_users, summary.cohort_map))
-        return rows
-
-    by_month = map_concurrently(spark, run, [add_months(first_month, step) for step in range(n_months)])
-    rows = [row for month_rows in by_month for row in month_rows]
-    return summary_frame(spark, rows, "month_start date, model_name string, n_users bigint, cohort_map double")
-
-
-def score_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's prediction, raw and clipped, for every pair it knows that was bought in the test period."""
-    predicted = read_saved_model(spark, data_dir).predict(_test_pairs(spark, data_dir))
-    return predicted.withColumn("clipped", clip("prediction"))
-
-
-def clipped_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's error on the test purchases, and how many pairs it can and cannot score."""
-    return prediction_error(read_saved_model(spark, data_dir).predict(_test_pairs(spark, data_dir), keep_unknown=True))
-
-
-def average_precision_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each list that another system proposed against what its user went on to buy."""
-    return _score_ranked_lists(spark, data_dir).select("list_id", "n_actual", "n_hits", "ap")
-
-
-def map_by_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the systems that proposed lists by their mean average precision."""
-    by_ranker = _score_ranked_lists(spark, data_dir).groupBy("ranker")
-    return by_ranker.agg(F.count("*").alias("n_lists"), mean_precision().alias("map_at_5"))
-
-
-def _lists_by_strategy(
-    evaluator: Evaluator, data_dir: str, users: DataFrame, strategies: Sequence[str], params: AlsParams = AlsParams()
-) -> DataFrame:
-    """(model_name, user_id, products): one list per strategy for each of some cohort users."""
-
-    def lists(strategy: str) -> DataFrame:
-        require_choice("strategy", strategy, STRATEGIES)
-        if strategy in (BASELINE, BY_SEGMENT):
-            return evaluator.holdout.best_seller_lists(users, strategy)
-        model = evaluator.train(params).model if strategy == HYBRID else read_saved_model(users.sparkSession, data_dir)
-        return evaluator.holdout.blended_lists(users, model)
-
-    return union_labelled("model_name", {name: lists(name).select("user_id", "products") for name in strategies})
-
-
-def _test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_by(open_holdout(spark, data_dir).core_test, "user_id", "product_id")
-
-
-def _score_ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists were proposed on the day of the main split; every purchase from then on counts, unfiltered."""
-    actual = bought_pairs(read_purchases(spark, data_dir).where(between_days(MAIN_SPLIT.test_start, None)))
-    return average_precision(read_input(spark, data_dir, "ranked_lists"), actual, many_per_user=True)

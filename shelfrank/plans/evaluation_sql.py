@@ -1,9 +1,8 @@
 """What the evaluation jobs that train no model return, in DuckDB SQL."""
 
 from shelfrank.plans.holdout_sql import holdout
-from shelfrank.plans.modelling_sql import SCORE
-from shelfrank.plans.preparation_sql import FILTERS, LOG, active_users_of, pools_of
-from shelfrank.plans.recommendation_sql import best_seller_slots, blended_slots, served_slots
+from shelfrank.plans.preparation_sql import active_users_of, pools_of
+from shelfrank.plans.recommendation_sql import best_seller_slots, blended_slots
 
 
 def precision_of(slots: str, key: str = "user_id", actual: str = "actual") -> str:
@@ -21,7 +20,7 @@ def precision_of(slots: str, key: str = "user_id", actual: str = "actual") -> st
     FROM lists LEFT JOIN hits USING ({key}) GROUP BY {key}, n_actual"""
 
 
-def _strategies(split: str = "eval", as_of: str = "TIMESTAMP '2014-06-25'") -> str:
+def strategy_slots(split: str = "eval", as_of: str = "TIMESTAMP '2014-06-25'") -> str:
     """The cohort's slots under each strategy, in a table named after it."""
     return f"""
     {holdout(split)},
@@ -54,30 +53,23 @@ def _scores(*strategies: str) -> str:
     return f"SELECT *, cohort_map * n_users / (n_users + n_dormant) AS map_at_5 FROM ({scores})"
 
 
-_WITHOUT_TRAINING = ("baseline", "only_custom_BS", "saved_model")
+WITHOUT_TRAINING = ("baseline", "only_custom_BS", "saved_model")
 
-BASELINE_SCORE = f"WITH {_strategies()} {_scores('baseline')}"
+BASELINE_SCORE = f"WITH {strategy_slots()} {_scores('baseline')}"
 
-SEGMENT_SCORE = f"WITH {_strategies()} {_scores('only_custom_BS')}"
+SEGMENT_SCORE = f"WITH {strategy_slots()} {_scores('only_custom_BS')}"
 
 SAVED_MODEL_SCORE = f"""
-WITH {_strategies()}
+WITH {strategy_slots()}
 SELECT model_name, n_users, (SELECT count(DISTINCT user_id) FROM saved_model WHERE source = 'model') AS n_modelled,
        cohort_map, n_dormant, map_at_5
 FROM ({_scores("saved_model")})
 """
 
-SHORT_SPLIT_SCORES = f"WITH {_strategies('shorteval')} {_scores(*_WITHOUT_TRAINING)}"
+SHORT_SPLIT_SCORES = f"WITH {strategy_slots('shorteval')} {_scores(*WITHOUT_TRAINING)}"
 
 FRESH_POOL_SCORES = f"""
-WITH {_strategies(as_of="TIMESTAMP '2014-05-15'")} {_scores(*_WITHOUT_TRAINING)}
-"""
-
-HIT_RATES_BY_SLOT = f"""
-WITH {_strategies()}
-SELECT slot, source, count(s.product_id) AS n_shown, count(a.product_id) AS n_hits,
-       count(a.product_id) / nullif(count(s.product_id), 0) AS hit_rate
-FROM saved_model s LEFT JOIN actual a ON a.user_id = s.user_id AND a.product_id = s.product_id GROUP BY slot, source
+WITH {strategy_slots(as_of="TIMESTAMP '2014-05-15'")} {_scores(*WITHOUT_TRAINING)}
 """
 
 STATIC_LIST_SCORE = f"""
@@ -88,93 +80,3 @@ SELECT (SELECT coalesce(list(product_id ORDER BY pool_rank), []) FROM leaders) A
        count(*) AS n_users, avg(ap) AS cohort_map
 FROM ({precision_of("shown")})
 """
-
-_PRECISIONS = [f"SELECT '{name}' AS model_name, * FROM ({precision_of(name)})" for name in _WITHOUT_TRAINING]
-
-SCORES_BY_SEGMENT = f"""
-WITH {_strategies()},
-scored AS ({" UNION ALL ".join(_PRECISIONS)}),
-summary AS (
-    SELECT model_name, coalesce(segment, 'all') AS segment, count(*) AS n_users, sum(n_hits)::BIGINT AS n_hits,
-           avg(ap) AS cohort_map
-    FROM scored JOIN segments USING (user_id) GROUP BY model_name, ROLLUP (segments.segment)
-)
-SELECT s.*, s.cohort_map / nullif(b.cohort_map, 0) AS lift
-FROM summary s JOIN summary b ON b.segment = s.segment AND b.model_name = 'baseline'
-"""
-
-
-def _repurchase_score(strategy: str, allow_bought: bool) -> str:
-    slots = f"{strategy}_again" if allow_bought else strategy
-    return f"""
-    SELECT '{strategy}' AS model_name, {allow_bought} AS allow_bought, count(*) AS n_users,
-           coalesce(sum(n_hits), 0)::BIGINT AS n_hits,
-           (SELECT count(*) FROM {slots} SEMI JOIN rebought USING (user_id, product_id)) AS n_rebought_hits,
-           avg(ap) AS cohort_map
-    FROM ({precision_of(slots)})"""
-
-
-REPURCHASE_SCORES = f"""
-WITH {_strategies()},
-no_history AS (FROM train WHERE false),
-rebought AS (FROM actual SEMI JOIN train USING (user_id, product_id)),
-baseline_again AS ({best_seller_slots("baseline_users", "no_history", "FROM pools")}),
-only_custom_BS_again AS ({best_seller_slots("only_custom_BS_users", "no_history", "FROM pools")})
-{" UNION ALL ".join(_repurchase_score(name, allow) for name in _WITHOUT_TRAINING[:2] for allow in (False, True))}
-"""
-
-
-def _month_scores(month: str) -> str:
-    start = f"TIMESTAMP '{month}'"
-    return f"""(
-    WITH log AS (FROM whole_log WHERE ts < {start}),
-    {FILTERS},
-    actual AS (SELECT DISTINCT user_id, product_id FROM whole_log WHERE date_trunc('month', ts) = {start}),
-    audience AS (FROM actual SEMI JOIN log USING (user_id)),
-    {served_slots(start)}
-    SELECT DATE '{month}' AS month_start, 'baseline' AS model_name, count(*) AS n_users, avg(ap) AS cohort_map
-    FROM ({precision_of("baseline_slots")})
-    UNION ALL SELECT DATE '{month}', 'only_custom_BS', count(*), avg(ap) FROM ({precision_of("segment_slots")})
-    )"""
-
-
-MONTHLY_BACKTEST = f"""
-WITH whole_log AS (WITH {LOG} FROM log)
-{" UNION ALL ".join(_month_scores(f"2014-{month:02d}-01") for month in range(1, 7))}
-"""
-
-_TEST_PAIRS = f"""
-{holdout()},
-pairs AS (
-    SELECT user_id, product_id, n_purchases, {SCORE} AS prediction,
-           CASE WHEN prediction < 0 THEN 0 WHEN prediction > 1 THEN 1 ELSE prediction END AS clipped
-    FROM (SELECT user_id, product_id, count(*) AS n_purchases FROM core_test GROUP BY ALL)
-    LEFT JOIN saved_user_factors u USING (user_id) LEFT JOIN saved_product_factors p USING (product_id)
-),
-scored AS (FROM pairs WHERE prediction IS NOT NULL)"""
-
-TEST_PAIR_PREDICTIONS = f"WITH {_TEST_PAIRS} SELECT * FROM scored"
-
-PREDICTION_ERROR = f"""
-WITH {_TEST_PAIRS}
-SELECT count(*) AS n_pairs, (SELECT count(*) FROM pairs) - count(*) AS n_dropped,
-       sqrt(sum(n_purchases ** 2 * (1 - clipped) ** 2) / sum(n_purchases ** 2)) AS rmse,
-       sqrt(sum(n_purchases * (1 - clipped) ** 2) / sum(n_purchases)) AS rmse_per_row
-FROM scored
-"""
-
-_RANKED_LISTS = f"""
-{LOG},
-actual AS (SELECT DISTINCT user_id, product_id FROM log WHERE ts >= TIMESTAMP '2014-05-15'),
-shown AS (
-    SELECT list_id, user_id, slot, products[slot] AS product_id
-    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS slot FROM ranked_lists)
-),
-scored AS ({precision_of("shown", key="list_id")})"""
-
-LIST_PRECISIONS = f"WITH {_RANKED_LISTS} SELECT * FROM scored"
-
-RANKER_SCORES = f"""
-WITH {_RANKED_LISTS}
-SELECT ranker, count(*) AS n_lists, avg(ap) AS map_at_5 FROM scored JOIN ranked_lists USING (list_id) GROUP BY ranker
-"""

@@ -8,14 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shelfrank.concurrency import shared_property
-from shelfrank.operators.counts import count_by
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.holdout import GroundTruth, Holdout
 from shelfrank.operators.metrics import average_precision, precision_summary, prediction_error
+from shelfrank.scratch import materialize
 from shelfrank.settings import DORMANT_PERCENT, AlsParams
 from shelfrank.sources.models import ModelStore, StoredModel, model_name
 from shelfrank.sources.results import ResultLog, load_or_build_truth
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Workspace
 
 MAP, RMSE = "map", "rmse"
@@ -87,7 +86,7 @@ class Evaluator:
 
     @shared_property
     def _test_pairs(self) -> DataFrame:
-        return materialize(count_by(self.holdout.core_test, "user_id", "product_id"))
+        return materialize(self.holdout.test_pairs())
 
     @shared_property
     def _has_dormant_users(self) -> bool:

@@ -10,7 +10,7 @@ from shelfrank.concurrency import map_concurrently
 from shelfrank.functions.products import family_prefix, family_suffix
 from shelfrank.functions.times import utc_date, utc_hour, utc_time
 from shelfrank.operators.activity import compare_segments, count_by_recency, summarise_users
-from shelfrank.operators.best_sellers import PERIOD_NAMES, rank_pools, sales_by_pool
+from shelfrank.operators.best_sellers import PERIOD_NAMES, product_sales, rank_pools
 from shelfrank.operators.counts import (
     Spread,
     count_by,
@@ -24,9 +24,9 @@ from shelfrank.operators.joins import union_all, union_labelled
 from shelfrank.operators.profiling import describe_times, profile_columns
 from shelfrank.operators.ranking import top_k
 from shelfrank.plans.preparation import open_log
+from shelfrank.scratch import materialize
 from shelfrank.settings import Rules
 from shelfrank.sources.inputs import PURCHASE_COLUMNS, read_purchases, read_raw_log
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Workspace
 
 ENTITY_KEYS = {"user": "user_id", "product": "product_id"}
@@ -87,7 +87,7 @@ def top_users_and_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sellers_by_period(spark: SparkSession, data_dir: str, *, rules: Rules = Rules()) -> DataFrame:
     """The five best-sellers of all time, of the last three months and of the last week."""
     log = open_log(spark, data_dir, rules)
-    return _top_sellers(sales_by_pool(log.purchases, log.as_of))
+    return _top_sellers(product_sales(log.purchases, log.as_of))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +137,9 @@ def exploration_report(
 
 
 def _all_reports(purchases: DataFrame, latest: int, as_of: date, sigma: float) -> dict[str, DataFrame]:
-    summaries = [summarise_users(purchases, latest), sales_by_pool(purchases, as_of), count_by(purchases, "epoch_s")]
+    summaries = [summarise_users(purchases, latest), product_sales(purchases, as_of), count_by(purchases, "epoch_s")]
     users, sales, seconds = map_concurrently(purchases.sparkSession, materialize, summaries)
-    counts = {"user": users, "product": sales.where(F.col("pool") == "A")}
+    counts = {"user": users, "product": sales.withColumnRenamed("A", "n_purchases")}
     return {
         "figures": _chart_figures(counts, seconds),
         "count_statistics": _count_statistics(counts),

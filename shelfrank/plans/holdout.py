@@ -12,9 +12,9 @@ from shelfrank.operators.joins import union_labelled
 from shelfrank.operators.preparation import products_by_user
 from shelfrank.operators.sampling import draw_with_replacement, draw_without_replacement
 from shelfrank.plans.preparation import open_log
+from shelfrank.scratch import materialize
 from shelfrank.settings import DORMANT_PERCENT, MAIN_SPLIT, SAMPLE_SIZE, SEED, SHORT_SPLIT, Rules, Split
 from shelfrank.sources.results import load_or_build_truth
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Workspace
 
 

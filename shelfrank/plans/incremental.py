@@ -15,10 +15,10 @@ from shelfrank.functions.times import utc_time
 from shelfrank.operators.activity import last_purchases
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.operators.strategies import Recommender, slot_changes, to_slots
+from shelfrank.scratch import materialize
 from shelfrank.settings import Rules
 from shelfrank.sources.inputs import PURCHASE_COLUMNS, distinct_deliveries, is_complete, read_input, read_purchases
 from shelfrank.sources.lines import accepted, outcome
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Table, Workspace, latest_by
 
 

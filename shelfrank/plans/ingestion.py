@@ -10,15 +10,7 @@ from shelfrank.operators.preparation import product_dictionary
 from shelfrank.plans.preparation import open_log
 from shelfrank.settings import MAIN_SPLIT, Rules, Split
 from shelfrank.sources.inputs import INGESTED_LOG, read_input
-from shelfrank.sources.lines import (
-    PURCHASE_LINE,
-    RATING_LINE,
-    accepted,
-    is_good,
-    parse_lines,
-    read_lines,
-    screen_lines,
-)
+from shelfrank.sources.lines import PURCHASE_LINE, RATING_LINE, accepted, is_good, parse_lines, read_lines, screen_lines
 from shelfrank.sources.ratings import read_ratings, write_ratings
 from shelfrank.sources.tables import Workspace
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import utc_time
-from shelfrank.operators.best_sellers import rank_pools, sales_by_pool
+from shelfrank.operators.best_sellers import product_sales, rank_pools
 from shelfrank.operators.counts import Spread, count_by, count_histogram, threshold_effects
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.preparation import PreparedLog, bought_pairs, product_dictionary, products_by_user
+from shelfrank.scratch import materialize
 from shelfrank.settings import Rules
 from shelfrank.sources.inputs import read_purchases
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Workspace
 
 
@@ -70,7 +70,7 @@ def user_history(spark: SparkSession, data_dir: str, *, rules: Rules = Rules())
 def best_seller_pools(spark: SparkSession, data_dir: str, *, rules: Rules = Rules()) -> DataFrame:
     """The core's best-sellers overall (A), of the last three months (Q) and of the last week (W)."""
     log = open_log(spark, data_dir, rules)
-    return rank_pools(sales_by_pool(log.core, log.as_of), rules.pool_size)
+    return rank_pools(product_sales(log.core, log.as_of), rules.pool_size)
 
 
 def outlier_rule_sweep(

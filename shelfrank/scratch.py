@@ -11,17 +11,17 @@ from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which Spark's own checkpoints use too.
+    """This application's folder under ``spark.checkpoint.dir``.
 
     Where nothing is configured, only a session on a single machine falls back to a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    # MLlib cuts the lineage of long trainings in the context's checkpoint folder, so that must be set too.
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfrank-"))
-    return context.getCheckpointDir()
+    return f"{configured or context.getCheckpointDir()}/{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

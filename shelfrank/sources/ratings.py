@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
-from shelfrank.sources.scratch import write_parquet
+from shelfrank.scratch import write_parquet
 
 RATINGS_SCHEMA = "user_id bigint, item bigint, rating float"
 DICTIONARY_SCHEMA = "product_id string, item bigint"

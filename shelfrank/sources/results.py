@@ -6,7 +6,7 @@ from time import monotonic
 from pyspark.sql import DataFrame
 
 from shelfrank.operators.holdout import GroundTruth, Holdout
-from shelfrank.sources.scratch import summary_frame, write_parquet
+from shelfrank.scratch import summary_frame, write_parquet
 from shelfrank.sources.tables import Workspace
 
 RESULTS = "evaluation_results"

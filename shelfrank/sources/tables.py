@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.scratch import new_folder, summary_frame
 from shelfrank.sources import files
-from shelfrank.sources.scratch import new_folder, summary_frame
 
 MARKER = "_COMMITTED"
 NOTES = "_notes.json"
@@ -179,11 +179,3 @@ class Workspace:
     def folder(self, name: str) -> VersionedFolder:
         """A place for something that consists of several files or tables, such as a model."""
         return VersionedFolder(self.spark, self.path(name))
-
-
-def fingerprint(rows: DataFrame) -> str:
-    """A digest of the rows' content that ignores their order but not how often each occurs."""
-    digest = F.xxhash64(*rows.columns)
-    # Sums of 21-bit pieces stay within 64 bits for trillions of rows.
-    pieces = [F.sum(F.shiftrightunsigned(digest, shift).bitwiseAND(2**21 - 1)) for shift in (0, 21, 42)]
-    return "-".join(str(value) for value in rows.agg(F.count("*"), *pieces).first())

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import requests
 from shelfrank.operators.strategies import Recommender
 from shelfrank.plans.preparation import open_log
+from shelfrank.scratch import materialize
 from shelfrank.settings import Rules
 from shelfrank.sources.inputs import complete_rows, read_input, stream_input
 from shelfrank.sources.models import read_saved_model
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Workspace
 from shelfrank.streaming.runner import Pace, for_each_batch, run_stream
 

@@ -3,6 +3,8 @@
 from shelfrank.plans import (
     activity,
     activity_sql,
+    comparisons,
+    comparisons_sql,
     evaluation,
     evaluation_sql,
     exploration,
@@ -17,6 +19,8 @@ from shelfrank.plans import (
     ingestion_sql,
     modelling,
     modelling_sql,
+    predictions,
+    predictions_sql,
     preparation,
     preparation_sql,
     recommendation,
@@ -54,16 +58,16 @@ SQL_BY_JOB = {
     evaluation.evaluate_by_segment: evaluation_sql.SEGMENT_SCORE,
     evaluation.evaluate_saved_model: evaluation_sql.SAVED_MODEL_SCORE,
     evaluation.evaluate_short_split: evaluation_sql.SHORT_SPLIT_SCORES,
-    evaluation.evaluate_with_repurchases: evaluation_sql.REPURCHASE_SCORES,
+    comparisons.evaluate_with_repurchases: comparisons_sql.REPURCHASE_SCORES,
     evaluation.evaluate_with_fresh_pools: evaluation_sql.FRESH_POOL_SCORES,
-    evaluation.hit_rates_by_slot: evaluation_sql.HIT_RATES_BY_SLOT,
+    comparisons.hit_rates_by_slot: comparisons_sql.HIT_RATES_BY_SLOT,
     evaluation.static_baseline_map: evaluation_sql.STATIC_LIST_SCORE,
-    evaluation.compare_strategies_by_segment: evaluation_sql.SCORES_BY_SEGMENT,
-    evaluation.rolling_backtest: evaluation_sql.MONTHLY_BACKTEST,
-    evaluation.score_test_pairs: evaluation_sql.TEST_PAIR_PREDICTIONS,
-    evaluation.clipped_rmse: evaluation_sql.PREDICTION_ERROR,
-    evaluation.average_precision_per_list: evaluation_sql.LIST_PRECISIONS,
-    evaluation.map_by_ranker: evaluation_sql.RANKER_SCORES,
+    comparisons.compare_strategies_by_segment: comparisons_sql.SCORES_BY_SEGMENT,
+    comparisons.rolling_backtest: comparisons_sql.MONTHLY_BACKTEST,
+    predictions.score_test_pairs: predictions_sql.TEST_PAIR_PREDICTIONS,
+    predictions.clipped_rmse: predictions_sql.PREDICTION_ERROR,
+    predictions.average_precision_per_list: predictions_sql.LIST_PRECISIONS,
+    predictions.map_by_ranker: predictions_sql.RANKER_SCORES,
     exploration.exploration_report: exploration_sql.CHART_FIGURES,
     exploration.log_profile: exploration_sql.LOG_PROFILE,
     exploration.preview_purchases: exploration_sql.FIRST_PURCHASES,

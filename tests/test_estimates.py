@@ -7,7 +7,7 @@ from shelfrank.operators.estimates import picks_from_shortlist, shortlist_produc
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.plans import estimates
 from shelfrank.plans.preparation_sql import LOG, PREPARED, pools_of
-from shelfrank.sources.scratch import summary_frame
+from shelfrank.scratch import summary_frame
 from tests.helpers import lists_of, rows_of, sql_rows
 
 HISTORY = "user_id bigint, product_id string"

@@ -11,9 +11,9 @@ from shelfrank.plans import evaluation, holdout, tuning
 from shelfrank.plans.evaluation_sql import BASELINE_SCORE, SAVED_MODEL_SCORE, SEGMENT_SCORE
 from shelfrank.plans.holdout_sql import COHORT, GROUND_TRUTH
 from shelfrank.plans.preparation_sql import DORMANT_USERS
+from shelfrank.scratch import summary_frame
 from shelfrank.sources.models import ModelStore
 from shelfrank.sources.results import ResultLog
-from shelfrank.sources.scratch import summary_frame
 from shelfrank.sources.tables import Workspace
 from tests.helpers import add_file, assert_same_rows, at, rows_of, sql_rows, write_inputs
 from tests.shops import BOUNDARY_PURCHASES, HEAVY_BUYER, taste_purchases

@@ -7,7 +7,7 @@ import pytest
 from shelfrank import Rules
 from shelfrank.operators.best_sellers import SLOT_POOLS, best_seller_lists
 from shelfrank.plans.recommendation import answer_requests, recommend
-from shelfrank.sources.scratch import summary_frame
+from shelfrank.scratch import summary_frame
 from shelfrank.sources.tables import Workspace
 from tests.helpers import lists_of, rows_of, sql_rows, write_inputs
 from tests.shops import BOUNDARY_PURCHASES, ODD_PRODUCTS

@@ -14,9 +14,9 @@ from shelfrank.plans import modelling
 from shelfrank.plans.preparation import open_log
 from shelfrank.plans.preparation_sql import PREPARED
 from shelfrank.plans.recommendation import recommend, recommend_with_fold_in
+from shelfrank.scratch import summary_frame
 from shelfrank.sources.models import ModelStore, model_name, read_saved_model
 from shelfrank.sources.results import ResultLog
-from shelfrank.sources.scratch import summary_frame
 from shelfrank.sources.tables import Workspace
 from tests.helpers import lists_of, rows_of, sql_rows
 from tests.shops import HEAVY_BUYER, TASTE_GROUPS

@@ -12,8 +12,8 @@ from shelfrank.functions.times import months_before
 from shelfrank.operators.counts import count_by, count_histogram, describe_counts
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.plans import holdout, preparation
+from shelfrank.scratch import summary_frame
 from shelfrank.sources.inputs import SCHEMAS
-from shelfrank.sources.scratch import summary_frame
 from shelfrank.sources.tables import Workspace
 from tests.helpers import at, rows_of
 from tests.shops import HEAVY_BUYER

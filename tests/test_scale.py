@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
+from shelfrank.operators.profiling import fingerprint
 from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.operators.strategies import Recommender, explain_slots
 from shelfrank.plans.preparation import open_log
 from shelfrank.sources.models import read_saved_model
-from shelfrank.sources.tables import fingerprint
 
 
 def plan_of(frame):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.kernels import ProductBlock
 from shelfrank.operators.scoring import with_best_products
-from shelfrank.sources.scratch import summary_frame
+from shelfrank.scratch import summary_frame
 from tests.shops import ODD_PRODUCTS
 
 

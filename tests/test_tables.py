@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfrank.operators.profiling import fingerprint
 from shelfrank.plans import ingestion
+from shelfrank.scratch import materialize, shared_folder, summary_frame
 from shelfrank.sources import tables
 from shelfrank.sources.inputs import INGESTED_LOG, read_purchases
 from shelfrank.sources.lines import quarantined
-from shelfrank.sources.scratch import materialize, shared_folder, summary_frame
-from shelfrank.sources.tables import Workspace, fingerprint, latest_by
+from shelfrank.sources.tables import Workspace, latest_by
 from tests.helpers import rows_of
 from tests.shops import ODD_LOG_LINES
 
