@@ -25,7 +25,7 @@ from shelfrank.plans import (
 )
 from shelfrank.plans.evaluator import METRICS
 from shelfrank.session import build_session
-from shelfrank.settings import SPLITS, STRATEGIES, AlsParams, Rules
+from shelfrank.settings import SPLITS, STRATEGIES, AlsParams, Rules, Split
 from shelfrank.sources.tables import Workspace
 from shelfrank.streaming import log_files, sales, serving, users
 from shelfrank.streaming.runner import Pace
@@ -104,8 +104,6 @@ def _job_arguments(job: Job, options: dict, output_dir: str) -> dict:
             arguments[argument] = settings(**vars(accepted[argument].default) | given)
     if ignored := sorted(set(arguments) - set(accepted)):
         raise ValueError(f"{job.__name__} has no setting for: {', '.join(ignored)}")
-    if "split" in arguments:
-        arguments["split"] = SPLITS[arguments["split"]]
     return arguments | ({"output_dir": output_dir} if "output_dir" in accepted else {})
 
 
@@ -113,6 +111,10 @@ def _day(text: str) -> date | None:
     return None if text == "latest" else date.fromisoformat(text)
 
 
+def _split(text: str) -> Split:
+    return SPLITS.get(text) or Split(text, train_end=date.fromisoformat(text), test_start=date.fromisoformat(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     # Options that are not given stay absent, so that each default is stated once, by the job.
     def group() -> argparse.ArgumentParser:
@@ -128,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     for field, kind in AlsParams.__annotations__.items():
         model.add_argument(f"--{field}", type=kind, help=f"the model's {field}")
     split = group()
-    split.add_argument("--split", choices=SPLITS, help="the holdout")
+    split.add_argument("--split", type=_split, help="the holdout: eval, shorteval, or its first test day as YYYY-MM-DD")
 
     parser = argparse.ArgumentParser(prog="shelfrank", description="Purchase analytics and product recommendations.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -17,14 +17,30 @@ from shelfrank.operators.preparation import PreparedLog
 from shelfrank.operators.strategies import Recommender, slot_changes, to_slots
 from shelfrank.scratch import materialize
 from shelfrank.settings import Rules
-from shelfrank.sources.inputs import PURCHASE_COLUMNS, distinct_deliveries, is_complete, read_input, read_purchases
+from shelfrank.sources.inputs import (
+    MERGED_LOG,
+    PURCHASE_COLUMNS,
+    distinct_deliveries,
+    is_complete,
+    read_input,
+    read_purchases,
+)
 from shelfrank.sources.lines import accepted, outcome
-from shelfrank.sources.tables import Table, Workspace, latest_by
+from shelfrank.sources.tables import Merge, Table, Workspace
+
+# Counts add up and the later purchase wins, in whatever order the batches came.
+ACTIVITY_MERGE = Merge(
+    ["user_id"],
+    {"n_purchases": "sum(n_purchases)", "last": "max(last)", "in_log": "any(in_log)", "in_feed": "any(in_feed)"},
+)
 
 
 def merge_feed_into_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the log, merge the feed into it one day of sending at a time, and return all stored purchases."""
-    log = Workspace(spark, output_dir).table("purchase_log", partition_by=["outcome"])
+    """Store the log, merge the feed into it one day of sending at a time, and return all stored purchases.
+
+    Afterwards ``output_dir`` can serve as the other jobs' data folder.
+    """
+    log = Workspace(spark, output_dir).table(MERGED_LOG, partition_by=["outcome"])
     if not log.exists():
         log.replace(_as_log_rows(read_purchases(spark, data_dir).withColumn("feed_id", F.lit(None).cast("bigint"))))
     pending = _unseen(read_input(spark, data_dir, "purchase_feed"), log)
@@ -45,7 +61,7 @@ def upsert_user_activity(spark: SparkSession, data_dir: str, output_dir: str | N
     name of its own, so a replayed batch changes nothing, and late deliveries for a day already applied still count.
     """
     workspace = Workspace(spark, output_dir)
-    users = workspace.table("user_activity", merge=_merge_activity)
+    users = workspace.table("user_activity", merge=ACTIVITY_MERGE)
     if not users.exists():
         users.replace(_activity(read_purchases(spark, data_dir), from_feed=False))
 
@@ -77,7 +93,7 @@ def refresh_recommendations(
         return to_slots(Recommender(log).by_segment())
 
     purchases = read_purchases(spark, data_dir)
-    lists = Workspace(spark, output_dir).table("current_lists", merge=latest_by("user_id", "slot"))
+    lists = Workspace(spark, output_dir).table("current_lists", merge=Merge(["user_id", "slot"]))
     if not lists.exists():
         lists.replace(slots(PreparedLog(purchases, rules)))
 
@@ -118,13 +134,3 @@ def _upsert_last_entry(users: Table, ledger: Table) -> None:
     for entry in ledger.commits()[-1:]:
         for day, batch in _daily_batches(ledger.read_commits([entry.folder])):
             users.append(_activity(batch, from_feed=True), batch=f"{day}-{entry.batch}")
-
-
-def _merge_activity(rows: DataFrame) -> DataFrame:
-    """Counts add up and the later purchase wins, in whatever order the batches came."""
-    return rows.groupBy("user_id").agg(
-        F.sum("n_purchases").alias("n_purchases"),
-        F.max("last").alias("last"),
-        F.bool_or("in_log").alias("in_log"),
-        F.bool_or("in_feed").alias("in_feed"),
-    )

@@ -21,7 +21,7 @@ SCHEMAS = {
     "saved_product_factors": "product_id string, features array<float>",
 }
 PURCHASE_COLUMNS = ("epoch_s", "user_id", "product_id")
-INGESTED_LOG = "ingested_purchases"
+INGESTED_LOG, MERGED_LOG = "ingested_purchases", "merged_purchases"
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,18 +51,17 @@ def complete_rows(rows: DataFrame) -> DataFrame:
 def read_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase log with its faults, from whichever form the data folder holds.
 
-    In order of preference: ``purchases.parquet``, the table that ingestion wrote there, or ``purchases.csv``, in which
-    a line that cannot be read becomes a row of nulls.
+    The first found is used: ``purchases.parquet``; the table that merging the feed, or else ingestion, wrote there; or
+    ``purchases.csv``, in which a line that cannot be read becomes a row of nulls.
     """
     if files.exists(spark, f"{data_dir}/purchases.parquet"):
-        log = read_input(spark, data_dir, "purchases")
-    elif (ingested := Workspace(spark, data_dir).table(INGESTED_LOG)).exists():
-        log = accepted(ingested.read()).withColumn("epoch_s", epoch_seconds("ts"))
-    elif files.exists(spark, f"{data_dir}/purchases.csv"):
-        log = parse_lines(read_lines(spark, f"{data_dir}/purchases.csv"), PURCHASE_LINE)
-    else:
-        raise FileNotFoundError(f"{data_dir} holds neither purchases.parquet, {INGESTED_LOG} nor purchases.csv")
-    return log.select(*PURCHASE_COLUMNS)
+        return read_input(spark, data_dir, "purchases")
+    for table in map(Workspace(spark, data_dir).table, (MERGED_LOG, INGESTED_LOG)):
+        if table.exists():
+            return accepted(table.read()).withColumn("epoch_s", epoch_seconds("ts")).select(*PURCHASE_COLUMNS)
+    if files.exists(spark, f"{data_dir}/purchases.csv"):
+        return parse_lines(read_lines(spark, f"{data_dir}/purchases.csv"), PURCHASE_LINE).select(*PURCHASE_COLUMNS)
+    raise FileNotFoundError(f"{data_dir} holds no purchases.parquet, {MERGED_LOG}, {INGESTED_LOG} or purchases.csv")
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

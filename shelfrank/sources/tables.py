@@ -13,7 +13,7 @@ One job at a time may write to a table.
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -30,7 +30,21 @@ NOTES = "_notes.json"
 FULL, DELTA = "full", "delta"
 DELTAS_BEFORE_COMPACTION = 24
 
-Merge = Callable[[DataFrame], DataFrame]
+
+class Merge(NamedTuple):
+    """How a keyed table folds the rows that share a ``key`` into one.
+
+    ``combine`` gives a SQL aggregate per column. Every other column takes its value from the row written last.
+    """
+
+    key: Sequence[str]
+    combine: Mapping[str, str] = {}
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from rows that carry their ``commit``."""
+        values = [name for name in rows.columns if name not in (*self.key, "commit")]
+        aggregates = [F.expr(self.combine.get(name, f"max_by({name}, commit)")).alias(name) for name in values]
+        return rows.groupBy(*self.key).agg(*aggregates)
 
 
 class Commit(NamedTuple):
@@ -88,8 +102,8 @@ class Table(VersionedFolder):
 
     Args:
         partition_by: Columns whose values get folders of their own, so that each part can be read alone.
-        merge: Makes the table keyed. It folds rows with the same key into one, given their ``commit`` as an extra
-            column. An append is then an upsert that costs as much as its batch, not as much as the table.
+        merge: Makes the table keyed: an append is then an upsert that costs as much as its batch, not as much as the
+            table. The rule is stored with the data, so readers need not know it.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), merge: Merge | None = None):
@@ -106,7 +120,7 @@ class Table(VersionedFolder):
         return self.read_commits([self._write(rows, FULL, None)]).drop("commit")
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. A named batch is added only once, however often it is replayed."""
+        """Add rows, at most one per key in a keyed table. A named batch is added only once."""
         if batch is not None and self.find(batch):
             return
         self._write(rows, DELTA, batch)
@@ -123,8 +137,8 @@ class Table(VersionedFolder):
             if if_absent is None:
                 raise FileNotFoundError(f"nothing has been committed to {self.path}")
             return summary_frame(self.spark, [], if_absent)
-        rows = self.read_commits(folders)
-        return (self.merge(rows) if self.merge and len(folders) > 1 else rows).drop("commit")
+        rows, merge = self.read_commits(folders), self.notes(folders[-1])["merge"]
+        return Merge(*merge).apply(rows) if merge and len(folders) > 1 else rows.drop("commit")
 
     def read_appended(self) -> DataFrame | None:
         """The rows appended since the table was last replaced, unmerged; ``None`` if nothing was."""
@@ -137,7 +151,7 @@ class Table(VersionedFolder):
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> str:
-        with self.commit(kind, batch, {"schema": rows.schema.jsonValue()}) as folder:
+        with self.commit(kind, batch, {"schema": rows.schema.jsonValue(), "merge": self.merge}) as folder:
             rows.write.partitionBy(*self.partition_by).parquet(folder)
         return folder
 
@@ -147,17 +161,6 @@ class Table(VersionedFolder):
         return commits[start:]
 
 
-def latest_by(*keys: str) -> Merge:
-    """The merge rule under which the row written last replaces earlier rows with its key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*keys, "commit")]
-        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "commit").alias("newest"))
-        return newest.select(*keys, "newest.*")
-
-    return merge
-
-
 class Workspace:
     """The folder in which a job keeps its output, and finds what earlier runs stored.
 

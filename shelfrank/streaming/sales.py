@@ -11,7 +11,7 @@ from shelfrank.operators.counts import count_by, roll_up
 from shelfrank.operators.ranking import most_bought_first, top_k
 from shelfrank.settings import Rules
 from shelfrank.sources.inputs import distinct_deliveries, stream_input
-from shelfrank.sources.tables import Workspace, latest_by
+from shelfrank.sources.tables import Merge, Workspace
 from shelfrank.streaming.runner import Pace, for_each_batch, run_stream
 
 WINDOW_DAYS = 7
@@ -27,7 +27,7 @@ def stream_hourly_purchases(
     hour_start = utc_time(F.floor(F.col("epoch_s") / HOUR) * HOUR).alias("hour_start")
     counts = feed.groupBy(hour_start).agg(F.count_if(~is_late).alias("n_on_time"), F.count_if(is_late).alias("n_late"))
 
-    table = workspace.table("hourly_purchases", merge=latest_by("hour_start"))
+    table = workspace.table("hourly_purchases", merge=Merge(["hour_start"]))
     run_stream(for_each_batch(counts, table.append), workspace, "hourly_purchases", pace)
     return table.read(if_absent=counts.schema.toDDL())
 
@@ -41,8 +41,8 @@ def stream_weekly_best_sellers(
     then ranks again just the windows that its days fall in.
     """
     workspace = Workspace(spark, output_dir)
-    daily_sales = workspace.table("daily_sales", merge=latest_by("day", "product_id"))
-    pools = workspace.table("weekly_pools", merge=latest_by("window_end", "pool_rank"))
+    daily_sales = workspace.table("daily_sales", merge=Merge(["day", "product_id"]))
+    pools = workspace.table("weekly_pools", merge=Merge(["window_end", "pool_rank"]))
 
     def update(changed: DataFrame, batch: str) -> None:
         daily_sales.append(changed, batch)

@@ -1,16 +1,17 @@
 """Knowing who is active while the log streams in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import utc_time
 from shelfrank.operators.activity import in_active_period, latest_purchases, latest_time, time_and_product
 from shelfrank.settings import ACTIVE_PURCHASES
 from shelfrank.sources.inputs import complete_rows, stream_input
-from shelfrank.sources.tables import Workspace
+from shelfrank.sources.tables import Merge, Workspace
 from shelfrank.streaming.runner import Pace, run_stream
 
 LATEST_SCHEMA = "user_id bigint, latest array<struct<epoch_s: bigint, product_id: string>>"
+LATEST_OF_ALL = f"slice(sort_array(array_distinct(flatten(collect_list(latest))), false), 1, {ACTIVE_PURCHASES})"
 
 
 def stream_active_users(
@@ -22,11 +23,12 @@ def stream_active_users(
     three. So the table is the only state, and a batch is reduced before a heavy buyer's rows meet in one task.
     """
     workspace = Workspace(spark, output_dir)
-    table = workspace.table("latest_purchases", merge=_merge_latest)
+    table = workspace.table("latest_purchases", merge=Merge(["user_id"], {"latest": LATEST_OF_ALL}))
 
     def update(purchases: DataFrame, batch_id: int) -> None:
         by_user = latest_purchases(purchases, ACTIVE_PURCHASES).groupBy("user_id")
-        table.append(by_user.agg(_latest_of(F.collect_list(time_and_product()))), f"batch-{batch_id}")
+        latest = F.sort_array(F.collect_list(time_and_product()), asc=False)
+        table.append(by_user.agg(latest.alias("latest")), f"batch-{batch_id}")
 
     log = complete_rows(stream_input(spark, data_dir, "purchases", pace.files_per_batch))
     run_stream(log.writeStream.foreachBatch(update), workspace, "latest_purchases", pace)
@@ -39,11 +41,3 @@ def stream_active_users(
     is_active = F.coalesce(in_active_period(latest_time(users, "last_s"), "third_s"), F.lit(False))
     times = [utc_time("last_s").alias("last_ts"), utc_time("third_s").alias("third_ts")]
     return users.select("user_id", *times, is_active.alias("is_active"))
-
-
-def _latest_of(purchases: Column) -> Column:
-    return F.slice(F.sort_array(purchases, asc=False), 1, ACTIVE_PURCHASES).alias("latest")
-
-
-def _merge_latest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(_latest_of(F.array_distinct(F.flatten(F.collect_list("latest")))))

@@ -45,8 +45,8 @@ def test_answering_one_user(spark, boundary_shop, tmp_path, strategy, status, pr
 
 def test_any_job_runs_by_name(spark, boundary_shop, tmp_path):
     assert set(SQL_BY_JOB) <= set(all_jobs().values())
-    main(["run", "active_users", "--input", boundary_shop, "--output", str(tmp_path)])
-    assert rows_of(Workspace(spark, tmp_path).table("results/active_users").read()) == [(0, 3), (5, 3)]
+    main(["run", "cold_products", "--input", boundary_shop, "--output", str(tmp_path), "--split", "2014-06-20"])
+    assert rows_of(Workspace(spark, tmp_path).table("results/cold_products").read()) == [("p3", 1), ("p4", 1)]
 
 
 @pytest.mark.parametrize(

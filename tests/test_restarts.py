@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from shelfrank.plans import incremental
 from shelfrank.plans.recommendation_sql import SEGMENT_LISTS
 from shelfrank.sources import files
+from shelfrank.sources.inputs import MERGED_LOG, read_purchases
 from shelfrank.sources.lines import quarantined
-from shelfrank.sources.tables import MARKER, Workspace, latest_by
+from shelfrank.sources.tables import MARKER, Workspace
 from shelfrank.streaming import log_files, sales, serving, users
 from shelfrank.streaming.runner import Pace
 from tests.helpers import add_file, assert_matches_sql, rows_of, sql_rows, write_inputs
@@ -87,7 +88,7 @@ def test_the_feed_is_applied_once_despite_a_stop_and_late_deliveries(spark, tmp_
 def test_incomplete_deliveries_are_quarantined_once(spark, odd_shop, tmp_path):
     for _ in range(2):
         incremental.merge_feed_into_log(spark, odd_shop, tmp_path)
-    set_aside = quarantined(Workspace(spark, tmp_path).table("purchase_log").read())
+    set_aside = quarantined(Workspace(spark, tmp_path).table(MERGED_LOG).read())
     assert rows_of(set_aside.select("feed_id")) == sql_rows(
         odd_shop,
         """SELECT DISTINCT feed_id FROM purchase_feed
@@ -95,12 +96,19 @@ def test_incomplete_deliveries_are_quarantined_once(spark, odd_shop, tmp_path):
     )
 
 
+def test_the_merged_log_serves_as_input(spark, odd_shop, tmp_path):
+    incremental.merge_feed_into_log(spark, odd_shop, tmp_path)
+    expected = f"""SELECT epoch(ts)::BIGINT AS epoch_s, user_id, product_id
+                   FROM ({SQL_BY_JOB[incremental.merge_feed_into_log]})"""
+    assert_matches_sql(read_purchases(spark, str(tmp_path)), odd_shop, expected)
+
+
 def test_a_stopped_refresh_keeps_the_old_lists_and_a_repeat_changes_nothing(spark, odd_shop, tmp_path, monkeypatch):
     def refresh():
         return incremental.refresh_recommendations(spark, odd_shop, tmp_path)
 
     def stored():
-        lists = Workspace(spark, tmp_path).table("current_lists", merge=latest_by("user_id", "slot")).read()
+        lists = Workspace(spark, tmp_path).table("current_lists").read()
         return {(row.user_id, row.slot): row.product_id for row in lists.collect()}
 
     old = {(user_id, slot): product for user_id, slot, _, _, product in sql_rows(odd_shop, SEGMENT_LISTS)}

@@ -13,7 +13,7 @@ from shelfrank.scratch import materialize, shared_folder, summary_frame
 from shelfrank.sources import tables
 from shelfrank.sources.inputs import INGESTED_LOG, read_purchases
 from shelfrank.sources.lines import quarantined
-from shelfrank.sources.tables import Workspace, latest_by
+from shelfrank.sources.tables import Merge, Workspace
 from tests.helpers import rows_of
 from tests.shops import ODD_LOG_LINES
 
@@ -64,11 +64,11 @@ def test_a_failed_write_is_invisible_and_can_be_retried(spark, workspace, frame)
 
 def test_upserts_keep_the_latest_row_also_across_compaction(workspace, frame, monkeypatch):
     monkeypatch.setattr(tables, "DELTAS_BEFORE_COMPACTION", 2)
-    table = workspace.table("t", merge=latest_by("key"))
+    table = workspace.table("t", merge=Merge(["key"]))
     batches = [[(1, "z"), (2, "z")], [(1, "y")], [(2, None), (3, "x")], [(3, "w")]]
     for number, rows in [*enumerate(batches), (0, batches[0])]:
         table.append(frame(*rows), f"batch-{number}")
-    assert rows_of(table.read()) == [(1, "y"), (2, None), (3, "w")]
+    assert rows_of(workspace.table("t").read()) == [(1, "y"), (2, None), (3, "w")]
     assert [commit.kind for commit in table.commits()] == ["delta", "delta", "delta", "full", "delta"]
 
 
