@@ -21,8 +21,8 @@ def utc_time(seconds: Column | str = "epoch_s") -> Column:
 
 
 def epoch_seconds(timestamp: str) -> Column:
-    """The inverse of :func:`utc_time`."""
-    return F.timestamp_diff("SECOND", utc_time(F.lit(0)), timestamp)
+    """The inverse of :func:`utc_time`. ``timestamp_diff`` would shift times that the session's zone skips in spring."""
+    return (F.col(timestamp) - utc_time(F.lit(0))).cast("interval second").cast("bigint")
 
 
 def utc_date() -> Column:

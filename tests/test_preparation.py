@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pandas import DateOffset, Timestamp
 
 from shelfrank import Rules
-from shelfrank.functions.times import months_before
+from shelfrank.functions.times import epoch_seconds, months_before, utc_date, utc_hour, utc_time
 from shelfrank.operators.counts import count_by, count_histogram, describe_counts
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.plans import holdout, preparation
@@ -29,6 +29,13 @@ def test_calendar_steps_agree_with_pandas(seconds, months):
     assert months_before(seconds, months) == (Timestamp(seconds, unit="s") - DateOffset(months=months)).timestamp()
 
 
+def test_times_are_utc_also_where_the_sessions_zone_changes_its_clocks(spark):
+    texts = ["1970-01-01 00:00:00", "2014-03-09 02:30:00", "2014-11-02 01:30:00", "2286-11-20 17:46:39"]
+    times = summary_frame(spark, [(at(text),) for text in texts], "epoch_s bigint").withColumn("ts", utc_time())
+    parts = times.select(times.ts.cast("string"), utc_date().cast("string"), utc_hour(), epoch_seconds("ts"))
+    assert rows_of(parts) == [(text, text[:10], int(text[11:13]), at(text)) for text in texts]
+
+
 def test_calendar_steps_clamp_the_day_and_keep_the_time():
     assert months_before(at("2014-05-31 13:14:15"), 3) == at("2014-02-28 13:14:15")
     assert months_before(at("2016-02-29 23:59:59"), 12) == at("2015-02-28 23:59:59")
