@@ -54,6 +54,11 @@ JOB_MODULES = (
 )
 # Options named like a field of one of these classes are gathered into the job's argument of that class.
 SETTING_CLASSES = {"rules": Rules, "params": AlsParams, "pace": Pace}
+# Options that turn a command's job into another.
+VARIANTS = {
+    (recommendation.answer_requests, "user_id"): recommendation.answer_user,
+    (evaluation.evaluate, "sample_size"): evaluation.evaluate_on_sample,
+}
 ROWS_SHOWN = 20
 
 
@@ -73,8 +78,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     name = options.pop("name", None)
     job = all_jobs()[name] if name else options.pop("job")
-    if job is recommendation.answer_requests and "user_id" in options:
-        job = recommendation.answer_user
+    job = next((VARIANTS[job, option] for option in options if (job, option) in VARIANTS), job)
     source, output_dir = options.pop("input"), options.pop("output")
     try:
         arguments = _job_arguments(job, options, output_dir)
@@ -107,12 +111,22 @@ def _job_arguments(job: Job, options: dict, output_dir: str) -> dict:
     return arguments | ({"output_dir": output_dir} if "output_dir" in accepted else {})
 
 
-def _day(text: str) -> date | None:
-    return None if text == "latest" else date.fromisoformat(text)
+def _day(text: str, *words: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not {', '.join(words)} or YYYY-MM-DD") from None
+
+
+def _as_of(text: str) -> date | None:
+    return None if text == "latest" else _day(text, "latest")
 
 
 def _split(text: str) -> Split:
-    return SPLITS.get(text) or Split(text, train_end=date.fromisoformat(text), test_start=date.fromisoformat(text))
+    if text in SPLITS:
+        return SPLITS[text]
+    day = _day(text, *SPLITS)
+    return Split(text, train_end=day, test_start=day)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -124,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--all-years", dest="only_last_year", action="store_false", help="keep purchases of any age")
     rules.add_argument("--keep-outliers", dest="remove_outliers", action="store_false", help="keep heavy buyers")
     rules.add_argument("--sigma", type=float, help="standard deviations above the mean that make a heavy buyer")
-    rules.add_argument("--as-of", type=_day, help="YYYY-MM-DD or 'latest': the day the best-seller periods end")
+    rules.add_argument("--as-of", type=_as_of, help="YYYY-MM-DD or 'latest': the day the best-seller periods end")
     rules.add_argument("--pool-size", type=int, help="products per best-seller pool")
     model = group()
     for field, kind in AlsParams.__annotations__.items():
@@ -156,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     evaluate = command("evaluate", "score strategies on a holdout", rules, model, split, job=evaluation.evaluate)
     evaluate.add_argument("--strategy", dest="strategies", nargs="+", choices=STRATEGIES)
     evaluate.add_argument("--metrics", nargs="+", choices=METRICS)
+    evaluate.add_argument("--sample", dest="sample_size", type=int, help="score this many returning users, not all")
 
     grid = command("grid", "score a model per combination of parameters", rules, split, job=tuning.grid_search_models)
     for values, kind in (("ranks", int), ("iterations", int), ("regs", float), ("alphas", float)):

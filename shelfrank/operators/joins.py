@@ -26,23 +26,26 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    dimension = prefilter(dimension, facts, keys)
+    # Only the first key, and each value once: a size estimate sees neither exploded arrays nor compressed repeats.
+    dimension = prefilter(dimension, facts.select(keys[0]).distinct(), keys[0])
     hot_hashes = _hot_key_hashes(facts, keys)
     if not hot_hashes:
         return facts.join(dimension, keys, how)
 
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(F.xxhash64(*keys).isin(hot_hashes), partitions).otherwise(1)
+    # Equal keys hash alike only if their types are equal too.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    n_salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
     # The input partition separates even identical rows and, unlike a random number, is the same when a task is retried.
     salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, on: str | list[str]) -> DataFrame:
-    """Drop the rows whose key is not in ``wanted`` if its keys can be broadcast; otherwise keep all.
+def prefilter(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted``, which has one row per key, if that can be broadcast.
 
-    For rows that a later join with ``wanted`` would drop anyway, and that need not be shuffled first.
+    Otherwise all rows stay. So this is for rows that a later join would drop anyway, to spare them a shuffle.
     """
     keys = wanted.select(on)
     return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else rows

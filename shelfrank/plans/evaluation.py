@@ -1,6 +1,7 @@
 """How good each strategy is, measured on what users bought after a split."""
 
 from collections.abc import Sequence
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,14 +79,7 @@ def evaluate(
             return evaluator.score_model(SAVED_MODEL, read_saved_model(spark, data_dir), metrics)
         return evaluator.score_best_sellers(strategy)
 
-    return summary_frame(
-        spark,
-        [
-            (score.model_name, score.n_users, score.cohort_map, score.n_dormant, score.map_at_5, score.rmse)
-            for score in map_concurrently(spark, run, dict.fromkeys(strategies))
-        ],
-        "model_name string, n_users bigint, cohort_map double, n_dormant bigint, map_at_5 double, rmse double",
-    )
+    return _score_table(spark, map_concurrently(spark, run, dict.fromkeys(strategies)))
 
 
 def evaluate_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,11 +111,8 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, output_dir: str | N
     """Score the blend with the saved model, and count the returning users who get a pick from it."""
     score = open_evaluator(spark, data_dir, output_dir).score_model(SAVED_MODEL, read_saved_model(spark, data_dir))
     n_modelled = score.lists.where(F.size("picks") > 0).count()
-    return summary_frame(
-        spark,
-        [(score.model_name, score.n_users, n_modelled, score.cohort_map, score.n_dormant, score.map_at_5)],
-        "model_name string, n_users bigint, n_modelled bigint, cohort_map double, n_dormant bigint, map_at_5 double",
-    )
+    table = _score_table(spark, [score]).withColumn("n_modelled", F.lit(n_modelled).cast("bigint"))
+    return table.select("model_name", "n_users", "n_modelled", "cohort_map", "n_dormant", "map_at_5")
 
 
 def evaluate_hybrid(
@@ -177,20 +168,20 @@ def evaluate_on_sample(
 ) -> DataFrame:
     """Score strategies on a sample of returning and dormant users, building lists only for those drawn.
 
-    Every draw counts in ``map_at_5``; a dormant user buys nothing and scores 0.
+    Every draw counts in ``map_at_5``; a dormant user buys nothing and scores 0. The results are recorded.
     """
+    started = monotonic()
     evaluator = open_evaluator(spark, data_dir, output_dir, split, rules)
     cohort = evaluator.truth.cohort
     draws = materialize(draw_evaluation_sample(cohort, evaluator.holdout.log.dormant_users, sample_size, seed))
     drawn = materialize(cohort.join(draws, "user_id", "left_semi"))
     lists = lists_by_strategy(evaluator, data_dir, drawn, strategies, params)
     n_dormant = draws.where(F.col("kind") == "dormant").count()
-    return evaluator.precision(lists, "model_name").groupBy("model_name").agg(
-        F.count("*").alias("n_users"),
-        stable_mean("ap").alias("cohort_map"),
-        F.lit(n_dormant).cast("bigint").alias("n_dormant"),
-        (stable_mean("ap") * F.count("*") / (F.count("*") + n_dormant)).alias("map_at_5"),
-    )
+    means = evaluator.precision(lists, "model_name").groupBy("model_name").agg(*precision_summary()).collect()
+    scores = [Score(row.model_name, None, row.n_users, row.cohort_map, n_dormant) for row in means]
+    for score in scores:
+        evaluator.record(score._replace(model_name=f"{score.model_name}_sample{sample_size}"), started)
+    return _score_table(spark, scores).drop("rmse")
 
 
 def sampled_map_estimate(
@@ -214,3 +205,11 @@ def sampled_map_estimate(
         stable_mean("ap").alias("sample_map"),
         F.try_divide(F.abs(stable_mean("ap") - cohort_map), cohort_map).alias("deviation"),
     )
+
+
+def _score_table(spark: SparkSession, scores: Sequence[Score]) -> DataFrame:
+    return summary_frame(
+        spark,
+        [(s.model_name, s.n_users, s.cohort_map, s.n_dormant, s.map_at_5, s.rmse) for s in scores],
+        "model_name string, n_users bigint, cohort_map double, n_dormant bigint, map_at_5 double, rmse double",
+    )

@@ -27,7 +27,7 @@ class Score(NamedTuple):
     Attributes:
         lists: The lists that were scored.
         cohort_map: The mean average precision of the ``n_users`` returning users.
-        map_at_5: The same after adding ``n_dormant`` zeros for dormant users, who get lists too but buy nothing.
+        n_dormant: The dormant users counted with them, who get lists too but buy nothing and so score 0.
         rmse: The model's clipped error on the ``n_pairs`` bought pairs that it can score.
     """
 
@@ -36,10 +36,14 @@ class Score(NamedTuple):
     n_users: int | None = None
     cohort_map: float | None = None
     n_dormant: int | None = None
-    map_at_5: float | None = None
     n_pairs: int | None = None
     rmse: float | None = None
 
+    @property
+    def map_at_5(self) -> float | None:
+        """The mean average precision of the returning and the dormant users together."""
+        return self.cohort_map * self.n_users / (self.n_users + self.n_dormant) if self.n_users else None
+
 
 class Evaluator:
     """Scores strategies for a holdout's whole cohort, and records each result in the workspace."""
@@ -66,7 +70,7 @@ class Evaluator:
         """Score ``baseline`` or ``only_custom_BS``."""
         started = monotonic()
         lists = self.holdout.best_seller_lists(self.truth.cohort, strategy)
-        return self._record(self._score_lists(strategy, lists), started)
+        return self.record(self._score_lists(strategy, lists), started)
 
     def score_model(self, name: str, model: FactorModel, metrics: Sequence[str] = (MAP,)) -> Score:
         """Score the lists blended with a model, the model's own predictions, or both."""
@@ -77,13 +81,20 @@ class Evaluator:
         if RMSE in metrics:
             error = prediction_error(model.predict(self._test_pairs)).first()
             score = score._replace(n_pairs=error.n_pairs, rmse=error.rmse)
-        return self._record(score, started)
+        return self.record(score, started)
 
     def score_trained(self, params: AlsParams, metrics: Sequence[str] = (MAP,)) -> Score:
         """Train or load the model with these parameters, and score it."""
         stored = self.train(params)
         return self.score_model(stored.name, stored.model, metrics)
 
+    def record(self, score: Score, started: float) -> Score:
+        """Add a score to the results table, with the setting it was measured under."""
+        setting = {"split": self.holdout.split.name, **asdict(self.holdout.log.rules)}
+        described = " ".join(f"{name}={value}" for name, value in setting.items())
+        ResultLog(self.workspace).record(score.model_name, described, started, score.map_at_5, score.rmse)
+        return score
+
     @shared_property
     def _test_pairs(self) -> DataFrame:
         return materialize(self.holdout.test_pairs())
@@ -95,11 +106,4 @@ class Evaluator:
     def _score_lists(self, name: str, lists: DataFrame) -> Score:
         n_users, _, cohort_map = self.precision(lists).agg(*precision_summary()).first()
         n_dormant = n_users * DORMANT_PERCENT // 100 if self._has_dormant_users else 0
-        map_at_5 = cohort_map * n_users / (n_users + n_dormant) if n_users else None
-        return Score(name, lists, n_users, cohort_map, n_dormant, map_at_5)
-
-    def _record(self, score: Score, started: float) -> Score:
-        setting = {"split": self.holdout.split.name, **asdict(self.holdout.log.rules)}
-        described = " ".join(f"{name}={value}" for name, value in setting.items())
-        ResultLog(self.workspace).record(score.model_name, described, started, score.map_at_5, score.rmse)
-        return score
+        return Score(name, lists, n_users, cohort_map, n_dormant)

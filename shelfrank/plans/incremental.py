@@ -42,16 +42,17 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     log = Workspace(spark, output_dir).table(MERGED_LOG, partition_by=["outcome"])
     if not log.exists():
-        log.replace(_as_log_rows(read_purchases(spark, data_dir).withColumn("feed_id", F.lit(None).cast("bigint"))))
+        never_sent = {"feed_id": F.lit(None).cast("bigint"), "sent_day": F.lit(None).cast("date")}
+        log.replace(_as_log_rows(read_purchases(spark, data_dir).withColumns(never_sent)))
     pending = _unseen(read_input(spark, data_dir, "purchase_feed"), log)
-    for _, batch in _daily_batches(materialize(_with_sent_day(pending), partition_by=["sent_day"])):
-        merge_batch(log, batch)
-    return accepted(log.read())
+    for day, batch in _daily_batches(materialize(_with_sent_day(pending), partition_by=["sent_day"])):
+        merge_batch(log, day, batch)
+    return accepted(log.read()).drop("sent_day")
 
 
-def merge_batch(log: Table, batch: DataFrame) -> None:
-    """Add the feed rows whose ``feed_id`` is new to the log; incomplete ones are quarantined in the same commit."""
-    log.append(_unseen(_as_log_rows(batch).dropDuplicates(["feed_id"]), log))
+def merge_batch(log: Table, day: date, batch: DataFrame) -> None:
+    """Add the rows sent on a day whose ``feed_id`` is new; incomplete ones are quarantined in the same commit."""
+    log.append(_unseen(_as_log_rows(_with_sent_day(batch)).dropDuplicates(["feed_id"]), log, day))
 
 
 def upsert_user_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,15 +115,22 @@ def _daily_batches(feed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
         yield day, feed.where(F.col("sent_day") == day)
 
 
-def _unseen(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose ``feed_id`` was never appended to a table. Its starting content has none and is not read."""
+def _unseen(rows: DataFrame, table: Table, day: date | None = None) -> DataFrame:
+    """The rows whose ``feed_id`` was never appended to a table. Its starting content has none and is not read.
+
+    A copy keeps the time at which it was first sent, so for the rows of one ``day`` all other days' files are skipped.
+    """
     appended = table.read_appended()
-    return rows if appended is None else rows.join(appended.select("feed_id"), "feed_id", "left_anti")
+    if appended is None:
+        return rows
+    if day:
+        appended = appended.where(F.col("sent_day") == day)
+    return rows.join(appended.select("feed_id"), "feed_id", "left_anti")
 
 
 def _as_log_rows(purchases: DataFrame) -> DataFrame:
     screened = outcome(is_complete(PURCHASE_COLUMNS)).alias("outcome")
-    return purchases.select("feed_id", utc_time().alias("ts"), "user_id", "product_id", screened)
+    return purchases.select("feed_id", "sent_day", utc_time().alias("ts"), "user_id", "product_id", screened)
 
 
 def _activity(purchases: DataFrame, from_feed: bool) -> DataFrame:

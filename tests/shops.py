@@ -50,6 +50,7 @@ ODD_USERS = [0, -1, 2**63 - 1, -(2**63), 2**40]
 ODD_TIMES = [0, *map(at, ["2014-01-01", "2014-03-25", "2014-05-15", "2014-06-01", "2014-06-05", "2014-06-18"])]
 CLOSING_TIME = at("2014-06-25 19:00:00")
 
+# Made-up lines: first good ones, then ones that are corrupted on purpose.
 ODD_LOG_LINES = [
     *("1;2;p", "1;2;p", "1;-2;p\r", "9999999999;999999999999999999; ", '0;007;"p', "1;2;p\u2028", "1;2;\u0085"),
     *("", "\r", ";;", "time;user;product", "1;2", "1;2;p;", "1,2,p", "1;2;", "1;2;\r", " 1;2;p", "1; 2;p", "1;+2;p"),

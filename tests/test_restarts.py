@@ -1,6 +1,7 @@
 """Incremental and streaming jobs end up with the from-scratch result, however input arrives and wherever they stop."""
 
 from contextlib import suppress
+from datetime import date
 from itertools import count
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from shelfrank.plans import incremental
 from shelfrank.plans.recommendation_sql import SEGMENT_LISTS
 from shelfrank.sources import files
-from shelfrank.sources.inputs import MERGED_LOG, read_purchases
-from shelfrank.sources.lines import quarantined
+from shelfrank.sources.inputs import MERGED_LOG, read_input, read_purchases
+from shelfrank.sources.lines import accepted, quarantined
 from shelfrank.sources.tables import MARKER, Workspace
 from shelfrank.streaming import log_files, sales, serving, users
 from shelfrank.streaming.runner import Pace
@@ -96,6 +97,14 @@ def test_incomplete_deliveries_are_quarantined_once(spark, odd_shop, tmp_path):
     )
 
 
+def test_batches_may_come_twice_and_in_any_order(spark, odd_shop, tmp_path):
+    incremental.merge_feed_into_log(spark, write_inputs(tmp_path, purchases=odd_tables()["purchases"]), tmp_path)
+    log, feed = Workspace(spark, tmp_path).table(MERGED_LOG, ["outcome"]), read_input(spark, odd_shop, "purchase_feed")
+    for day in (date(2014, 6, number) for number in (28, 26, 28, 27, 26)):
+        incremental.merge_batch(log, day, feed.where(feed.sent_at.cast("date") == day))
+    assert_matches_sql(accepted(log.read()).drop("sent_day"), odd_shop, SQL_BY_JOB[incremental.merge_feed_into_log])
+
+
 def test_the_merged_log_serves_as_input(spark, odd_shop, tmp_path):
     incremental.merge_feed_into_log(spark, odd_shop, tmp_path)
     expected = f"""SELECT epoch(ts)::BIGINT AS epoch_s, user_id, product_id

@@ -13,6 +13,7 @@ from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.operators.strategies import Recommender, explain_slots
 from shelfrank.plans.preparation import open_log
 from shelfrank.sources.models import read_saved_model
+from tests.helpers import rows_of
 
 
 def plan_of(frame):
@@ -51,6 +52,18 @@ def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed_facts, dimension,
     assert fingerprint(salted) == fingerprint(skewed_facts.join(dimension, "key", how))
 
 
+def test_salting_copes_with_keys_of_different_widths(no_broadcast, skewed_facts, dimension):
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert lookup(skewed_facts, narrow, "key").count() == skewed_facts.join(dimension, "key").count()
+
+
+def test_few_facts_cut_a_large_dimension_down_before_it_is_shuffled(spark):
+    facts = spark.range(6).selectExpr("nullif(id % 3, 0) AS key")
+    joined = lookup(facts, spark.range(2, 2_000_000).selectExpr("id AS key", "-id AS value"), "key", "left")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert rows_of(joined) == [(None, None)] * 2 + [(1, None)] * 2 + [(2, -2)] * 2
+
+
 def test_a_hot_key_is_spread_over_the_tasks(no_broadcast, no_coalescing, skewed_facts, dimension):
     def largest_share(joined):
         return max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) / 200_000
