@@ -1,12 +1,14 @@
 """The prepared log: which purchases are recent, who buys too much to be typical, and what is left to learn from."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import shared_property
-from shelfrank.functions.times import day_of, months_before
+from shelfrank.functions.times import between_days, day_of, months_before
 from shelfrank.operators.activity import latest_time, with_activity
 from shelfrank.operators.counts import Spread, count_histogram
 from shelfrank.operators.joins import lookup, prefilter, union_all
@@ -56,6 +58,27 @@ class PreparedLog:
             other.users = self.users
         return other
 
+    def before_each(self, days: Sequence[date]) -> list["PreparedLog"]:
+        """The log as it stood at the start of each day, with best-seller periods that end on that day.
+
+        The per-user summaries of all of them come from a single shuffle.
+        """
+        known = [between_days(None, day) for day in days]
+        logs = [
+            PreparedLog(self.purchases.where(rows), replace(self.rules, as_of=day)) for rows, day in zip(known, days)
+        ]
+        times = [F.when(rows, F.col("epoch_s")) for rows in known]
+        for log, latest in zip(logs, self.purchases.agg(*map(F.max, times)).first()):
+            log.latest = latest or 0
+        summaries = self.purchases.where(between_days(None, max(days))).groupBy("user_id").agg(
+            *(F.count_if(known[at] & log.is_recent).alias(f"n_recent_{at}") for at, log in enumerate(logs)),
+            *(F.max(time).alias(f"last_s_{at}") for at, time in enumerate(times)),
+        )
+        summaries = materialize(summaries)
+        for at, log in enumerate(logs):
+            log.users = summaries.selectExpr("user_id", f"n_recent_{at} AS n_recent", f"last_s_{at} AS last_s").dropna()
+        return logs
+
     @shared_property
     def latest(self) -> int:
         """The time of the latest purchase."""

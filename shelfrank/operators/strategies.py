@@ -104,11 +104,19 @@ class Recommender:
         return rows if self.users is None else prefilter(rows, self.users, "user_id")
 
 
-def slot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The (user_id, slot) rows of ``new`` that ``old`` lacks or fills differently. Two empty slots do not differ."""
-    before = old.select("user_id", "slot", F.col("product_id").alias("old_product_id"), F.lit(True).alias("existed"))
-    after = new.select("user_id", "slot", F.col("product_id").alias("new_product_id"))
-    differs = ~F.col("old_product_id").eqNullSafe(F.col("new_product_id"))
-    change = F.when(F.col("existed").isNull(), "inserted").when(differs, "updated")
-    compared = after.join(before, ["user_id", "slot"], "left").withColumn("change", change)
-    return compared.dropna(subset="change").select("user_id", "slot", "change", "old_product_id", "new_product_id")
+def slot_changes(old_slots: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """(user_id, slot, change, old_product_id, new_product_id) for the slots that the new lists add or fill otherwise.
+
+    Two empty slots do not differ. The lists meet the stored slots whole, in the partitions in which they were built.
+    """
+    old = old_slots.select("user_id", F.col("slot").alias("old_slot"), F.col("product_id").alias("old_product_id"))
+    is_new = F.col("old_slot").isNull()
+    numbers = F.when(is_new, F.sequence(F.lit(1), F.lit(LIST_LENGTH))).otherwise(F.array("old_slot"))
+    compared = (
+        new_lists.join(old, "user_id", "left")
+        .withColumn("slot", F.explode(numbers))
+        .withColumn("new_product_id", F.get("products", F.col("slot") - 1))
+    )
+    changed = compared.where(is_new | ~F.col("old_product_id").eqNullSafe(F.col("new_product_id")))
+    change = F.when(is_new, "inserted").otherwise("updated")
+    return changed.select("user_id", "slot", change.alias("change"), "old_product_id", "new_product_id")

@@ -1,6 +1,5 @@
 """Where and when the strategies differ: by segment, by slot, by month, and if repurchases were allowed."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,17 +78,17 @@ def rolling_backtest(
     """Score both best-seller strategies month by month, each time from only what was known before the month."""
     purchases = read_purchases(spark, data_dir)
 
-    def run(month: date) -> list[tuple]:
-        past = PreparedLog(purchases.where(between_days(None, month)), replace(rules, as_of=month))
+    def run(past: PreparedLog) -> list[tuple]:
+        month = past.as_of
         actual = materialize(bought_pairs(purchases.where(between_days(month, add_months(month, 1)))))
-        buyers = materialize(actual.select("user_id").distinct().join(past.users, "user_id", "left_semi"))
-        recommender = Recommender(past, buyers)
+        buyers = actual.select("user_id").distinct()
+        recommender = Recommender(past, materialize(past.users.select("user_id").join(buyers, "user_id", "left_semi")))
         rows = []
         for strategy, lists in ((BASELINE, recommender.baseline()), (BY_SEGMENT, recommender.by_segment())):
             summary = average_precision(lists.select("user_id", "products"), actual).agg(*precision_summary()).first()
             rows.append((month, strategy, summary.n_users, summary.cohort_map))
         return rows
 
-    by_month = map_concurrently(spark, run, [add_months(first_month, step) for step in range(n_months)])
-    rows = [row for month_rows in by_month for row in month_rows]
+    pasts = PreparedLog(purchases, rules).before_each([add_months(first_month, step) for step in range(n_months)])
+    rows = [row for month_rows in map_concurrently(spark, run, pasts) for row in month_rows]
     return summary_frame(spark, rows, "month_start date, model_name string, n_users bigint, cohort_map double")

@@ -89,18 +89,14 @@ def refresh_recommendations(
     New purchases move the trailing year, the outlier threshold and the pools, so any user's list may change and all
     are worked out afresh. Only the differences are written, in one commit; until then the old lists stay readable.
     """
-
-    def slots(log: PreparedLog) -> DataFrame:
-        return to_slots(Recommender(log).by_segment())
-
     purchases = read_purchases(spark, data_dir)
     lists = Workspace(spark, output_dir).table("current_lists", merge=Merge(["user_id", "slot"]))
     if not lists.exists():
-        lists.replace(slots(PreparedLog(purchases, rules)))
+        lists.replace(to_slots(Recommender(PreparedLog(purchases, rules)).by_segment()))
 
     feed = materialize(distinct_deliveries(read_input(spark, data_dir, "purchase_feed")).select(*PURCHASE_COLUMNS))
     grown = PreparedLog(purchases.unionByName(feed), replace(rules, as_of=None))
-    changes = materialize(slot_changes(lists.read(), slots(grown)))
+    changes = materialize(slot_changes(lists.read(), Recommender(grown).by_segment()))
     lists.append(changes.select("user_id", "slot", F.col("new_product_id").alias("product_id")))
     return changes
 
