@@ -77,34 +77,40 @@ def best_seller_lists(users: DataFrame, history: DataFrame, pools: Pools) -> Dat
     thus shrinks to three integers before it is shuffled, and filling a slot compares no product ids.
     """
     letters = list(pools)
-    # All pools end to end, each followed by the empty pick that it gives once it has run out.
-    entries = [product for pool in pools.values() for product in (*pool, None)]
-    starts = list(accumulate((len(pool) + 1 for pool in pools.values()), initial=0))
-    # The bit that taking a product sets in each pool's mask; it may be in several pools.
-    bits = {product: [_bit(product, pool) for pool in pools.values()] for product in entries}
-
-    schema = ", ".join(["product_id string", *(f"{letter} bigint" for letter in letters)])
-    pooled = summary_frame(users.sparkSession, [(product, *own) for product, own in bits.items()], schema)
-    bought = history.join(F.broadcast(pooled), "product_id").groupBy("user_id")
-    masks = bought.agg(F.array(*map(F.bit_or, letters)).alias("masks"))
-
     patterns = {segment: [letters.index(letter) for letter in pattern] for segment, pattern in SLOT_POOLS.items()}
-    lists = users.join(masks, "user_id", "left")
+    lists = users.join(_bought_masks(history, pools), "user_id", "left")
     lists = lists.withColumn("pattern", constant(patterns, "map<string, array<int>>")[F.col("segment")])
-    entry_bits = constant([bits[product] for product in entries], "array<array<bigint>>")
-    picks = [f"entry_{slot}" for slot in range(LIST_LENGTH)]
+
+    # A pick is a position in all pools laid end to end, each followed by the null that it gives once it has run out.
+    entries = [product for pool in pools.values() for product in (*pool, None)]
+    starts = constant(list(accumulate((len(pool) + 1 for pool in pools.values()), initial=0)), "array<int>")
+    entry_bits = constant([_bits(product, pools) for product in entries], "array<array<bigint>>")
+
+    # Each slot rebuilds the one mask it needs. Carrying all three along would be simpler, but wherever the optimizer
+    # inlines one slot into the next, that expression grows too large to compile.
+    picks = [f"pick_{slot}" for slot in range(LIST_LENGTH)]
     for slot, pick in enumerate(picks):
         pool = F.get("pattern", slot)
         taken = F.coalesce(F.get("masks", pool), F.lit(0))
         for earlier in picks[:slot]:
             taken = taken.bitwiseOR(F.get(F.get(entry_bits, earlier), pool))
-        lists = lists.withColumn(pick, F.get(constant(starts, "array<int>"), pool) + _first_free(taken))
+        lists = lists.withColumn(pick, F.get(starts, pool) + _first_free(taken))
+
     products = product_array(entries)
     return lists.select(*users.columns, F.array(*(F.get(products, pick) for pick in picks)).alias("products"))
 
 
-def _bit(product: str | None, pool: list[str]) -> int:
-    return 1 << pool.index(product) if product in pool else 0
+def _bought_masks(history: DataFrame, pools: Pools) -> DataFrame:
+    """(user_id, masks) with one mask per pool, for the users who bought any pooled product."""
+    rows = [(product, *_bits(product, pools)) for product in sorted(set().union(*pools.values()))]
+    schema = ", ".join(["product_id string", *(f"{letter} bigint" for letter in pools)])
+    bought = history.join(F.broadcast(summary_frame(history.sparkSession, rows, schema)), "product_id")
+    return bought.groupBy("user_id").agg(F.array(*map(F.bit_or, pools)).alias("masks"))
+
+
+def _bits(product: str | None, pools: Pools) -> list[int]:
+    """The bit that taking a product sets in each pool's mask, or 0 where it is not in the pool."""
+    return [1 << pool.index(product) if product in pool else 0 for pool in pools.values()]
 
 
 def _first_free(mask: Column) -> Column:
