@@ -1,13 +1,14 @@
-"""Incremental and streaming jobs end up with the from-scratch result, however input arrives and wherever they stop."""
+"""Jobs end up with the from-scratch result, however their input arrives and wherever they are interrupted."""
 
 from contextlib import suppress
 from datetime import date
 from itertools import count
+from threading import Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfrank.plans import incremental
+from shelfrank.plans import incremental, recommendation
 from shelfrank.plans.recommendation_sql import SEGMENT_LISTS
 from shelfrank.sources import files
 from shelfrank.sources.inputs import MERGED_LOG, read_input, read_purchases
@@ -54,6 +55,26 @@ def shop_with_first_third(folder, table):
     return write_inputs(folder, **content | {table: rows[0::3]}), [rows[1::3], rows[2::3]]
 
 
+def test_a_job_survives_losing_its_executor(spark, odd_shop, no_broadcast):
+    context = spark.sparkContext._jsc
+
+    def lose_shuffle_output_and_cached_blocks():
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(context.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(rdd_id, False)
+
+    # Three losses, since Spark gives a stage up after four.
+    losses = [Timer(seconds, lose_shuffle_output_and_cached_blocks) for seconds in (1, 2, 3)]
+    for loss in losses:
+        loss.start()
+    job = recommendation.recommend_from_saved_model
+    slots = job(spark, odd_shop)
+    for loss in losses:
+        loss.join()
+    assert_matches_sql(slots, odd_shop, SQL_BY_JOB[job])
+
+
 @pytest.mark.parametrize("job", STREAMED_INPUT, ids=lambda job: job.__name__)
 def test_a_stream_resumes_and_survives_a_replayed_batch(spark, tmp_path, job):
     shop, later = shop_with_first_third(tmp_path / "shop", STREAMED_INPUT[job])
