@@ -48,7 +48,7 @@ def explain_slots(lists: DataFrame) -> DataFrame:
     return slots.select("user_id", "slot", "segment", source.alias("source"), "product_id", score.alias("score"))
 
 
-class Recommender:
+class ListBuilder:
     """Lists from a prepared log, for all its users or for ``users``: distinct ids, which the log need not know."""
 
     def __init__(self, log: PreparedLog, users: DataFrame | None = None):

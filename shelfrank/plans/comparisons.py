@@ -10,7 +10,7 @@ from shelfrank.functions.times import add_months, between_days
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.metrics import average_precision, precision_summary
 from shelfrank.operators.preparation import PreparedLog, bought_pairs
-from shelfrank.operators.strategies import Recommender, explain_slots
+from shelfrank.operators.strategies import ListBuilder, explain_slots
 from shelfrank.plans.evaluation import WITHOUT_TRAINING, lists_by_strategy, open_evaluator
 from shelfrank.scratch import materialize, summary_frame
 from shelfrank.settings import BASELINE, BY_SEGMENT, Rules
@@ -82,9 +82,9 @@ def rolling_backtest(
         month = past.as_of
         actual = materialize(bought_pairs(purchases.where(between_days(month, add_months(month, 1)))))
         buyers = actual.select("user_id").distinct()
-        recommender = Recommender(past, materialize(past.users.select("user_id").join(buyers, "user_id", "left_semi")))
+        builder = ListBuilder(past, materialize(past.users.select("user_id").join(buyers, "user_id", "left_semi")))
         rows = []
-        for strategy, lists in ((BASELINE, recommender.baseline()), (BY_SEGMENT, recommender.by_segment())):
+        for strategy, lists in ((BASELINE, builder.baseline()), (BY_SEGMENT, builder.by_segment())):
             summary = average_precision(lists.select("user_id", "products"), actual).agg(*precision_summary()).first()
             rows.append((month, strategy, summary.n_users, summary.cohort_map))
         return rows

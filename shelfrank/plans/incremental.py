@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.times import utc_time
 from shelfrank.operators.activity import last_purchases
 from shelfrank.operators.preparation import PreparedLog
-from shelfrank.operators.strategies import Recommender, slot_changes, to_slots
+from shelfrank.operators.strategies import ListBuilder, slot_changes, to_slots
 from shelfrank.scratch import materialize
 from shelfrank.settings import Rules
 from shelfrank.sources.inputs import (
@@ -92,11 +92,11 @@ def refresh_recommendations(
     purchases = read_purchases(spark, data_dir)
     lists = Workspace(spark, output_dir).table("current_lists", merge=Merge(["user_id", "slot"]))
     if not lists.exists():
-        lists.replace(to_slots(Recommender(PreparedLog(purchases, rules)).by_segment()))
+        lists.replace(to_slots(ListBuilder(PreparedLog(purchases, rules)).by_segment()))
 
     feed = materialize(distinct_deliveries(read_input(spark, data_dir, "purchase_feed")).select(*PURCHASE_COLUMNS))
     grown = PreparedLog(purchases.unionByName(feed), replace(rules, as_of=None))
-    changes = materialize(slot_changes(lists.read(), Recommender(grown).by_segment()))
+    changes = materialize(slot_changes(lists.read(), ListBuilder(grown).by_segment()))
     lists.append(changes.select("user_id", "slot", F.col("new_product_id").alias("product_id")))
     return changes
 

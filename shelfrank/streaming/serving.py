@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import requests
-from shelfrank.operators.strategies import Recommender
+from shelfrank.operators.strategies import ListBuilder
 from shelfrank.plans.preparation import open_log
 from shelfrank.scratch import materialize
 from shelfrank.settings import Rules
@@ -22,8 +22,8 @@ def store_serving_lists(
 
     A running stream of answers uses the new lists from its next batch on.
     """
-    recommender = Recommender(open_log(spark, data_dir, rules))
-    lists = recommender.every_strategy(read_saved_model(spark, data_dir)).unionByName(recommender.for_strangers())
+    builder = ListBuilder(open_log(spark, data_dir, rules))
+    lists = builder.every_strategy(read_saved_model(spark, data_dir)).unionByName(builder.for_strangers())
     return Workspace(spark, output_dir).table(SERVING_LISTS).replace(lists)
 
 

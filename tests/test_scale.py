@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.profiling import fingerprint
 from shelfrank.operators.ranking import number_rows, top_k
-from shelfrank.operators.strategies import Recommender, explain_slots
+from shelfrank.operators.strategies import ListBuilder, explain_slots
 from shelfrank.plans.preparation import open_log
 from shelfrank.sources.models import read_saved_model
 from tests.helpers import rows_of
@@ -93,10 +93,10 @@ def test_the_year_filter_reaches_the_scan(spark, small_shop):
 
 
 def test_blended_lists_need_no_cross_join_and_one_python_stage(spark, small_shop, no_broadcast):
-    recommender = Recommender(open_log(spark, small_shop))
-    assert not re.search("Python|Arrow|Pandas", plan_of(explain_slots(recommender.by_segment())))
+    builder = ListBuilder(open_log(spark, small_shop))
+    assert not re.search("Python|Arrow|Pandas", plan_of(explain_slots(builder.by_segment())))
 
-    plan = plan_of(explain_slots(recommender.hybrid(read_saved_model(spark, small_shop))))
+    plan = plan_of(explain_slots(builder.hybrid(read_saved_model(spark, small_shop))))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
     assert count_nodes(plan, "MapInArrow") == 1
     # Users, vectors, pool masks and histories are each shuffled once, and activity twice; the joins add none.
