@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
-from math import ceil
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
@@ -18,20 +17,18 @@ from shelfrank.operators.least_squares import SideSolver, gram_matrix
 from shelfrank.operators.profiling import fingerprint
 from shelfrank.operators.ranking import number_rows
 from shelfrank.scratch import materialize
-from shelfrank.settings import AlsParams
+from shelfrank.settings import SPLIT, AlsParams
 
 SIDES = ("user_id", "product_id")
-RATINGS_PER_BLOCK = 2_000_000
-# MLlib holds all ratings of an id, with their partners' vectors, in one task, and addresses ids with 32 bits.
-MLLIB_MAX_RATINGS_PER_ID = 5_000_000
+# MLlib addresses ids with 32 bits, of which it needs one for the block.
 MLLIB_MAX_IDS = 2**30
 
 
 class FactorModel(NamedTuple):
     """A vector per user and per product; a pair's score is their dot product.
 
-    ``users`` is (user_id, features) and ``products`` is (product_id, features). After training, each also has the
-    ``code`` under which the id was trained, and so doubles as the model's id dictionary.
+    ``users`` is (user_id, features) and ``products`` is (product_id, features). After training with MLlib, each also
+    has the ``code`` under which the id was trained, and so doubles as the model's id dictionary.
     """
 
     users: DataFrame
@@ -60,17 +57,6 @@ def rank_of(vectors: DataFrame, default: int) -> int:
     return first[0] if first else default
 
 
-class _Dictionary(NamedTuple):
-    codes: DataFrame
-    n_ids: int
-    n_ratings: int
-    most_ratings: int
-
-    @property
-    def suits_mllib(self) -> bool:
-        return 0 < self.n_ids <= MLLIB_MAX_IDS and self.most_ratings <= MLLIB_MAX_RATINGS_PER_ID
-
-
 class TrainingSet:
     """(user_id, product_id, rating) rows, with ids of any type, coded once for all models trained on them."""
 
@@ -84,30 +70,29 @@ class TrainingSet:
         return fingerprint(self.ratings)
 
     @shared_property
-    def _dictionaries(self) -> list[_Dictionary]:
-        def build(side: str) -> _Dictionary:
-            codes = number_rows(self.ratings.groupBy(side).count(), [side], "code")
-            sizes = codes.agg(F.count("*"), total("count"), F.max("count")).first()
-            return _Dictionary(codes.drop("count"), *sizes)
-
-        return map_concurrently(self.spark, build, SIDES)
+    def _dictionaries(self) -> list[DataFrame]:
+        """(id, code) for each side."""
+        return map_concurrently(
+            self.spark, lambda side: number_rows(self.ratings.select(side).distinct(), [side], "code"), SIDES
+        )
 
     @shared_property
     def _coded(self) -> DataFrame:
         users, products = self._dictionaries
-        coded = lookup(self.ratings, products.codes.withColumnRenamed("code", "item"), "product_id")
-        coded = lookup(coded.drop("product_id"), users.codes.withColumnRenamed("code", "user"), "user_id")
+        if max(users.count(), products.count()) > MLLIB_MAX_IDS:
+            raise ValueError(f"MLlib cannot address over {MLLIB_MAX_IDS} users or products; use the trainer {SPLIT!r}")
+        coded = lookup(self.ratings, products.withColumnRenamed("code", "item"), "product_id")
+        coded = lookup(coded.drop("product_id"), users.withColumnRenamed("code", "user"), "user_id")
         return materialize(coded.select(F.col("user").cast("int"), F.col("item").cast("int"), "rating"))
 
     def fit(self, params: AlsParams) -> FactorModel:
-        """Train by alternating least squares: in each iteration first the products, then the users."""
-        if all(dictionary.suits_mllib for dictionary in self._dictionaries):
-            return self._fit_with_mllib(params)
-        return self._fit_in_parts(params)
+        """Train by alternating least squares. The model depends only on the ratings and on ``params``."""
+        if params.trainer == SPLIT:
+            return continue_training(self._seeded_products(params), self.ratings, params)
+        if self._coded.isEmpty():
+            no_features = F.array().cast("array<float>")
+            return FactorModel(*(codes.withColumn("features", no_features) for codes in self._dictionaries))
 
-    def _fit_with_mllib(self, params: AlsParams) -> FactorModel:
-        users, products = self._dictionaries
-        blocks = max(self.spark.sparkContext.defaultParallelism, ceil(users.n_ratings / RATINGS_PER_BLOCK))
         fitted = ALS(
             implicitPrefs=True,
             rank=params.rank,
@@ -115,37 +100,20 @@ class TrainingSet:
             regParam=params.reg,
             alpha=params.alpha,
             seed=params.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numUserBlocks=params.blocks,
+            numItemBlocks=params.blocks,
         ).fit(self._coded)
 
-        def decode(factors: DataFrame, dictionary: _Dictionary) -> DataFrame:
-            joined = dictionary.codes.join(factors.withColumnRenamed("id", "code"), "code")
-            return joined.select(*dictionary.codes.columns, "features")
-
-        return FactorModel(decode(fitted.userFactors, users), decode(fitted.itemFactors, products))
-
-    def _fit_in_parts(self, params: AlsParams) -> FactorModel:
-        """The same algorithm with the ratings of popular ids spread over many tasks."""
-        user_codes, product_codes = (dictionary.codes for dictionary in self._dictionaries)
-
-        def random_vectors(codes: DataFrame) -> DataFrame:
-            positions = F.sequence(F.lit(1), F.lit(params.rank))
-            scale = 2.0**63 * (params.rank / 3) ** 0.5
-            return codes.withColumn(
-                "features", F.transform(positions, lambda at: F.xxhash64(F.lit(params.seed), "code", at) / scale)
-            )
-
-        def finish(vectors: DataFrame, codes: DataFrame, side: str) -> DataFrame:
-            return codes.join(vectors.select(side, F.col("features").cast("array<float>")), side)
-
-        users, products = random_vectors(user_codes), random_vectors(product_codes)
-        if self._dictionaries[0].n_ratings:
-            user_solver, product_solver = (SideSolver(self.ratings, side, params) for side in SIDES)
-            for _ in range(params.iterations):
-                products = product_solver.solve(users)
-                users = user_solver.solve(products)
-        return FactorModel(finish(users, user_codes, "user_id"), finish(products, product_codes, "product_id"))
+        def decode(factors: DataFrame, codes: DataFrame) -> DataFrame:
+            return codes.join(factors.withColumnRenamed("id", "code"), "code").select(*codes.columns, "features")
+
+        return FactorModel(*map(decode, (fitted.userFactors, fitted.itemFactors), self._dictionaries))
+
+    def _seeded_products(self, params: AlsParams) -> DataFrame:
+        """A vector of about unit length for each product, from a hash of the seed and its id."""
+        positions, scale = F.sequence(F.lit(1), F.lit(params.rank)), 2.0**63 * (params.rank / 3) ** 0.5
+        features = F.transform(positions, lambda at: F.xxhash64(F.lit(params.seed), "product_id", at) / scale)
+        return self.ratings.select("product_id").distinct().withColumn("features", features)
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, params: AlsParams) -> DataFrame:

@@ -27,6 +27,9 @@ OUTLIER, NEW_USER, ACTIVE, INACTIVE = "outlier", "new_user", "active", "inactive
 BASELINE, BY_SEGMENT, HYBRID, SAVED_MODEL = "baseline", "only_custom_BS", "hybrid", "saved_model"
 STRATEGIES = (BASELINE, BY_SEGMENT, HYBRID, SAVED_MODEL)
 
+# Trainers; see AlsParams.
+MLLIB, SPLIT = "mllib", "split"
+
 
 def require_choice(what: str, value: str, allowed: Sequence[str]) -> None:
     """Refuse an unknown option before any work is done for it."""
@@ -97,6 +100,10 @@ class AlsParams:
         reg: Weight of the penalty on long vectors, per rating.
         alpha: Confidence that one unit of rating adds.
         seed: Seed of the starting vectors.
+        blocks: The parts into which MLlib splits each side; allow about one per two million ratings. The starting
+            vectors depend on it, so it is never derived from the data or the cluster.
+        trainer: ``mllib``, which keeps all ratings of an id in one task, or the slower ``split``, which spreads them
+            over many and so copes with a product of any popularity. They start from different vectors.
     """
 
     rank: int = 25
@@ -104,6 +111,11 @@ class AlsParams:
     reg: float = 0.01
     alpha: float = 60.0
     seed: int = SEED
+    blocks: int = 8
+    trainer: str = MLLIB
+
+    def __post_init__(self):
+        require_choice("trainer", self.trainer, (MLLIB, SPLIT))
 
     @property
     def name(self) -> str:

@@ -18,7 +18,7 @@ from shelfrank.sources.tables import Workspace
 from tests.helpers import add_file, assert_same_rows, at, rows_of, sql_rows, write_inputs
 from tests.shops import BOUNDARY_PURCHASES, HEAVY_BUYER, taste_purchases
 
-QUICK = AlsParams(rank=4, iterations=5)
+QUICK = AlsParams(rank=4, iterations=5, blocks=4)
 SCORES = (BASELINE_SCORE, SEGMENT_SCORE, SAVED_MODEL_SCORE)
 
 # (actual, predicted, average precision at 5); a dot is an empty slot.

@@ -21,7 +21,7 @@ from shelfrank.sources.tables import Workspace
 from tests.helpers import lists_of, rows_of, sql_rows
 from tests.shops import HEAVY_BUYER, TASTE_GROUPS
 
-QUICK = AlsParams(rank=4, iterations=5)
+QUICK = AlsParams(rank=4, iterations=5, blocks=4)
 
 
 def core_pairs(shop, condition="true"):
@@ -61,9 +61,7 @@ def assert_same_vectors(actual, expected, tolerance):
     np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), atol=tolerance)
 
 
-@pytest.mark.parametrize("ratings_per_task", [factorization.MLLIB_MAX_RATINGS_PER_ID, 10], ids=["mllib", "hot product"])
-def test_trained_users_solve_their_equations(spark, odd_shop, monkeypatch, ratings_per_task):
-    monkeypatch.setattr(factorization, "MLLIB_MAX_RATINGS_PER_ID", ratings_per_task)
+def test_trained_users_solve_their_equations(spark, odd_shop):
     users, products = sides_of(modelling.train_factor_model(spark, odd_shop, params=replace(QUICK, iterations=3)))
     pairs = core_pairs(odd_shop)
     assert products.keys() == {product for _, product in pairs}
@@ -71,6 +69,29 @@ def test_trained_users_solve_their_equations(spark, odd_shop, monkeypatch, ratin
     assert np.mean([users[user] @ products[product] for user, product in pairs]) > 0.5
 
 
+def test_the_split_trainer_ends_with_products_that_solve_their_equations(spark, odd_shop):
+    params = replace(QUICK, iterations=2, trainer="split")
+    users, products = sides_of(modelling.train_factor_model(spark, odd_shop, params=params))
+    pairs = core_pairs(odd_shop)
+    assert_same_vectors(products, least_squares([pair[::-1] for pair in pairs], users), 1e-7)
+    assert np.mean([users[user] @ products[product] for user, product in pairs]) > 0.5
+
+
+def test_a_model_depends_on_neither_cores_nor_partitions(spark, taste_shop, monkeypatch):
+    def trained_users(parallelism):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        ratings = implicit_ratings(open_log(spark, taste_shop).purchases).repartition(parallelism)
+        return vectors_of(TrainingSet(ratings).fit(replace(QUICK, iterations=2)).users, "user_id")
+
+    assert_same_vectors(trained_users(1), trained_users(13), 1e-5)
+
+
+def test_too_many_ids_for_mllib_are_refused_rather_than_trained_otherwise(spark, boundary_shop, monkeypatch):
+    monkeypatch.setattr(factorization, "MLLIB_MAX_IDS", 3)
+    with pytest.raises(ValueError, match="trainer 'split'"):
+        TrainingSet(implicit_ratings(open_log(spark, boundary_shop).purchases)).fit(QUICK)
+
+
 def test_an_empty_log_gives_an_empty_model(spark, empty_shop):
     assert modelling.train_factor_model(spark, empty_shop).count() == 0
     assert recommend(spark, empty_shop).count() == 0
@@ -104,6 +125,7 @@ def test_a_model_is_reused_only_for_the_same_rows_and_parameters_and_a_complete_
     assert not was_loaded(rows, params)
     assert not was_loaded(rows + rows[:1] * 2, params)
     assert not was_loaded(rows, replace(params, reg=0.0101))
+    assert not was_loaded(rows, replace(params, blocks=2))
     assert was_loaded(rows, params)
 
 
