@@ -1,7 +1,8 @@
 """Best-seller pools, and each user's list of unbought products drawn from them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ SLOT_POOLS = {
     NEW_USER: "AQQQQ",
 }
 
+# Places in one 64-bit word of a mask. The bits above stay clear, so that a full word still has a lowest clear bit.
+WORD_PLACES = 62
+
 Pools = Mapping[str, list[str]]
 
 
@@ -74,7 +78,7 @@ def best_seller_lists(users: DataFrame, history: DataFrame, pools: Pools) -> Dat
     there is none it stays null, and later slots keep their places.
 
     What a user has taken from a pool is kept as a mask with one bit per place. However much they bought, their history
-    thus shrinks to three integers before it is shuffled, and filling a slot compares no product ids.
+    thus shrinks to a few integers before it is shuffled, and filling a slot compares no product ids.
     """
     letters = list(pools)
     patterns = {segment: [letters.index(letter) for letter in pattern] for segment, pattern in SLOT_POOLS.items()}
@@ -85,34 +89,50 @@ def best_seller_lists(users: DataFrame, history: DataFrame, pools: Pools) -> Dat
     entries = [product for pool in pools.values() for product in (*pool, None)]
     starts = constant(list(accumulate((len(pool) + 1 for pool in pools.values()), initial=0)), "array<int>")
     entry_bits = constant([_bits(product, pools) for product in entries], "array<array<bigint>>")
+    n_words = _words_per_mask(pools)
+
+    def taken(word: Column, earlier_picks: Sequence[str]) -> Column:
+        shown = (F.get(F.get(entry_bits, earlier), word) for earlier in earlier_picks)
+        return reduce(lambda bits, more: bits.bitwiseOR(more), shown, F.coalesce(F.get("masks", word), F.lit(0)))
 
     # Each slot rebuilds the one mask it needs. Carrying all three along would be simpler, but wherever the optimizer
     # inlines one slot into the next, that expression grows too large to compile.
     picks = [f"pick_{slot}" for slot in range(LIST_LENGTH)]
     for slot, pick in enumerate(picks):
         pool = F.get("pattern", slot)
-        taken = F.coalesce(F.get("masks", pool), F.lit(0))
-        for earlier in picks[:slot]:
-            taken = taken.bitwiseOR(F.get(F.get(entry_bits, earlier), pool))
-        lists = lists.withColumn(pick, F.get(starts, pool) + _first_free(taken))
+        mask = [taken(pool * n_words + word, picks[:slot]) for word in range(n_words)]
+        lists = lists.withColumn(pick, F.get(starts, pool) + _first_free(mask))
 
     products = product_array(entries)
     return lists.select(*users.columns, F.array(*(F.get(products, pick) for pick in picks)).alias("products"))
 
 
+def _words_per_mask(pools: Pools) -> int:
+    return max(map(len, pools.values())) // WORD_PLACES + 1
+
+
 def _bought_masks(history: DataFrame, pools: Pools) -> DataFrame:
-    """(user_id, masks) with one mask per pool, for the users who bought any pooled product."""
+    """(user_id, masks) with the words of all pools' masks, for the users who bought any pooled product."""
+    words = [f"word_{at}" for at in range(len(pools) * _words_per_mask(pools))]
     rows = [(product, *_bits(product, pools)) for product in sorted(set().union(*pools.values()))]
-    schema = ", ".join(["product_id string", *(f"{letter} bigint" for letter in pools)])
+    schema = ", ".join(["product_id string", *(f"{word} bigint" for word in words)])
     bought = history.join(F.broadcast(summary_frame(history.sparkSession, rows, schema)), "product_id")
-    return bought.groupBy("user_id").agg(F.array(*map(F.bit_or, pools)).alias("masks"))
+    return bought.groupBy("user_id").agg(F.array(*map(F.bit_or, words)).alias("masks"))
 
 
 def _bits(product: str | None, pools: Pools) -> list[int]:
-    """The bit that taking a product sets in each pool's mask, or 0 where it is not in the pool."""
-    return [1 << pool.index(product) if product in pool else 0 for pool in pools.values()]
-
-
-def _first_free(mask: Column) -> Column:
-    """The place, from 0, of a mask's lowest bit that is not set."""
-    return F.bit_count(mask.bitwiseAND(F.bitwise_not(mask + 1)))
+    """The words of all pools' masks with only this product taken."""
+    n_words = _words_per_mask(pools)
+    words = [0] * (len(pools) * n_words)
+    for at, pool in enumerate(pools.values()):
+        if product in pool:
+            word, bit = divmod(pool.index(product), WORD_PLACES)
+            words[at * n_words + word] = 1 << bit
+    return words
+
+
+def _first_free(mask: Sequence[Column]) -> Column:
+    """The first place, from 0, that a mask's words do not mark as taken."""
+    word, *later = mask
+    place = F.bit_count(word.bitwiseAND(F.bitwise_not(word + 1)))
+    return F.when(place < WORD_PLACES, place).otherwise(WORD_PLACES + _first_free(later)) if later else place

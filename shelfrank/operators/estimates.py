@@ -84,22 +84,21 @@ def shortlist_products(
     """A part of the catalogue that holds at least the share ``recall`` of all users' ``n`` best unbought products.
 
     Random *pilot* users are scored exactly, and their best products form the shortlist. As many other users are scored
-    too, to measure the recall on users who had no say in it. While it is too low, both groups grow fourfold; where
-    tastes are so varied that this reaches all users, the whole catalogue is returned.
+    too, to measure the recall on users who had no say in it. While it is too low, both groups grow fourfold, at
+    most until every user is a pilot.
     """
     n_users = model.users.count()
     ticket = (F.xxhash64(F.lit(seed), "user_id") / 2.0**64 + 0.5) * n_users
-    while 2 * n_pilots < n_users:
+    while True:
         panel = materialize(model.users.where(ticket < 2 * n_pilots).select("user_id", "features"))
         panel_history = lookup(history, panel.select("user_id"), "user_id", "left_semi")
         picks = materialize(pick_slots(with_best_products(panel, model.products, PILOT_DEPTH * n, panel_history)))
         listed = picks.where(ticket < n_pilots).select("product_id", F.lit(1).alias("is_listed")).distinct()
         wanted = picks.where((ticket >= n_pilots) & (F.col("slot") <= n))
         measured = wanted.join(listed, "product_id", "left").agg(F.avg(F.coalesce("is_listed", F.lit(0)))).first()[0]
-        if measured is not None and measured >= recall:
+        if n_pilots >= n_users or (measured or 0) >= recall:
             return model.products.join(listed, "product_id", "left_semi")
         n_pilots *= 4
-    return model.products
 
 
 def picks_from_shortlist(model: FactorModel, shortlist: DataFrame, history: DataFrame, n: int) -> DataFrame:

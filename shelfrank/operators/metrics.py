@@ -1,5 +1,7 @@
 """Quality of recommendations: average precision of lists, and error of predicted scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +24,48 @@ def average_precision(
     Args:
         lists: ``user_id``, ``products`` and further columns, which together with the user identify a list.
         actual: Distinct (user_id, product_id) pairs.
-        k: From 1 to 63.
+        k: The slots that count, at least 1.
         many_per_user: Set where one user may own a large share of the lists, to spread that user over tasks.
     """
-    if not 1 <= k <= 63:
-        raise ValueError("k must be from 1 to 63")
+    hits = find_hits(lists, actual, k, many_per_user)
+    return hits.withColumns({"n_hits": F.size("hit_slots"), "ap": _average_precision(F.lit(k))}).drop("hit_slots")
+
+
+def find_hits(lists: DataFrame, actual: DataFrame, k: int, many_per_user: bool = False) -> DataFrame:
+    """Replace each list's ``products`` by ``n_actual`` and its sorted ``hit_slots``; see :func:`average_precision`."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
     join = lookup if many_per_user else DataFrame.join
     identity = [name for name in lists.columns if name != "products"]
 
     sizes = actual.groupBy("user_id").agg(F.count("*").alias("n_actual"))
     shown = join(lists.withColumn("products", F.slice("products", 1, k)), sizes, "user_id", "left")
     slots = to_slots(shown.fillna(0, ["n_actual"]), [*identity, "n_actual", "products"])
-    # The hits of a list are kept as one bit per slot; a repeated entry sets the bit of its first occurrence again.
-    slots = slots.withColumn("bit", F.expr("shiftleft(1L, int(array_position(products, product_id)) - 1)"))
-    marked = join(slots.drop("products"), actual.withColumn("is_hit", F.lit(True)), ["user_id", "product_id"], "left")
-    hits = F.bit_or(F.when(F.col("is_hit"), F.col("bit")).otherwise(0))
-    scored = marked.groupBy(*identity, "n_actual").agg(hits.alias("hits"))
-
-    precisions = sum(
-        F.bit_get("hits", F.lit(slot - 1)) * F.bit_count(F.col("hits").bitwiseAND(2**slot - 1)) / slot
-        for slot in range(1, k + 1)
-    )
-    ap = F.coalesce(F.try_divide(precisions, F.least("n_actual", F.lit(k))), F.lit(0.0))
-    return scored.select(*identity, "n_actual", F.bit_count("hits").alias("n_hits"), ap.alias("ap"))
+    # A repeated entry names the slot of its first occurrence again.
+    slots = slots.withColumn("slot", F.array_position("products", F.col("product_id"))).drop("products")
+    marked = join(slots, actual.withColumn("is_hit", F.lit(True)), ["user_id", "product_id"], "left")
+    hit_slots = F.sort_array(F.collect_set(F.when(F.col("is_hit"), F.col("slot"))))
+    return marked.groupBy(*identity, "n_actual").agg(hit_slots.alias("hit_slots"))
+
+
+def quality_by_length(hits: DataFrame, by: str, lengths: Sequence[int]) -> DataFrame:
+    """Per value of ``by`` and length ``k``: the lists of :func:`find_hits`, their hits, and three means over them."""
+    k, n_hits = F.col("k"), F.size("hit_slots")
+    cut = hits.withColumn("k", F.explode(F.lit(list(lengths))))
+    cut = cut.withColumn("hit_slots", F.filter("hit_slots", lambda slot: slot <= k))
+    means = {
+        "precision_at_k": n_hits / k,
+        "recall_at_k": F.coalesce(F.try_divide(n_hits, "n_actual"), F.lit(0.0)),
+        "map_at_k": _average_precision(k),
+    }
+    totals = F.count("*").alias("n_users"), total(n_hits).alias("n_hits")
+    return cut.withColumns(means).groupBy(by, "k").agg(*totals, *(stable_mean(name).alias(name) for name in means))
+
+
+def _average_precision(k: Column) -> Column:
+    precisions = F.transform("hit_slots", lambda slot, earlier_hits: (earlier_hits + 1) / slot)
+    summed = F.aggregate(precisions, F.lit(0.0), lambda so_far, precision: so_far + precision)
+    return F.coalesce(F.try_divide(summed, F.least("n_actual", k)), F.lit(0.0))
 
 
 def precision_summary() -> list[Column]:

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
+import os
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+LOCAL_SCRATCH_VARIABLE = "SHELFRANK_LOCAL_SCRATCH"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Where nothing is configured, only a session on a single machine falls back to a temporary folder.
+    Where nothing is configured, only a session on a single machine carries on: in the folder that the environment
+    variable ``SHELFRANK_LOCAL_SCRATCH`` names, or else in its warehouse.
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     # MLlib cuts the lineage of long trainings in the context's checkpoint folder, so that must be set too.
     if context.getCheckpointDir() is None:
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfrank-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(configured or os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{warehouse}/_scratch")
     return f"{configured or context.getCheckpointDir()}/{context.applicationId}"
 
 

@@ -47,7 +47,7 @@ class Rules:
         sigma: Heavy buyers lie more than this many standard deviations above the mean purchase count.
         as_of: The day from whose midnight the three-month and one-week pools count back. ``None`` follows the log's
             last day, which is what a log that keeps growing needs.
-        pool_size: Products in each best-seller pool, from 1 to 62.
+        pool_size: Products in each best-seller pool.
     """
 
     only_last_year: bool = True
@@ -57,9 +57,8 @@ class Rules:
     pool_size: int = 25
 
     def __post_init__(self):
-        # Lists are built with one bit of a signed 64-bit integer per pooled product.
-        if not 1 <= self.pool_size <= 62:
-            raise ValueError("pool_size must be from 1 to 62")
+        if self.pool_size < 1:
+            raise ValueError("pool_size must be at least 1")
 
     @property
     def filters(self) -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.times import epoch_seconds
 from shelfrank.sources import files
-from shelfrank.sources.lines import PURCHASE_LINE, accepted, parse_lines, read_lines
+from shelfrank.sources.lines import PURCHASE_LINE, accepted, parse_strictly, read_lines
 from shelfrank.sources.tables import Workspace
 
 SCHEMAS = {
@@ -52,7 +52,7 @@ def read_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase log with its faults, from whichever form the data folder holds.
 
     The first found is used: ``purchases.parquet``; the table that merging the feed, or else ingestion, wrote there; or
-    ``purchases.csv``, in which a line that cannot be read becomes a row of nulls.
+    ``purchases.csv``, in which a line that cannot be read fails the job.
     """
     if files.exists(spark, f"{data_dir}/purchases.parquet"):
         return read_input(spark, data_dir, "purchases")
@@ -60,7 +60,7 @@ def read_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
         if table.exists():
             return accepted(table.read()).withColumn("epoch_s", epoch_seconds("ts")).select(*PURCHASE_COLUMNS)
     if files.exists(spark, f"{data_dir}/purchases.csv"):
-        return parse_lines(read_lines(spark, f"{data_dir}/purchases.csv"), PURCHASE_LINE).select(*PURCHASE_COLUMNS)
+        return parse_strictly(read_lines(spark, f"{data_dir}/purchases.csv"), PURCHASE_LINE)
     raise FileNotFoundError(f"{data_dir} holds no purchases.parquet, {MERGED_LOG}, {INGESTED_LOG} or purchases.csv")
 
 

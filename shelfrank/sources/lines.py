@@ -74,6 +74,14 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     )
 
 
+def parse_strictly(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """The typed fields alone, for reading without a quarantine: the first bad line fails the job."""
+    complaint = F.format_string("unreadable line (%s): '%s'; ingest the file to set it aside", "verdict", "line_text")
+    names = [field.name for field in line_format.fields]
+    checked = (F.when(is_good(), F.col(name)).otherwise(F.raise_error(complaint)).alias(name) for name in names)
+    return parse_lines(lines, line_format).select(*checked)
+
+
 def screen_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Parse lines for storage: add their ``outcome``, and keep the raw text only of those that are quarantined."""
     return parse_lines(lines, line_format).withColumns(

@@ -82,6 +82,7 @@ def test_the_shortlist_is_short_only_where_tastes_allow(spark):
     similar = model_of(spark, (directions * 0.1 + 1).tolist(), directions.tolist())
     assert shortlist_products(varied, history, 2, 0.97, seed=1, n_pilots=100).count() == 1000
     assert shortlist_products(similar, history, 2, 0.97, seed=1, n_pilots=100).count() < 50
+    assert shortlist_products(similar, history, 2, 0.97, seed=1, n_pilots=5000).count() < 50
 
 
 def test_users_who_have_bought_the_shortlist_are_served_from_the_catalogue(spark):

@@ -52,6 +52,12 @@ def test_average_precision(spark, many_per_user):
     assert [row[-1] for row in rows_of(scored)] == pytest.approx([ap for _, _, ap in PRECISION_CASES])
 
 
+def test_average_precision_of_long_lists(spark):
+    lists = summary_frame(spark, [(1, list(map(str, range(1, 121))))], "user_id bigint, products array<string>")
+    bought = summary_frame(spark, [(1, "2"), (1, "70"), (1, "100"), (1, "101")], "user_id bigint, product_id string")
+    assert average_precision(lists, bought, k=100).first().ap == pytest.approx((1 / 2 + 2 / 70 + 3 / 100) / 4)
+
+
 def test_prediction_error_clips_weighs_and_drops(spark):
     pairs = summary_frame(spark, [(2, 0.5), (1, 1.3), (1, -0.2), (1, None)], "n_purchases bigint, prediction double")
     assert tuple(prediction_error(pairs).first()) == pytest.approx((3, 1, 0.5773503, 0.6123724))

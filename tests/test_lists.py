@@ -35,13 +35,14 @@ def test_an_exhausted_pool_leaves_its_slot_empty_in_place(spark, boundary_shop):
     }
 
 
-@pytest.mark.parametrize("sizes", [(0, 0, 0), (3, 4, 0), (25, 25, 25), (62, 62, 1)])
+@pytest.mark.parametrize("sizes", [(0, 0, 0), (3, 4, 0), (25, 25, 25), (62, 62, 1), (100, 130, 63)])
 def test_slots_agree_with_a_plain_loop(spark, sizes):
     random = Random(sum(sizes))
-    catalogue = (ODD_PRODUCTS + [f"p{number}" for number in range(60)])[: max(sizes) + 5]
+    catalogue = (ODD_PRODUCTS + [f"p{number}" for number in range(130)])[: max(sizes) + 5]
     pools = {letter: random.sample(catalogue, size) for letter, size in zip("AQW", sizes)}
     segments = {user_id: random.choice(list(SLOT_POOLS)) for user_id in range(300)}
     bought = {user_id: random.sample(catalogue, random.randint(0, len(catalogue))) for user_id in segments}
+    bought |= {user_id: pools["A"][:user_id] + pools["Q"][:user_id] for user_id in range(max(sizes) + 1)}
 
     expected = []
     for user_id, segment in segments.items():

@@ -12,10 +12,11 @@ from shelfrank.functions.times import epoch_seconds, months_before, utc_date, ut
 from shelfrank.operators.counts import count_by, count_histogram, describe_counts
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.plans import holdout, preparation
+from shelfrank.plans.preparation_sql import PREPARED, pools_of
 from shelfrank.scratch import summary_frame
 from shelfrank.sources.inputs import SCHEMAS
 from shelfrank.sources.tables import Workspace
-from tests.helpers import at, rows_of
+from tests.helpers import assert_matches_sql, at, rows_of
 from tests.shops import HEAVY_BUYER
 
 
@@ -91,6 +92,11 @@ def test_pools_at_the_cut_offs(spark, boundary_shop):
     assert pool("W", Rules(as_of=date(2014, 6, 24), pool_size=3)) == ["p3", "p4", "p6"]
 
 
+def test_pools_may_be_long(spark, small_shop):
+    pools = preparation.best_seller_pools(spark, small_shop, rules=Rules(pool_size=100))
+    assert_matches_sql(pools, small_shop, f"WITH {PREPARED} {pools_of('core', size=100)}")
+
+
 def test_splits_at_the_cut_offs(spark, boundary_shop):
     sides = holdout.split_train_test(spark, boundary_shop).groupBy("split_name").pivot("side", ["train", "test"])
     assert rows_of(sides.count()) == [("eval", 6, 9), ("shorteval", 10, 7)]
@@ -116,6 +122,6 @@ def test_prepared_tables_follow_the_filters(spark, taste_shop, tmp_path, rules,
     assert rows_of(workspace.table("product_dictionary").read()) == rows_of(codes)
 
 
-def test_a_pool_must_fit_its_mask():
+def test_a_pool_must_not_be_empty():
     with pytest.raises(ValueError, match="pool_size"):
-        Rules(pool_size=63)
+        Rules(pool_size=0)

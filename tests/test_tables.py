@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.profiling import fingerprint
 from shelfrank.plans import ingestion
-from shelfrank.scratch import materialize, shared_folder, summary_frame
+from shelfrank.scratch import LOCAL_SCRATCH_VARIABLE, materialize, shared_folder, summary_frame
 from shelfrank.sources import tables
 from shelfrank.sources.inputs import INGESTED_LOG, read_purchases
 from shelfrank.sources.lines import quarantined
@@ -91,6 +92,13 @@ def test_scratch_goes_to_the_configured_folder(spark, frame):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(frame((1, "a"))).inputFiles())
 
 
+def test_a_single_machine_without_a_shared_folder_uses_its_warehouse(monkeypatch):
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE, raising=False)
+    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+    shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/tables"}))
+    context.setCheckpointDir.assert_called_once_with("file:/tables/_scratch")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -121,10 +129,17 @@ def test_ingestion_accounts_for_every_line_and_a_rerun_adds_none(spark, tmp_path
 def test_a_plain_text_log_can_stand_in_for_the_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_purchases(spark, str(tmp_path))
-    (tmp_path / "purchases.csv").write_bytes("\n".join(ODD_LOG_LINES).encode())
+    (tmp_path / "purchases.csv").write_bytes("\n".join(ODD_LOG_LINES[: len(GOOD_ODD_LINES)]).encode())
     assert rows_of(read_purchases(spark, str(tmp_path))) == GOOD_ODD_LINES
 
 
+def test_a_bad_line_in_a_plain_text_log_fails_the_job(spark, tmp_path):
+    # The second line is corrupted on purpose.
+    (tmp_path / "purchases.csv").write_text("1;2;p\n1;anon;p\n")
+    with pytest.raises(PySparkException, match=r"unreadable line \(bad_user\): '1;anon;p'"):
+        read_purchases(spark, str(tmp_path)).count()
+
+
 def test_exported_ratings_are_plain_lines_and_are_reused(spark, boundary_shop, tmp_path):
     for _ in range(2):
         ingestion.export_ratings_files(spark, boundary_shop, tmp_path)
