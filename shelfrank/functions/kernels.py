@@ -10,7 +10,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need only NumPy and Arrow installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PRODUCTS_PER_STEP = 128
+# A step scores this many products, or this many for each pick if that is more.
+PRODUCTS_PER_STEP, PRODUCTS_PER_PICK = 128, 8
 # The share by which bounds on scores are widened, so that floating-point error cannot rule out a winner.
 BOUND_MARGIN = 1e-9
 
@@ -33,16 +34,17 @@ class ProductBlock:
     lengths, so a user leaves the search as soon as the remaining products are too short to beat what they hold.
     """
 
-    def __init__(self, products: pa.Table):
+    def __init__(self, products: pa.Table, usual_picks: int = 1):
         # In id order, so that the smaller position wins a tie.
         products = products.sort_by("product_id")
         self.ids = products["product_id"].combine_chunks()
         self.vectors = to_matrix(products["features"].combine_chunks())
         self.lengths = np.linalg.norm(self.vectors, axis=1)
         longest_first = np.argsort(-self.lengths, kind="stable")
-        starts = range(0, len(self.ids), PRODUCTS_PER_STEP)
-        self.steps = [np.sort(longest_first[start : start + PRODUCTS_PER_STEP]) for start in starts]
-        self.step_of = np.argsort(longest_first) // PRODUCTS_PER_STEP
+        step_size = max(PRODUCTS_PER_STEP, PRODUCTS_PER_PICK * usual_picks)
+        starts = range(0, len(self.ids), step_size)
+        self.steps = [np.sort(longest_first[start : start + step_size]) for start in starts]
+        self.step_of = np.argsort(longest_first) // step_size
         self.twins = [_equal_rows(self.vectors[step]) for step in self.steps]
 
     def best(self, features: pa.Array, avoid: pa.Array, n: int) -> pa.Array:

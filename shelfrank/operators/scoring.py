@@ -2,26 +2,29 @@
 
 No score exceeds the product of the two vectors' lengths, and trained vectors of rarely sold products are short. So the
 *head* of the catalogue, a bounded number of its longest vectors, is broadcast and searched for all users in place.
-Only users for whom a product of the remaining *tail* could still win go on to meet the tail, in bounded tiles.
+The remaining *tail* is cut into bands by length, and a user meets only the bands in which a product could still win.
 """
 
 from collections.abc import Iterator
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from shelfrank.functions.arrays import or_empty, product_array
+from shelfrank.functions.arrays import constant, or_empty, product_array
 from shelfrank.functions.kernels import BOUND_MARGIN, ProductBlock
 from shelfrank.functions.vectors import norm
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.ranking import top_k
+from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.scratch import materialize
 
 # The most product vectors, and the most users, that one task holds at a time.
 BLOCK_SIZE = 50_000
+# All products tie for a zero vector, so this many of the smallest ids join the head and settle such users there.
+TIE_WINNERS = 1000
 PICKS_TYPE = "array<struct<product_id: string, score: double>>"
 
 
@@ -46,21 +49,32 @@ def with_best_products(
     """
     users = users.withColumn("avoid", product_array([]) if avoid is None else avoid)
     products = products.select("product_id", "features", norm("features").alias("length"))
-    head = products.orderBy(F.desc("length"), "product_id").limit(block_size)
-    head_table = head.toArrow()
-    head_ids = F.broadcast(users.sparkSession.createDataFrame(head_table.select(["product_id"])))
+    head = products.orderBy(F.desc("length"), "product_id").limit(block_size).toArrow()
+    if head.num_rows < block_size:
+        return _search_head(users, head, history, n, drop=["features", "avoid"])
 
-    head_history = None if history is None else history.join(head_ids, "product_id", "left_semi")
-    searching = _also_avoiding(users, head_history, ["user_id"])
-    if head_table.num_rows < block_size:
-        return _search_head(searching, head_table, n, drop=["features", "avoid"])
+    tie_winners = products.orderBy("product_id").limit(min(TIE_WINNERS, block_size)).toArrow()
+    is_in_head = pc.is_in(tie_winners["product_id"], head["product_id"])
+    head = pa.concat_tables([head, tie_winners.filter(pc.invert(is_in_head))])
+    found = materialize(_search_head(users, head, history, n, drop=[]))
 
-    found = materialize(_search_head(searching, head_table, n, drop=[]))
-    tail_reach = norm("features") * (min(head_table["length"].to_pylist()) * (1 + BOUND_MARGIN))
-    is_open = F.col("features").isNotNull() & F.coalesce(F.get("picks", n - 1)["score"] <= tail_reach, F.lit(True))
-    tail = products.join(head_ids, "product_id", "left_anti").drop("length")
-    settled = found.where(~is_open).unionByName(_search_tail(found.where(is_open), tail, n, history, block_size))
-    return settled.drop("features", "avoid")
+    tail = products.join(_ids_of(head, users.sparkSession), "product_id", "left_anti")
+    tail, band_lengths = _in_bands(tail, block_size)
+    found = found.withColumn("n_bands", bands_to_search(n, band_lengths, pc.max(tie_winners["product_id"]).as_py()))
+    improved = _search_tail(found.where("n_bands > 0"), tail, n, history, block_size)
+    return found.where("n_bands = 0").unionByName(improved).drop("features", "avoid", "n_bands")
+
+
+def bands_to_search(n: int, band_lengths: list[float], searched_up_to: str) -> Column:
+    """How many bands, given by their greatest lengths in descending order, could improve a user's ``picks``.
+
+    All products with ids up to ``searched_up_to`` have been searched already.
+    """
+    last, length = F.get("picks", n - 1), norm("features")
+    needed = F.coalesce(F.try_divide(last["score"], length * (1 + BOUND_MARGIN)), F.lit(0.0))
+    is_settled = length.isNull() | ((length == 0) & (last["product_id"] <= searched_up_to))
+    long_enough = F.filter(constant(band_lengths, "array<double>"), lambda band_length: band_length >= needed)
+    return F.when(is_settled, 0).otherwise(F.size(long_enough))
 
 
 def pick_slots(picked: DataFrame) -> DataFrame:
@@ -77,11 +91,18 @@ def _also_avoiding(users: DataFrame, history: DataFrame | None, keys: list[str])
     return users.join(bought, keys, "left").withColumn("avoid", F.concat("avoid", or_empty("bought"))).drop("bought")
 
 
-def _search_head(users: DataFrame, head: pa.Table, n: int, drop: list[str]) -> DataFrame:
+def _ids_of(head: pa.Table, spark: SparkSession) -> DataFrame:
+    return F.broadcast(spark.createDataFrame(head.select(["product_id"]).combine_chunks()))
+
+
+def _search_head(users: DataFrame, head: pa.Table, history: DataFrame | None, n: int, drop: list[str]) -> DataFrame:
+    if history is not None:
+        history = history.join(_ids_of(head, users.sparkSession), "product_id", "left_semi")
+    users = _also_avoiding(users, history, ["user_id"])
     shared_head = users.sparkSession.sparkContext.broadcast(head)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = ProductBlock(shared_head.value)
+        block = ProductBlock(shared_head.value, n)
         for batch in batches:
             yield batch.drop_columns(drop).append_column("picks", block.best(batch["features"], batch["avoid"], n))
 
@@ -89,32 +110,35 @@ def _search_head(users: DataFrame, head: pa.Table, n: int, drop: list[str]) -> D
     return users.mapInArrow(search, schema)
 
 
-def _search_tail(users: DataFrame, tail: DataFrame, n: int, history: DataFrame | None, block_size: int) -> DataFrame:
-    """Improve the users' ``picks`` with the tail. Each tile pairs one block of users with one block of products."""
-    n_user_blocks, n_product_blocks = ceil(users.count() / block_size), ceil(tail.count() / block_size)
-    if not n_user_blocks or not n_product_blocks:
-        return users
+def _in_bands(tail: DataFrame, block_size: int) -> tuple[DataFrame, list[float]]:
+    """The products with their ``band`` from 0, longest first, and each band's greatest length."""
+    placed = number_rows(tail, [F.desc("length"), "product_id"], "place")
+    banded = placed.withColumn("band", F.expr(f"int((place - 1) DIV {block_size})"))
+    lengths = [length for _, length in sorted(banded.groupBy("band").agg(F.max("length")).collect())]
+    return banded.select("product_id", "features", "band"), lengths
 
-    def own_block(key: str, n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
 
-    def every_block(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+def _search_tail(users: DataFrame, tail: DataFrame, n: int, history: DataFrame | None, block_size: int) -> DataFrame:
+    """Improve the ``picks`` of each user with their first ``n_bands`` bands. A band takes its visitors in blocks."""
+    depths = dict(users.groupBy("n_bands").count().collect())
+    if not depths:
+        return users
+    visitors = [sum(n_users for depth, n_users in depths.items() if depth > band) for band in range(max(depths))]
+    n_blocks = F.get(constant([ceil(n_users / block_size) for n_users in visitors], "array<int>"), "band")
 
     def search(tile_users: pa.Table, tile_products: pa.Table) -> pa.Table:
         features, avoid = (tile_users[name].combine_chunks() for name in ("features", "avoid"))
-        picks = ProductBlock(tile_products).best(features, avoid, n)
+        picks = ProductBlock(tile_products, n).best(features, avoid, n)
         return tile_users.select(["user_id"]).append_column("picks", picks)
 
-    tile = ["user_block", "product_block"]
-    tail = tail.withColumn("product_block", own_block("product_id", n_product_blocks))
+    tile, tail = ["band", "block"], tail.where(F.col("band") < len(visitors))
     if history is not None:
-        own_history = lookup(history, users.select("user_id"), "user_id", "left_semi")
+        own_history = lookup(history.select("user_id", "product_id"), users.select("user_id"), "user_id", "left_semi")
         history = lookup(own_history, tail.drop("features"), "product_id")
-    user_tiles = users.select("user_id", "features", "avoid", own_block("user_id", n_user_blocks).alias("user_block"))
-    user_tiles = user_tiles.withColumn("product_block", every_block(n_product_blocks))
-    user_tiles = _also_avoiding(user_tiles, history, ["user_id", "product_block"]).groupBy(*tile)
-    product_tiles = tail.withColumn("user_block", every_block(n_user_blocks)).groupBy(*tile)
+    own_bands = F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)).alias("band")
+    visits = _also_avoiding(users.select("user_id", "features", "avoid", own_bands), history, ["user_id", "band"])
+    user_tiles = visits.withColumn("block", F.pmod(F.xxhash64("user_id"), n_blocks).cast("int")).groupBy(*tile)
+    product_tiles = tail.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).groupBy(*tile)
     from_tiles = user_tiles.cogroup(product_tiles).applyInArrow(search, f"user_id bigint, picks {PICKS_TYPE}")
 
     candidates = from_tiles.unionByName(users.select("user_id", "picks")).select("user_id", F.inline("picks"))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfrank.functions.kernels import ProductBlock
-from shelfrank.operators.scoring import with_best_products
+from shelfrank.operators.scoring import PICKS_TYPE, bands_to_search, with_best_products
 from shelfrank.scratch import summary_frame
 from tests.shops import ODD_PRODUCTS
 
@@ -55,7 +55,7 @@ def test_equal_vectors_tie_even_when_sums_are_inexact():
     assert found.flatten().field("product_id").to_pylist() == ["p000", "p001"] * 301
 
 
-@pytest.mark.parametrize("block_size", [1000, 60, 11], ids=["head only", "head just full", "head and tiled tail"])
+@pytest.mark.parametrize("block_size", [1000, 60, 11], ids=["head only", "head just full", "head and banded tail"])
 def test_the_distributed_search_agrees_with_brute_force(spark, block_size):
     users, products, avoid = random_case(5, 50, 60)
     rows = [(user_id, features, avoid[user_id][:2] + [None]) for user_id, features in users.items()]
@@ -72,3 +72,20 @@ def test_the_distributed_search_agrees_with_brute_force(spark, block_size):
     assert sorted((row.user_id, list(map(tuple, row.picks))) for row in found.collect()) == sorted(
         (user_id, brute_force(features, products, avoid[user_id], 3)) for user_id, features in users.items()
     )
+
+
+def test_users_skip_the_bands_that_cannot_win(spark):
+    # (features, picks so far, bands to search)
+    cases = [
+        ([2.0], [("b", 9.0)], 0),
+        ([2.0], [("b", 5.0)], 1),
+        ([2.0], [("b", 4.0)], 2),
+        ([2.0], [("b", -1.0)], 3),
+        ([2.0], [], 3),
+        ([0.0], [("b", 0.0)], 0),
+        ([0.0], [("z", 0.0)], 3),
+        (None, [], 0),
+    ]
+    users = summary_frame(spark, cases, f"features array<float>, picks {PICKS_TYPE}, expected int")
+    found = users.select(bands_to_search(1, [4.0, 2.0, 1.0], searched_up_to="m")).collect()
+    assert [row[0] for row in found] == [expected for *_, expected in cases]
