@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.checksums import has_base58_checksum, has_bech32_checksum, has_crc32_suffix
 from shelfrank.llm.texts import decodable, per_text
 
-SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
+SPANS_TYPE = "array<struct<kind: string, start: int, end: int, secret_start: int>>"
 PLACEHOLDER = "[REDACTED]"
 
 # The automaton reads letters in lower case and every hex digit as 0. That gives a run of hex digits, which has no
@@ -31,7 +31,7 @@ class Rule(NamedTuple):
     Attributes:
         kind: What its spans are called.
         keywords: Every match starts with one of these ASCII strings, in either case. None may contain another.
-        pattern: A regular expression whose first group is the secret.
+        pattern: A regular expression that ends with its first group, the secret.
         min_length: Shorter secrets are dropped.
         checksum: Secrets for which it is false are dropped.
     """
@@ -69,11 +69,13 @@ RULES = BASE_RULES + CHECKSUM_RULES
 
 
 def with_secret_spans(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``: the (kind, start, end) of every secret in ``text``, in code points with the end excluded.
+    """Add ``secrets``: the (kind, start, end) of every match in ``text``, in code points with the end excluded.
 
-    A kind's matches are leftmost and do not overlap, though those of different kinds may. Spans are ordered by start,
-    then by rule. Null and empty texts have none, long ones are read to the end, and repeated rows are each scanned.
-    Other columns pass through unless they have the result's name, and no rows give no rows.
+    The secret itself begins at ``secret_start``, which for an assignment lies after the name. A kind's matches are
+    leftmost and do not overlap, though those of different kinds may. Spans are ordered by start, then by rule.
+
+    Null and empty texts have none, long ones are read to the end, and repeated rows are each scanned. Other columns
+    pass through unless they have the result's name, and no rows give no rows.
     """
     return docs.withColumn("secrets", per_text(SecretScanner(rules).spans, decodable(), SPANS_TYPE))
 
@@ -97,8 +99,8 @@ class SecretScanner:
                 self.automaton.add_word(keyword, [*self.automaton.get(keyword, []), (number, len(keyword))])
         self.automaton.make_automaton()
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """The (kind, start, end) of every secret."""
+    def spans(self, text: str) -> list[tuple[str, int, int, int]]:
+        """The (kind, start, end, secret_start) of every match that counts."""
         found, matched_to = [], [0] * len(self.rules)
         for last, hits in self.automaton.iter(_folded(text)):
             for number, keyword_length in hits:
@@ -106,13 +108,13 @@ class SecretScanner:
                 if start >= matched_to[number] and (match := self.patterns[number].match(text, start)):
                     matched_to[number] = match.end()
                     if self.rules[number].accepts(match[1]):
-                        found.append((match.start(1), number, match.end(1)))
-        return [(self.rules[number].kind, start, end) for start, number, end in sorted(found)]
+                        found.append((start, number, match.end(), match.start(1)))
+        return [(self.rules[number].kind, start, *rest) for start, number, *rest in sorted(found)]
 
     def redacted(self, text: str) -> str | None:
         """The text without its secrets; ``None`` if it has none, so that clean texts need not travel back."""
         kept, hidden_to = [], 0
-        for _, start, end in self.spans(text):
+        for start, end in sorted((secret_start, end) for _, _, end, secret_start in self.spans(text)):
             if start >= hidden_to:
                 kept.append(text[hidden_to:start])
             hidden_to = max(hidden_to, end)

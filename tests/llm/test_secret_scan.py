@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shelfrank.llm import checksums
 from shelfrank.llm.jobs import secret_report
-from shelfrank.llm.secret_scan import SecretScanner, redacted, with_secret_spans
+from shelfrank.llm.secret_scan import Rule, SecretScanner, redacted, with_secret_spans
 from tests.llm import corpora
 
 SCANNER = SecretScanner()
@@ -22,12 +22,12 @@ FRAGMENTS += ["AKIA", "akia", "QRSTUVWX", "0123456789abcdef", "ABCDEF", "abcd",
 def spans_by_full_search(text):
     kinds = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(), number, kind, match.end(), match.start(group))
         for number, (kind, pattern, group, min_length) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
     ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+    return [(kind, start, *rest) for start, _, kind, *rest in sorted(found)]
 
 
 def digits(number, alphabet, length):
@@ -59,8 +59,13 @@ def test_the_prefilter_loses_no_match_of_a_full_search(text):
     assert SCANNER.spans(text) == spans_by_full_search(text)
 
 
-def test_spans_count_code_points_and_ties_follow_the_rules():
-    assert SCANNER.spans("😀 token='" + "ab" * 16) == [("assign", 9, 41), ("hex", 9, 41)]
+def test_spans_count_code_points_and_kinds_may_overlap():
+    assert SCANNER.spans("😀 token='" + "ab" * 16) == [("assign", 2, 41, 9), ("hex", 9, 41, 9)]
+
+
+def test_spans_that_start_together_follow_the_order_of_their_rules():
+    rules = [Rule("long", ("key_",), "(key_1)"), Rule("short", ("key",), "(key)")]
+    assert SecretScanner(rules).spans("key_1") == [("long", 0, 5, 0), ("short", 0, 3, 0)]
 
 
 def test_a_match_that_is_too_short_still_hides_the_keyword_inside_it():
@@ -73,7 +78,7 @@ def test_a_match_that_is_too_short_still_hides_the_keyword_inside_it():
     ids=["github", "npm", "xprv", "age"],
 )
 def test_a_credential_counts_only_with_a_right_checksum(kind, secret):
-    assert SCANNER.spans(f"see {secret}.") == [(kind, 4, 4 + len(secret))]
+    assert SCANNER.spans(f"see {secret}.") == [(kind, 4, 4 + len(secret), 4)]
     assert SCANNER.spans(f"see {secret[:20]}Z{secret[21:]}.") == []
 
 
@@ -89,7 +94,7 @@ def test_the_report_equals_a_full_search(spark, medium_shop):
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         spans = spans_by_full_search(texts[row.doc_id])
-        listed, kinds = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans), [span[0] for span in spans]
+        listed, kinds = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans), [span[0] for span in spans]
         assert (row.base_sha256, row.spans) == (sha256(listed.encode()).hexdigest(), listed)
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
 
