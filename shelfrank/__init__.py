@@ -1,5 +1,5 @@
 """Purchase analytics and product recommendations on Apache Spark."""
 
-from shelfrank.settings import MAIN_SPLIT, SHORT_SPLIT, AlsParams, Rules, Split
+from shelfrank.settings import CLOSED_LOG, MAIN_SPLIT, SHORT_SPLIT, AlsParams, Rules, Split
 
-__all__ = ["MAIN_SPLIT", "SHORT_SPLIT", "AlsParams", "Rules", "Split"]
+__all__ = ["CLOSED_LOG", "MAIN_SPLIT", "SHORT_SPLIT", "AlsParams", "Rules", "Split"]

@@ -3,24 +3,29 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shelfrank.plans import (
     activity,
+    campaigns,
     comparisons,
     estimates,
     evaluation,
     exploration,
     families,
+    habits,
     holdout,
     incremental,
     ingestion,
+    list_rules,
     modelling,
     predictions,
     preparation,
     recommendation,
+    releases,
     tuning,
 )
 from shelfrank.plans.evaluator import METRICS
@@ -34,18 +39,22 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     activity,
+    campaigns,
     comparisons,
     estimates,
     evaluation,
     exploration,
     families,
+    habits,
     holdout,
     incremental,
     ingestion,
+    list_rules,
     modelling,
     predictions,
     preparation,
     recommendation,
+    releases,
     tuning,
     log_files,
     sales,
@@ -103,9 +112,11 @@ def _job_arguments(job: Job, options: dict, output_dir: str) -> dict:
     arguments = dict(options)
     for argument, settings in SETTING_CLASSES.items():
         fields = [field for field in settings.__dataclass_fields__ if field in arguments and field not in accepted]
-        if fields and argument in accepted:
+        if argument in accepted:
             given = {field: arguments.pop(field) for field in fields}
-            arguments[argument] = settings(**vars(accepted[argument].default) | given)
+            # Without --as-of the pools follow the log, also in the jobs that pin them by default.
+            defaults = Rules() if settings is Rules else accepted[argument].default
+            arguments[argument] = replace(defaults, **given)
     if ignored := sorted(set(arguments) - set(accepted)):
         raise ValueError(f"{job.__name__} has no setting for: {', '.join(ignored)}")
     return arguments | ({"output_dir": output_dir} if "output_dir" in accepted else {})
@@ -140,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--sigma", type=float, help="standard deviations above the mean that make a heavy buyer")
     rules.add_argument("--as-of", type=_as_of, help="YYYY-MM-DD or 'latest': the day the best-seller periods end")
     rules.add_argument("--pool-size", type=int, help="products per best-seller pool")
+    rules.add_argument("--quartile-width", type=float, help="find heavy buyers by interquartile ranges instead")
+    rules.add_argument("--active-purchases", type=int, help="distinct purchases that make a user active")
+    rules.add_argument("--active-months", type=int, help="months in which those purchases must lie")
+    rules.add_argument("--model-slots", type=int, help="slots of a list that the model may fill")
+    rules.add_argument("--dormant-percent", type=int, help="dormant users per 100 users scored")
     model = group()
     for field, kind in AlsParams.__annotations__.items():
         model.add_argument(f"--{field}", type=kind, help=f"the model's {field}")
@@ -175,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     grid = command("grid", "score a model per combination of parameters", rules, split, job=tuning.grid_search_models)
     for values, kind in (("ranks", int), ("iterations", int), ("regs", float), ("alphas", float)):
         grid.add_argument(f"--{values}", nargs="+", type=kind)
+    grid.add_argument("--blocks", type=int, help="every model's blocks")
+    grid.add_argument("--trainer", help="every model's trainer")
 
     run = command("run", "run any job by name and store what it returns as results/JOB", rules, model, split)
     run.add_argument("name", choices=sorted(all_jobs()), metavar="JOB", help="one of: %(choices)s")

@@ -7,7 +7,7 @@ from shelfrank.functions.aggregates import total
 from shelfrank.functions.times import day_of, midnight, months_before
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_k
-from shelfrank.settings import ACTIVE, ACTIVE_MONTHS, ACTIVE_PURCHASES, INACTIVE
+from shelfrank.settings import ACTIVE, ACTIVE_MONTHS, INACTIVE, Rules
 
 
 def latest_time(rows: DataFrame, column: str = "epoch_s") -> int:
@@ -15,25 +15,25 @@ def latest_time(rows: DataFrame, column: str = "epoch_s") -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
-def in_active_period(latest: int, seconds: str = "epoch_s") -> Column:
-    """Whether a time lies strictly within the three calendar months that end at ``latest``."""
-    return F.col(seconds) > months_before(latest, ACTIVE_MONTHS)
+def in_active_period(latest: int, seconds: str = "epoch_s", months: int = ACTIVE_MONTHS) -> Column:
+    """Whether a time lies strictly within the calendar months that end at ``latest``."""
+    return F.col(seconds) > months_before(latest, months)
 
 
-def find_active_users(purchases: DataFrame, latest: int) -> DataFrame:
+def find_active_users(purchases: DataFrame, latest: int, rules: Rules = Rules()) -> DataFrame:
     """(user_id, n_pairs) of the users with enough distinct (time, product) pairs in the active period."""
-    pairs = purchases.where(in_active_period(latest)).groupBy("user_id")
+    pairs = purchases.where(in_active_period(latest, months=rules.active_months)).groupBy("user_id")
     counted = pairs.agg(F.count_distinct("epoch_s", "product_id").alias("n_pairs"))
-    return counted.where(F.col("n_pairs") >= ACTIVE_PURCHASES)
+    return counted.where(F.col("n_pairs") >= rules.active_purchases)
 
 
 def _activity_label() -> Column:
     return F.when(F.col("n_pairs").isNotNull(), ACTIVE).otherwise(INACTIVE)
 
 
-def with_activity(users: DataFrame, purchases: DataFrame, latest: int) -> DataFrame:
+def with_activity(users: DataFrame, purchases: DataFrame, latest: int, rules: Rules = Rules()) -> DataFrame:
     """Add ``segment``, active or inactive, to a table with one row per user."""
-    matched = users.join(find_active_users(purchases, latest), "user_id", "left")
+    matched = users.join(find_active_users(purchases, latest, rules), "user_id", "left")
     return matched.withColumn("segment", _activity_label()).drop("n_pairs")
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import constant, product_array
+from shelfrank.functions.arrays import constant, or_empty, product_array
 from shelfrank.functions.times import add_months, midnight
 from shelfrank.operators.ranking import most_bought_first, top_k
 from shelfrank.scratch import summary_frame
@@ -47,6 +47,11 @@ def pool_counts(as_of: date, only: Column | None = None) -> list[Column]:
     return [F.count_if(holds if only is None else holds & only).alias(pool) for pool, holds in periods.items()]
 
 
+def pool_totals() -> list[Column]:
+    """Aggregates that add :func:`pool_counts` up."""
+    return [F.sum(pool).alias(pool) for pool in PERIOD_NAMES]
+
+
 def product_sales(purchases: DataFrame, as_of: date) -> DataFrame:
     """(product_id, A, Q, W): each product's purchases in all three periods, from one pass and one shuffle."""
     return purchases.groupBy("product_id").agg(*pool_counts(as_of))
@@ -107,6 +112,14 @@ def best_seller_lists(users: DataFrame, history: DataFrame, pools: Pools) -> Dat
     return lists.select(*users.columns, F.array(*(F.get(products, pick) for pick in picks)).alias("products"))
 
 
+def unbought_of_pool(users: DataFrame, history: DataFrame, pool: list[str]) -> DataFrame:
+    """(user_id, products): all of one pool, in order, that is not in each user's ``history``."""
+    pooled = history.where(F.col("product_id").isin(pool))
+    bought = pooled.groupBy("user_id").agg(F.collect_set("product_id").alias("bought"))
+    products = F.array_except(product_array(pool), or_empty("bought")).alias("products")
+    return users.join(bought, "user_id", "left").select("user_id", products)
+
+
 def _words_per_mask(pools: Pools) -> int:
     return max(map(len, pools.values())) // WORD_PLACES + 1
 

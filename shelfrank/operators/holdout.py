@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import shared_property
 from shelfrank.functions.times import between_days
 from shelfrank.operators.activity import latest_time, with_activity
-from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, pool_counts
+from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, pool_counts, pool_totals
 from shelfrank.operators.counts import count_by
 from shelfrank.operators.factorization import FactorModel, TrainingSet, implicit_ratings
 from shelfrank.operators.joins import lookup, prefilter
+from shelfrank.operators.pairs import history_of, single_purchases, summarise_pairs, timed_history_of
 from shelfrank.operators.preparation import PreparedLog, bought_pairs
 from shelfrank.operators.strategies import blend
 from shelfrank.scratch import materialize
-from shelfrank.settings import BASELINE, NEW_USER, OUTLIER, Split
+from shelfrank.settings import BASELINE, NEW_USER, OUTLIER, Rules, Split
 
 
 class GroundTruth(NamedTuple):
@@ -38,6 +39,13 @@ class Holdout:
         self.in_train = between_days(split.train_start, split.train_end)
         self.in_test = between_days(split.test_start, split.test_end)
 
+    def under(self, rules: Rules) -> "Holdout":
+        """The same split under other rules, sharing the summaries that those do not affect."""
+        other, own = Holdout(self.log.under(rules), self.split), self.log.rules
+        if (rules.filters, rules.as_of) == (own.filters, own.as_of) and rules.active_purchases <= own.active_purchases:
+            other.pairs, other._products, other._train_latest = self.pairs, self._products, self._train_latest
+        return other
+
     @property
     def name(self) -> str:
         """The split and the filters, for naming what is stored."""
@@ -58,9 +66,16 @@ class Holdout:
         """The recent purchases on the test side, outliers' included."""
         return self.log.recent.where(self.in_test)
 
-    @property
-    def _both_sides(self) -> DataFrame:
-        return self.log.recent.where(self.in_train | self.in_test)
+    @shared_property
+    def pairs(self) -> DataFrame:
+        """The pair summary of both sides: train is its history and is counted by pool period, and ``n_test``."""
+        counts = [*pool_counts(self.log.as_of, only=self.in_train), F.count_if(self.in_test).alias("n_test")]
+        both_sides = self.log.recent.where(self.in_train | self.in_test)
+        return summarise_pairs(both_sides, counts, self.in_train, self.log.rules.active_purchases)
+
+    def history(self, cohort: DataFrame) -> DataFrame:
+        """(user_id, product_id) for the train purchases of at least the cohort, outliers' included."""
+        return prefilter(history_of(self.pairs), cohort, "user_id")
 
     @shared_property
     def core_train(self) -> DataFrame:
@@ -75,15 +90,13 @@ class Holdout:
     @shared_property
     def training_set(self) -> TrainingSet:
         """The core train purchases as ratings."""
-        return TrainingSet(implicit_ratings(self.core_train))
+        return TrainingSet(implicit_ratings(single_purchases(self.log.without_outliers(self.pairs), "A")))
 
     @shared_property
     def _products(self) -> DataFrame:
         """One row per core product, from which the pools, the cold products and the end of train all follow."""
-        summary = self.log.without_outliers(self._both_sides).groupBy("product_id").agg(
-            *pool_counts(self.log.as_of, only=self.in_train),
-            F.max(F.when(self.in_train, F.col("epoch_s"))).alias("last_train_s"),
-            F.count_if(self.in_test).alias("n_test"),
+        summary = self.log.without_outliers(self.pairs).groupBy("product_id").agg(
+            *pool_totals(), F.max(F.get("latest_times", 0)).alias("last_train_s"), F.sum("n_test").alias("n_test")
         )
         return materialize(summary)
 
@@ -102,8 +115,8 @@ class Holdout:
 
     def returning_users(self) -> DataFrame:
         """(user_id, n_train, n_test) of the users who bought on both sides."""
-        sides = [F.count_if(self.in_train).alias("n_train"), F.count_if(self.in_test).alias("n_test")]
-        return self._both_sides.groupBy("user_id").agg(*sides).where("n_train > 0 AND n_test > 0")
+        sides = [F.sum("A").alias("n_train"), F.sum("n_test").alias("n_test")]
+        return self.pairs.groupBy("user_id").agg(*sides).where("n_train > 0 AND n_test > 0")
 
     def cohort(self) -> DataFrame:
         """The returning users with ``is_outlier``."""
@@ -115,29 +128,32 @@ class Holdout:
 
     def actual_pairs(self, cohort: DataFrame) -> DataFrame:
         """The cohort's distinct test purchases without the cold products. Products bought again stay in."""
-        own = lookup(self.test, cohort.select("user_id"), "user_id", "left_semi")
+        own = lookup(self.pairs.where("n_test > 0"), cohort.select("user_id"), "user_id", "left_semi")
         return bought_pairs(lookup(own, self.cold_products().select("product_id"), "product_id", "left_anti"))
 
     def segments(self, cohort: DataFrame, outliers_as: str = OUTLIER) -> DataFrame:
         """(user_id, segment) for a cohort, by its activity at the end of core train."""
-        labelled = with_activity(cohort, prefilter(self.train, cohort, "user_id"), self._train_latest)
+        train = timed_history_of(prefilter(self.pairs, cohort, "user_id"))
+        labelled = with_activity(cohort, train, self._train_latest, self.log.rules)
         segment = F.when(F.col("is_outlier"), outliers_as).otherwise(F.col("segment"))
         return labelled.select("user_id", segment.alias("segment"))
 
     def best_seller_lists(self, cohort: DataFrame, strategy: str, allow_bought: bool = False) -> DataFrame:
         """The cohort's lists under a strategy without a model, from core train alone.
 
-        Outliers are absent from core train, so here they count as new users who have bought nothing.
+        Outliers are absent from core train, so by default they count as new users who have bought nothing.
         """
+        as_new = self.log.rules.outliers_as_new
         if strategy == BASELINE:
             users = cohort.select("user_id", F.lit(BASELINE).alias("segment"))
         else:
-            users = self.segments(cohort, outliers_as=NEW_USER)
-        history = self.train.limit(0) if allow_bought else prefilter(self.core_train, cohort, "user_id")
-        return best_seller_lists(users, history, self.pools)
+            users = self.segments(cohort, outliers_as=NEW_USER if as_new else OUTLIER)
+        history = self.log.without_outliers(self.history(cohort)) if as_new else self.history(cohort)
+        return best_seller_lists(users, history.limit(0) if allow_bought else history, self.pools)
 
     def blended_lists(self, cohort: DataFrame, model: FactorModel) -> DataFrame:
         """The cohort's blended lists. As when serving, outliers keep their own slot pattern and history."""
-        history = prefilter(self.train, cohort, "user_id")
+        history = self.history(cohort)
         model = model._replace(users=prefilter(model.users, cohort, "user_id"))
-        return blend(best_seller_lists(self.segments(cohort), history, self.pools), history, model)
+        lists = best_seller_lists(self.segments(cohort), history, self.pools)
+        return blend(lists, history, model, self.log.rules.model_slots)

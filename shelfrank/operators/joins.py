@@ -14,21 +14,24 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 200
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts``, which may be skewed on the keys, to a ``dimension`` that has one row or a few per key.
 
     The way depends on what is within the session's broadcast threshold. If the dimension is, the facts do not move. If
     the facts' keys are, they cut the dimension down before it is shuffled. In a shuffled join, the rows of hot keys are
     salted over all partitions, and only those keys' dimension rows are copied to meet them.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Hot keys are taken from ``counts``, the keys with
+    their ``count`` among the facts, where those are known; otherwise the facts are read once more for a sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     # Only the first key, and each value once: a size estimate sees neither exploded arrays nor compressed repeats.
     dimension = prefilter(dimension, facts.select(keys[0]).distinct(), keys[0])
-    hot_hashes = _hot_key_hashes(facts, keys)
+    hot_hashes = _hot_key_hashes(_estimated_counts(facts, keys) if counts is None else counts, keys)
     if not hot_hashes:
         return facts.join(dimension, keys, how)
 
@@ -57,11 +60,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:
-    """The hashes of the most frequent keys. Found on a sample: they steer where rows go, never which rows match."""
-    counts = facts.sample(HOT_KEY_SAMPLE, SEED).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.hash for row in hot.collect()]
+def _estimated_counts(facts: DataFrame, keys: list[str]) -> DataFrame:
+    return facts.sample(HOT_KEY_SAMPLE, SEED).groupBy(*keys).agg((F.count("*") / HOT_KEY_SAMPLE).alias("count"))
+
+
+def _hot_key_hashes(counts: DataFrame, keys: list[str]) -> list[int]:
+    """The hashes of the most frequent keys. They steer where rows go, never which rows match."""
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return [key_hash for (key_hash,) in hot.select(F.xxhash64(*keys)).collect()]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,21 +1,24 @@
 """The prepared log: which purchases are recent, who buys too much to be typical, and what is left to learn from."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import shared_property
 from shelfrank.functions.times import between_days, day_of, months_before
 from shelfrank.operators.activity import latest_time, with_activity
+from shelfrank.operators.best_sellers import pool_counts
 from shelfrank.operators.counts import Spread, count_histogram
-from shelfrank.operators.joins import lookup, prefilter, union_all
-from shelfrank.operators.profiling import fingerprint
+from shelfrank.operators.joins import lookup, prefilter
+from shelfrank.operators.pairs import summarise_pairs
+from shelfrank.operators.profiling import content_digest
 from shelfrank.operators.ranking import number_rows
 from shelfrank.scratch import materialize
-from shelfrank.settings import NEW_USER, OUTLIER, Rules
+from shelfrank.settings import CLOSED_LOG, NEW_USER, OUTLIER, Rules
 
 CORE, EXPIRED = "core", "expired"
 
@@ -41,8 +44,8 @@ class PreparedLog:
     *Recent* purchases lie in the log's trailing year. *Outliers* are the users with unusually many of them, and the
     *core* is everybody else's recent purchases. *Dormant* users have purchases, but no recent one.
 
-    The views are filters on the scan, so the log is never copied. Only the per-user summary behind them is stored,
-    and each part is computed when it is first needed.
+    Views of single purchases are filters on the scan. Jobs with many steps use the stored summaries ``users`` and
+    ``pairs`` instead, and so read the log three times in all. Each part is computed when it is first needed.
     """
 
     def __init__(self, purchases: DataFrame, rules: Rules = Rules()):
@@ -56,6 +59,8 @@ class PreparedLog:
         other.latest, other.fingerprint = self.latest, self.fingerprint
         if rules.only_last_year == self.rules.only_last_year:
             other.users = self.users
+        if rules.filters == self.rules.filters:
+            other.threshold, other.outliers = self.threshold, self.outliers
         return other
 
     def before_each(self, days: Sequence[date]) -> list["PreparedLog"]:
@@ -79,20 +84,28 @@ class PreparedLog:
             log.users = summaries.selectExpr("user_id", f"n_recent_{at} AS n_recent", f"last_s_{at} AS last_s").dropna()
         return logs
 
+    @shared_property
+    def _overview(self) -> Row:
+        digest = content_digest(self.purchases.columns)
+        return self.purchases.agg(F.max("epoch_s").alias("latest"), digest.alias("fingerprint")).first()
+
     @shared_property
     def latest(self) -> int:
         """The time of the latest purchase."""
-        return latest_time(self.purchases)
+        return self._overview.latest or 0
 
     @property
     def as_of(self) -> date:
         """The day from which the best-seller periods count back."""
-        return self.rules.as_of or day_of(self.latest)
+        last_day = day_of(self.latest)
+        if self.rules.as_of == CLOSED_LOG.as_of and last_day > CLOSED_LOG.as_of:
+            warnings.warn(f"pools count back from {CLOSED_LOG.as_of} but the log ends on {last_day}; pass other rules")
+        return self.rules.as_of or last_day
 
     @shared_property
     def fingerprint(self) -> str:
         """Identifies the purchases, so that nothing stored from other data is reused."""
-        return fingerprint(self.purchases)
+        return self._overview.fingerprint
 
     @property
     def is_recent(self) -> Column:
@@ -110,6 +123,11 @@ class PreparedLog:
         summary = [F.count_if(self.is_recent).alias("n_recent"), F.max("epoch_s").alias("last_s")]
         return materialize(self.purchases.groupBy("user_id").agg(*summary))
 
+    @shared_property
+    def pairs(self) -> DataFrame:
+        """The pair summary of all purchases, counted by pool period. The recent ones are its history."""
+        return summarise_pairs(self.purchases, pool_counts(self.as_of), self.is_recent, self.rules.active_purchases)
+
     @property
     def dormant_users(self) -> DataFrame:
         """(user_id, last_s) of the users without recent purchases."""
@@ -121,7 +139,8 @@ class PreparedLog:
         if not self.rules.remove_outliers:
             return None
         counts = self.users.where(F.col("n_recent") > 0).select(F.col("n_recent").alias("n_purchases"))
-        return Spread.of(count_histogram(counts)).sigma_threshold(self.rules.sigma)
+        spread, width = Spread.of(count_histogram(counts)), self.rules.quartile_width
+        return spread.sigma_threshold(self.rules.sigma) if width is None else spread.quartile_threshold(width)
 
     @property
     def _is_heavy(self) -> Column:
@@ -132,16 +151,21 @@ class PreparedLog:
         """(user_id, n_recent) of the outliers. Stored, so that joins know its true, small size."""
         return materialize(self.users.where(self._is_heavy).drop("last_s").hint("rebalance"))
 
+    @property
+    def _user_counts(self) -> DataFrame:
+        return self.users.select("user_id", F.col("n_recent").alias("count"))
+
     def flag_outliers(self, rows: DataFrame) -> DataFrame:
         """Add ``is_outlier`` to any rows with a ``user_id``."""
-        matched = lookup(rows, self.outliers.select("user_id", F.lit(True).alias("is_outlier")), "user_id", "left")
+        flags = self.outliers.select("user_id", F.lit(True).alias("is_outlier"))
+        matched = lookup(rows, flags, "user_id", "left", self._user_counts)
         return matched.withColumn("is_outlier", F.col("is_outlier").isNotNull())
 
     def without_outliers(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``user_id`` is no outlier's."""
         if self.threshold is None:
             return rows
-        return lookup(rows, self.outliers.select("user_id"), "user_id", "left_anti")
+        return lookup(rows, self.outliers.select("user_id"), "user_id", "left_anti", self._user_counts)
 
     @shared_property
     def core(self) -> DataFrame:
@@ -150,20 +174,22 @@ class PreparedLog:
 
     def with_status(self) -> DataFrame:
         """Every purchase with its ``status``: core, outlier or expired."""
-        status = F.when(F.col("is_outlier"), OUTLIER).otherwise(CORE)
-        recent = self.flag_outliers(self.recent).withColumn("status", status).drop("is_outlier")
-        return union_all([recent, self.purchases.where(~self.is_recent).withColumn("status", F.lit(EXPIRED))])
+        status = F.when(~self.is_recent, EXPIRED).when(F.col("is_outlier"), OUTLIER).otherwise(CORE)
+        return self.flag_outliers(self.purchases).withColumn("status", status).drop("is_outlier")
 
     @shared_property
     def _core_latest(self) -> int:
         return latest_time(self.users.where((F.col("n_recent") > 0) & ~self._is_heavy), "last_s")
 
-    def segments(self, users: DataFrame | None = None) -> DataFrame:
-        """(user_id, segment, n_recent) for every user of the log, or for the given distinct users, known or not."""
-        summary, recent = self.users, self.recent
+    def segments(self, users: DataFrame | None = None, recent: DataFrame | None = None) -> DataFrame:
+        """(user_id, segment, n_recent) for every user of the log, or for the given distinct users, known or not.
+
+        ``recent`` may stand in for the recent purchases, to spare the log a scan.
+        """
+        summary, recent = self.users, self.recent if recent is None else recent
         if users is not None:
             summary = users.join(prefilter(summary, users, "user_id"), "user_id", "left").fillna(0, ["n_recent"])
             recent = prefilter(recent, users, "user_id")
         segment = F.when(self._is_heavy, OUTLIER).when(F.col("n_recent") == 0, NEW_USER).otherwise(F.col("segment"))
-        labelled = with_activity(summary, recent, self._core_latest)
+        labelled = with_activity(summary, recent, self._core_latest, self.rules)
         return labelled.select("user_id", segment.alias("segment"), "n_recent")

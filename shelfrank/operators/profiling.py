@@ -1,6 +1,8 @@
 """Summaries of a whole table: its columns, its purchase times, and a digest of its content."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.aggregates import total
@@ -36,7 +38,12 @@ def describe_times(per_second: DataFrame) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> str:
     """A digest of the rows' content that ignores their order but not how often each occurs."""
-    digest = F.xxhash64(*rows.columns)
+    return rows.agg(content_digest(rows.columns)).first()[0]
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """The aggregate behind :func:`fingerprint`."""
+    digest = F.xxhash64(*columns)
     # Sums of 21-bit pieces stay within 64 bits for trillions of rows.
     pieces = [F.sum(F.shiftrightunsigned(digest, shift).bitwiseAND(2**21 - 1)) for shift in (0, 21, 42)]
-    return "-".join(str(value) for value in rows.agg(F.count("*"), *pieces).first())
+    return F.concat_ws("-", F.count("*"), *pieces)

@@ -83,6 +83,27 @@ def pick_slots(picked: DataFrame) -> DataFrame:
     return slots.select("user_id", (F.col("index") + 1).alias("slot"), "pick.*")
 
 
+def best_users(products: DataFrame, users: DataFrame, n: int, history: DataFrame) -> DataFrame:
+    """Each product's ``n`` highest-scoring users outside ``history``, as the user's row with product_id, slot, score.
+
+    This is the same search with the sides swapped. For that, products get numbers and users get names that sort as
+    their ids do, so that ties go to the smaller user.
+    """
+    name = F.lpad(F.hex(F.col("user_id").bitwiseXOR(-(2**63))), 16, "0")
+    users = materialize(users.withColumn("name", name))
+    products = materialize(products.withColumn("number", F.monotonically_increasing_id()))
+    bought = lookup(history, products.select("product_id", "number"), "product_id")
+    picked = with_best_products(
+        products.select(F.col("number").alias("user_id"), F.col("product_id").alias("asker"), "features"),
+        users.select(F.col("name").alias("product_id"), "features"),
+        n,
+        bought.select(F.col("number").alias("user_id"), name.alias("product_id")),
+    )
+    picks = materialize(picked).select("asker", F.posexplode("picks").alias("index", "pick"))
+    slots = picks.selectExpr("asker AS product_id", "index + 1 AS slot", "pick.product_id AS name", "pick.score")
+    return lookup(slots, users.drop("features"), "name").drop("name")
+
+
 def _also_avoiding(users: DataFrame, history: DataFrame | None, keys: list[str]) -> DataFrame:
     """Extend ``avoid`` by a history that has been cut to one block of products per key, and so is bounded."""
     if history is None:

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import shared_property
-from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, product_sales, slot_pools
+from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, pool_totals, slot_pools
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.joins import prefilter, union_all
+from shelfrank.operators.pairs import history_of, timed_history_of
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.operators.scoring import PICKS_TYPE, with_best_products
 from shelfrank.scratch import summary_frame
-from shelfrank.settings import ACTIVE, BASELINE, BY_SEGMENT, HYBRID, INACTIVE, LIST_LENGTH, MODEL_SLOTS, NEW_USER
+from shelfrank.settings import ACTIVE, BASELINE, BY_SEGMENT, HYBRID, INACTIVE, LIST_LENGTH, NEW_USER
 
 
-def blend(lists: DataFrame, history: DataFrame, model: FactorModel) -> DataFrame:
+def blend(lists: DataFrame, history: DataFrame, model: FactorModel, n_slots: int) -> DataFrame:
     """Put model picks in front of the best-seller lists of the active and inactive users whom the model knows.
 
     The picks avoid the user's ``history`` and all five best-sellers, including those that are pushed off the list.
@@ -27,7 +28,13 @@ def blend(lists: DataFrame, history: DataFrame, model: FactorModel) -> DataFrame
     users = lists.withColumnRenamed("products", "best_sellers")
     users = users.join(model.users.select("user_id", "features"), "user_id", "left")
     users = users.withColumn("features", F.when(F.col("segment").isin(ACTIVE, INACTIVE), F.col("features")))
-    picked = with_best_products(users, model.products, MODEL_SLOTS, history, avoid=F.col("best_sellers"))
+    picked = with_best_products(users, model.products, max(n_slots, 1), history, avoid=F.col("best_sellers"))
+    return lead_with_picks(picked, n_slots)
+
+
+def lead_with_picks(lists: DataFrame, n_slots: int) -> DataFrame:
+    """Keep at most ``n_slots`` of the ``picks``, and fill ``products`` with them and then the ``best_sellers``."""
+    picked = lists.withColumn("picks", F.slice("picks", 1, n_slots))
     return picked.withColumn("products", F.slice(F.concat("picks.product_id", "best_sellers"), 1, LIST_LENGTH))
 
 
@@ -37,14 +44,14 @@ def to_slots(lists: DataFrame, keep: Sequence[str] = ("user_id",)) -> DataFrame:
     return entries.withColumn("slot", F.col("slot") + 1)
 
 
-def explain_slots(lists: DataFrame) -> DataFrame:
-    """(user_id, slot, segment, source, product_id, score), where ``source`` is a pool letter or ``model``."""
+def explain_slots(lists: DataFrame, picker: str = "model") -> DataFrame:
+    """(user_id, slot, segment, source, product_id, score), where ``source`` is a pool letter or the ``picker``."""
     if "picks" not in lists.columns:
         lists = lists.withColumn("picks", F.array().cast(PICKS_TYPE))
     lists = lists.withColumns({"scores": F.col("picks.score"), "letters": slot_pools()})
     slots = to_slots(lists, ["user_id", "segment", "scores", "letters"])
     index = F.col("slot") - 1
-    source, score = F.coalesce(F.get("letters", index - F.size("scores")), F.lit("model")), F.get("scores", index)
+    source, score = F.coalesce(F.get("letters", index - F.size("scores")), F.lit(picker)), F.get("scores", index)
     return slots.select("user_id", "slot", "segment", source.alias("source"), "product_id", score.alias("score"))
 
 
@@ -57,29 +64,23 @@ class ListBuilder:
 
     def baseline(self) -> DataFrame:
         """The all-time best-sellers that each user never bought. Neither filter of the log applies."""
-        users = self.log.purchases.select("user_id").distinct() if self.users is None else self.users
-        history = self._of_users(self.log.purchases)
+        users = self.log.pairs.select("user_id").distinct() if self.users is None else self.users
+        history = self._of_users(self.log.pairs)
         return best_seller_lists(users.withColumn("segment", F.lit(BASELINE)), history, self._unfiltered_pools)
 
     def by_segment(self) -> DataFrame:
         """The core's best-sellers that each user has not bought recently, mixed as the user's segment prescribes."""
-        users = self.log.segments(self.users).select("user_id", "segment")
-        return best_seller_lists(users, self._of_users(self.log.recent), self._core_pools)
+        users = self.log.segments(self.users, timed_history_of(self.log.pairs)).select("user_id", "segment")
+        return best_seller_lists(users, self._history, self._core_pools)
 
     def hybrid(self, model: FactorModel) -> DataFrame:
         """The lists by segment with the model's picks in front; see :func:`blend`."""
         model = model._replace(users=self._of_users(model.users))
-        return blend(self.by_segment(), self._of_users(self.log.recent), model)
+        return blend(self.by_segment(), self._history, model, self.log.rules.model_slots)
 
     def every_strategy(self, model: FactorModel) -> DataFrame:
-        """(user_id, strategy, products): three lists per user. The blend brings the lists by segment with it."""
-        both = F.create_map(F.lit(BY_SEGMENT), "best_sellers", F.lit(HYBRID), "products")
-        return union_all(
-            [
-                self.baseline().select("user_id", F.lit(BASELINE).alias("strategy"), "products"),
-                self.hybrid(model).select("user_id", F.explode(both).alias("strategy", "products")),
-            ]
-        )
+        """(user_id, strategy, products): three lists per user."""
+        return _by_strategy(self.baseline(), self.hybrid(model))
 
     def for_strangers(self) -> DataFrame:
         """What :meth:`every_strategy` gives anyone whom the log does not know, under a null ``user_id``."""
@@ -94,16 +95,48 @@ class ListBuilder:
 
     @shared_property
     def _unfiltered_pools(self) -> Pools:
-        return find_pools(product_sales(self.log.purchases, self.log.as_of), self.log.rules.pool_size)
+        return self._pools_of(self.log.pairs)
 
     @shared_property
     def _core_pools(self) -> Pools:
-        return find_pools(product_sales(self.log.core, self.log.as_of), self.log.rules.pool_size)
+        return self._pools_of(self.log.without_outliers(self.log.pairs.where("is_history")))
+
+    @property
+    def _history(self) -> DataFrame:
+        return self._of_users(history_of(self.log.pairs))
+
+    def _pools_of(self, pairs: DataFrame) -> Pools:
+        return find_pools(pairs.groupBy("product_id").agg(*pool_totals()), self.log.rules.pool_size)
 
     def _of_users(self, rows: DataFrame) -> DataFrame:
         return rows if self.users is None else prefilter(rows, self.users, "user_id")
 
 
+def requested_lists(log: PreparedLog, wanted: DataFrame, model: FactorModel) -> DataFrame:
+    """(user_id, strategy, products) for at least the distinct (user_id, strategy) rows that are ``wanted``.
+
+    Only the users who want the blend are scored, and only those who want the baseline get one.
+    """
+
+    def wanting(*strategies: str) -> DataFrame:
+        return wanted.where(F.col("strategy").isin(*strategies)).select("user_id")
+
+    model = model._replace(users=model.users.join(wanting(HYBRID), "user_id", "left_semi"))
+    blended = ListBuilder(log, wanting(BY_SEGMENT, HYBRID).distinct()).hybrid(model)
+    return _by_strategy(ListBuilder(log, wanting(BASELINE)).baseline(), blended)
+
+
+def _by_strategy(baseline: DataFrame, blended: DataFrame) -> DataFrame:
+    """(user_id, strategy, products). The blend brings the lists by segment with it."""
+    both = F.create_map(F.lit(BY_SEGMENT), "best_sellers", F.lit(HYBRID), "products")
+    return union_all(
+        [
+            baseline.select("user_id", F.lit(BASELINE).alias("strategy"), "products"),
+            blended.select("user_id", F.explode(both).alias("strategy", "products")),
+        ]
+    )
+
+
 def slot_changes(old_slots: DataFrame, new_lists: DataFrame) -> DataFrame:
     """(user_id, slot, change, old_product_id, new_product_id) for the slots that the new lists add or fill otherwise.
 

@@ -8,7 +8,7 @@ from shelfrank.operators import estimates
 from shelfrank.operators.joins import union_labelled
 from shelfrank.plans.exploration import entity_counts
 from shelfrank.plans.preparation import open_log
-from shelfrank.settings import MODEL_SLOTS, SEED, Rules
+from shelfrank.settings import CLOSED_LOG, MODEL_SLOTS, SEED, Rules
 from shelfrank.sources.inputs import read_purchases
 from shelfrank.sources.models import read_saved_model
 
@@ -28,7 +28,7 @@ def approx_count_quantiles(
 
 
 def approx_best_sellers(
-    spark: SparkSession, data_dir: str, *, min_share: float = 0.004, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.004, rules: Rules = CLOSED_LOG
 ) -> DataFrame:
     """The products that hold at least ``min_share`` of a period's purchases, with estimated counts."""
     log = open_log(spark, data_dir, rules)

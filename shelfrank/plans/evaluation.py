@@ -18,6 +18,7 @@ from shelfrank.scratch import materialize, summary_frame
 from shelfrank.settings import (
     BASELINE,
     BY_SEGMENT,
+    CLOSED_LOG,
     HYBRID,
     LIST_LENGTH,
     MAIN_SPLIT,
@@ -39,7 +40,7 @@ WITHOUT_TRAINING = (BASELINE, BY_SEGMENT, SAVED_MODEL)
 
 
 def open_evaluator(
-    spark: SparkSession, data_dir: str, output_dir: str | None, split: Split = MAIN_SPLIT, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, output_dir: str | None, split: Split = MAIN_SPLIT, rules: Rules = CLOSED_LOG
 ) -> Evaluator:
     """An evaluator of the data folder's purchases that keeps its ground truth, models and results in ``output_dir``."""
     return Evaluator(open_holdout(spark, data_dir, split, rules), Workspace(spark, output_dir))
@@ -84,17 +85,18 @@ def evaluate(
 
 def evaluate_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the all-time best-sellers on the main holdout."""
-    return evaluate(spark, data_dir, output_dir, strategies=[BASELINE]).drop("rmse")
+    return evaluate(spark, data_dir, output_dir, strategies=[BASELINE], rules=CLOSED_LOG).drop("rmse")
 
 
 def evaluate_by_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the best-sellers by segment on the main holdout."""
-    return evaluate(spark, data_dir, output_dir, strategies=[BY_SEGMENT]).drop("rmse")
+    return evaluate(spark, data_dir, output_dir, strategies=[BY_SEGMENT], rules=CLOSED_LOG).drop("rmse")
 
 
 def evaluate_short_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quick evaluation: every strategy that needs no training, on the final calendar year only."""
-    return evaluate(spark, data_dir, output_dir, strategies=WITHOUT_TRAINING, split=SHORT_SPLIT).drop("rmse")
+    scores = evaluate(spark, data_dir, output_dir, strategies=WITHOUT_TRAINING, split=SHORT_SPLIT, rules=CLOSED_LOG)
+    return scores.drop("rmse")
 
 
 def evaluate_with_fresh_pools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,8 +112,7 @@ def evaluate_with_fresh_pools(spark: SparkSession, data_dir: str, output_dir: st
 def evaluate_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the blend with the saved model, and count the returning users who get a pick from it."""
     score = open_evaluator(spark, data_dir, output_dir).score_model(SAVED_MODEL, read_saved_model(spark, data_dir))
-    n_modelled = score.lists.where(F.size("picks") > 0).count()
-    table = _score_table(spark, [score]).withColumn("n_modelled", F.lit(n_modelled).cast("bigint"))
+    table = _score_table(spark, [score]).withColumn("n_modelled", F.lit(score.n_modelled).cast("bigint"))
     return table.select("model_name", "n_users", "n_modelled", "cohort_map", "n_dormant", "map_at_5")
 
 
@@ -123,7 +124,7 @@ def evaluate_hybrid(
     split: Split = MAIN_SPLIT,
     include_rmse: bool = False,
     params: AlsParams = AlsParams(),
-    rules: Rules = Rules(),
+    rules: Rules = CLOSED_LOG,
 ) -> DataFrame:
     """Train on the past, record the blend's score, and return every returning user's list and average precision."""
     evaluator = open_evaluator(spark, data_dir, output_dir, split, rules)
@@ -164,7 +165,7 @@ def evaluate_on_sample(
     seed: int = SEED,
     split: Split = MAIN_SPLIT,
     params: AlsParams = AlsParams(),
-    rules: Rules = Rules(),
+    rules: Rules = CLOSED_LOG,
 ) -> DataFrame:
     """Score strategies on a sample of returning and dormant users, building lists only for those drawn.
 
@@ -173,7 +174,7 @@ def evaluate_on_sample(
     started = monotonic()
     evaluator = open_evaluator(spark, data_dir, output_dir, split, rules)
     cohort = evaluator.truth.cohort
-    draws = materialize(draw_evaluation_sample(cohort, evaluator.holdout.log.dormant_users, sample_size, seed))
+    draws = materialize(draw_evaluation_sample(cohort, evaluator.holdout.log, sample_size, seed))
     drawn = materialize(cohort.join(draws, "user_id", "left_semi"))
     lists = lists_by_strategy(evaluator, data_dir, drawn, strategies, params)
     n_dormant = draws.where(F.col("kind") == "dormant").count()

@@ -4,6 +4,9 @@ from shelfrank.plans.holdout_sql import holdout
 from shelfrank.plans.preparation_sql import active_users_of, pools_of
 from shelfrank.plans.recommendation_sql import best_seller_slots, blended_slots
 
+# The dormant users who count with the users of an aggregation.
+N_DORMANT = "CASE WHEN EXISTS (FROM log ANTI JOIN recent USING (user_id)) THEN count(*) * 15 // 100 ELSE 0 END"
+
 
 def precision_of(slots: str, key: str = "user_id", actual: str = "actual") -> str:
     """(key, n_actual, n_hits, ap) per list, from one row per slot and the distinct pairs that were really bought."""
@@ -42,9 +45,7 @@ def strategy_slots(split: str = "eval", as_of: str = "TIMESTAMP '2014-06-25'") -
 
 def _score(strategy: str) -> str:
     return f"""
-    SELECT '{strategy}' AS model_name, count(*) AS n_users, avg(ap) AS cohort_map,
-           CASE WHEN EXISTS (FROM log ANTI JOIN recent USING (user_id))
-                THEN count(*) * 15 // 100 ELSE 0 END AS n_dormant
+    SELECT '{strategy}' AS model_name, count(*) AS n_users, avg(ap) AS cohort_map, {N_DORMANT} AS n_dormant
     FROM ({precision_of(strategy)})"""
 
 

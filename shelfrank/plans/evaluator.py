@@ -6,19 +6,22 @@ from time import monotonic
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.concurrency import shared_property
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.holdout import GroundTruth, Holdout
 from shelfrank.operators.metrics import average_precision, precision_summary, prediction_error
 from shelfrank.scratch import materialize
-from shelfrank.settings import DORMANT_PERCENT, AlsParams
+from shelfrank.settings import AlsParams
 from shelfrank.sources.models import ModelStore, StoredModel, model_name
 from shelfrank.sources.results import ResultLog, load_or_build_truth
 from shelfrank.sources.tables import Workspace
 
 MAP, RMSE = "map", "rmse"
 METRICS = (MAP, RMSE)
+# Scores that differ by no more than this are equally good.
+SCORE_TOLERANCE = 1e-9
 
 
 class Score(NamedTuple):
@@ -29,6 +32,8 @@ class Score(NamedTuple):
         cohort_map: The mean average precision of the ``n_users`` returning users.
         n_dormant: The dormant users counted with them, who get lists too but buy nothing and so score 0.
         rmse: The model's clipped error on the ``n_pairs`` bought pairs that it can score.
+        n_hits: The slots that hold a product which was then bought.
+        n_modelled: The users with a model pick.
     """
 
     model_name: str
@@ -38,6 +43,8 @@ class Score(NamedTuple):
     n_dormant: int | None = None
     n_pairs: int | None = None
     rmse: float | None = None
+    n_hits: int | None = None
+    n_modelled: int | None = None
 
     @property
     def map_at_5(self) -> float | None:
@@ -45,6 +52,14 @@ class Score(NamedTuple):
         return self.cohort_map * self.n_users / (self.n_users + self.n_dormant) if self.n_users else None
 
 
+def measure_lists(name: str, lists: DataFrame, actual: DataFrame) -> Score:
+    """Score one list per user against distinct (user_id, product_id) pairs, counting no dormant users."""
+    is_modelled = F.size("picks") > 0 if "picks" in lists.columns else F.lit(False)
+    scored = average_precision(lists.select("user_id", is_modelled.alias("is_modelled"), "products"), actual)
+    summary = scored.agg(*precision_summary(), F.count_if("is_modelled").alias("n_modelled")).first()
+    return Score(name, lists, n_dormant=0, **summary.asDict())
+
+
 class Evaluator:
     """Scores strategies for a holdout's whole cohort, and records each result in the workspace."""
 
@@ -66,18 +81,24 @@ class Evaluator:
         """The average precision of each list. ``keys`` tell a user's lists apart or are to be kept."""
         return average_precision(lists.select("user_id", *keys, "products"), self.truth.actual)
 
+    def score_lists(self, name: str, lists: DataFrame) -> Score:
+        """Score one list for each of some cohort users, without recording it."""
+        score = measure_lists(name, lists, self.truth.actual)
+        dormant_percent = self.holdout.log.rules.dormant_percent if self._has_dormant_users else 0
+        return score._replace(n_dormant=score.n_users * dormant_percent // 100)
+
     def score_best_sellers(self, strategy: str) -> Score:
         """Score ``baseline`` or ``only_custom_BS``."""
         started = monotonic()
         lists = self.holdout.best_seller_lists(self.truth.cohort, strategy)
-        return self.record(self._score_lists(strategy, lists), started)
+        return self.record(self.score_lists(strategy, lists), started)
 
     def score_model(self, name: str, model: FactorModel, metrics: Sequence[str] = (MAP,)) -> Score:
         """Score the lists blended with a model, the model's own predictions, or both."""
         started = monotonic()
         score = Score(name)
         if MAP in metrics:
-            score = self._score_lists(name, materialize(self.holdout.blended_lists(self.truth.cohort, model)))
+            score = self.score_lists(name, materialize(self.holdout.blended_lists(self.truth.cohort, model)))
         if RMSE in metrics:
             error = prediction_error(model.predict(self._test_pairs)).first()
             score = score._replace(n_pairs=error.n_pairs, rmse=error.rmse)
@@ -102,8 +123,3 @@ class Evaluator:
     @shared_property
     def _has_dormant_users(self) -> bool:
         return not self.holdout.log.dormant_users.isEmpty()
-
-    def _score_lists(self, name: str, lists: DataFrame) -> Score:
-        n_users, _, cohort_map = self.precision(lists).agg(*precision_summary()).first()
-        n_dormant = n_users * DORMANT_PERCENT // 100 if self._has_dormant_users else 0
-        return Score(name, lists, n_users, cohort_map, n_dormant)

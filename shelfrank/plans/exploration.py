@@ -25,7 +25,7 @@ from shelfrank.operators.profiling import describe_times, profile_columns
 from shelfrank.operators.ranking import top_k
 from shelfrank.plans.preparation import open_log
 from shelfrank.scratch import materialize
-from shelfrank.settings import Rules
+from shelfrank.settings import CLOSED_LOG, Rules
 from shelfrank.sources.inputs import PURCHASE_COLUMNS, read_purchases, read_raw_log
 from shelfrank.sources.tables import Workspace
 
@@ -84,7 +84,7 @@ def top_users_and_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_ids(entity_counts(read_purchases(spark, data_dir)))
 
 
-def top_sellers_by_period(spark: SparkSession, data_dir: str, *, rules: Rules = Rules()) -> DataFrame:
+def top_sellers_by_period(spark: SparkSession, data_dir: str, *, rules: Rules = CLOSED_LOG) -> DataFrame:
     """The five best-sellers of all time, of the last three months and of the last week."""
     log = open_log(spark, data_dir, rules)
     return _top_sellers(product_sales(log.purchases, log.as_of))
@@ -123,7 +123,7 @@ def purchases_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploration_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = CLOSED_LOG
 ) -> DataFrame:
     """Write every report as a table, replacing the last run's, and return the (section, label, n) chart figures.
 

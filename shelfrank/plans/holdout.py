@@ -9,11 +9,11 @@ from shelfrank.functions.arrays import or_empty
 from shelfrank.functions.times import utc_time
 from shelfrank.operators.holdout import Holdout
 from shelfrank.operators.joins import union_labelled
-from shelfrank.operators.preparation import products_by_user
+from shelfrank.operators.preparation import PreparedLog, products_by_user
 from shelfrank.operators.sampling import draw_with_replacement, draw_without_replacement
 from shelfrank.plans.preparation import open_log
 from shelfrank.scratch import materialize
-from shelfrank.settings import DORMANT_PERCENT, MAIN_SPLIT, SAMPLE_SIZE, SEED, SHORT_SPLIT, Rules, Split
+from shelfrank.settings import MAIN_SPLIT, SAMPLE_SIZE, SEED, SHORT_SPLIT, Rules, Split
 from shelfrank.sources.results import load_or_build_truth
 from shelfrank.sources.tables import Workspace
 
@@ -65,11 +65,12 @@ def build_ground_truth(
     return bought.select("user_id", or_empty("actual").alias("actual"))
 
 
-def draw_evaluation_sample(cohort: DataFrame, dormant: DataFrame, size: int, seed: int) -> DataFrame:
-    """(kind, draw_no, user_id): ``size`` different cohort users, and 15% as many dormant users with replacement."""
+def draw_evaluation_sample(cohort: DataFrame, log: PreparedLog, size: int, seed: int) -> DataFrame:
+    """(kind, draw_no, user_id): ``size`` different cohort users, and their share of dormant ones with replacement."""
+    n_dormant = size * log.rules.dormant_percent // 100
     draws = {
         "cohort": draw_without_replacement(cohort.select("user_id"), size, seed),
-        "dormant": draw_with_replacement(dormant.select("user_id"), size * DORMANT_PERCENT // 100, seed),
+        "dormant": draw_with_replacement(log.dormant_users.select("user_id"), n_dormant, seed),
     }
     return union_labelled("kind", {kind: drawn.select("draw_no", "user_id") for kind, drawn in draws.items()})
 
@@ -85,4 +86,4 @@ def sample_evaluation_users(
 ) -> DataFrame:
     """A repeatable sample of returning and dormant users to evaluate on."""
     holdout = open_holdout(spark, data_dir, split, rules)
-    return draw_evaluation_sample(materialize(holdout.returning_users()), holdout.log.dormant_users, sample_size, seed)
+    return draw_evaluation_sample(materialize(holdout.returning_users()), holdout.log, sample_size, seed)

@@ -16,7 +16,7 @@ from shelfrank.operators.activity import last_purchases
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.operators.strategies import ListBuilder, slot_changes, to_slots
 from shelfrank.scratch import materialize
-from shelfrank.settings import Rules
+from shelfrank.settings import CLOSED_LOG, Rules
 from shelfrank.sources.inputs import (
     MERGED_LOG,
     PURCHASE_COLUMNS,
@@ -28,6 +28,7 @@ from shelfrank.sources.inputs import (
 from shelfrank.sources.lines import accepted, outcome
 from shelfrank.sources.tables import Merge, Table, Workspace
 
+MERGED_LOG_PARTITIONS = ["outcome", "sent_day"]
 # Counts add up and the later purchase wins, in whatever order the batches came.
 ACTIVITY_MERGE = Merge(
     ["user_id"],
@@ -40,7 +41,7 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Afterwards ``output_dir`` can serve as the other jobs' data folder.
     """
-    log = Workspace(spark, output_dir).table(MERGED_LOG, partition_by=["outcome"])
+    log = Workspace(spark, output_dir).table(MERGED_LOG, MERGED_LOG_PARTITIONS)
     if not log.exists():
         never_sent = {"feed_id": F.lit(None).cast("bigint"), "sent_day": F.lit(None).cast("date")}
         log.replace(_as_log_rows(read_purchases(spark, data_dir).withColumns(never_sent)))
@@ -82,7 +83,7 @@ def upsert_user_activity(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def refresh_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = CLOSED_LOG
 ) -> DataFrame:
     """Bring the stored lists by segment up to date with the feed, and return the slots that changed.
 

@@ -10,7 +10,16 @@ from shelfrank.operators.preparation import product_dictionary
 from shelfrank.plans.preparation import open_log
 from shelfrank.settings import MAIN_SPLIT, Rules, Split
 from shelfrank.sources.inputs import INGESTED_LOG, read_input
-from shelfrank.sources.lines import PURCHASE_LINE, RATING_LINE, accepted, is_good, parse_lines, read_lines, screen_lines
+from shelfrank.sources.lines import (
+    PURCHASE_LINE,
+    RATING_LINE,
+    accepted,
+    is_good,
+    list_files,
+    parse_lines,
+    read_lines,
+    screen_lines,
+)
 from shelfrank.sources.ratings import read_ratings, write_ratings
 from shelfrank.sources.tables import Workspace
 
@@ -21,14 +30,17 @@ def screen_purchase_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_log_files(spark: SparkSession, log_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn a folder of ``seconds;user;product`` files into the typed purchase table, and return its rows.
+    """Add a folder's new ``seconds;user;product`` files to the typed purchase table, and return all its rows.
 
-    Bad lines go to the table's quarantine with their file and reason, in the same pass and the same commit. A rerun
-    replaces both, so it adds nothing twice. Afterwards ``output_dir`` can serve as the other jobs' data folder.
+    Bad lines go to the table's quarantine with their file and reason, in the same pass and the same commit. That
+    commit also names its files, which are never opened again: a rerun adds nothing, and a file must not change once it
+    is delivered. Afterwards ``output_dir`` can serve as the other jobs' data folder.
     """
     table = Workspace(spark, output_dir).table(INGESTED_LOG, partition_by=["outcome"])
-    stored = table.replace(screen_purchase_lines(read_lines(spark, log_dir)))
-    return accepted(stored).select("ts", "user_id", "product_id")
+    new_files = sorted(list_files(spark, log_dir) - table.sources())
+    if new_files or not table.exists():
+        table.append(screen_purchase_lines(read_lines(spark, log_dir, only=new_files)), sources=new_files)
+    return accepted(table.read()).select("ts", "user_id", "product_id")
 
 
 def audit_log_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import utc_time
+from shelfrank.operators.activity import latest_time
 from shelfrank.operators.best_sellers import product_sales, rank_pools
 from shelfrank.operators.counts import Spread, count_by, count_histogram, threshold_effects
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.preparation import PreparedLog, bought_pairs, product_dictionary, products_by_user
 from shelfrank.scratch import materialize
-from shelfrank.settings import Rules
+from shelfrank.settings import CLOSED_LOG, Rules
 from shelfrank.sources.inputs import read_purchases
 from shelfrank.sources.tables import Workspace
 
@@ -37,9 +38,14 @@ def prepare_purchases(
     """
     workspace = Workspace(spark, output_dir)
     log = open_log(spark, data_dir, rules)
+    # One pass gives the dictionary, the hot products and the end of the log.
+    products = log.purchases.groupBy("product_id").agg(F.count("*").alias("count"), F.max("epoch_s").alias("epoch_s"))
+    products = materialize(products)
+    log.latest = latest_time(products)
+    dictionary = workspace.table("product_dictionary").replace(product_dictionary(products))
     workspace.table("outlier_users").replace(log.outliers.select("user_id"))
     workspace.table("dormant_users").replace(log.dormant_users.select("user_id"))
-    coded = lookup(log.with_status(), encode_products(spark, data_dir, workspace.root), "product_id")
+    coded = lookup(log.with_status(), dictionary, "product_id", counts=products)
     prepared = coded.select(utc_time().alias("ts"), "user_id", "product_id", "item", F.lit(1).alias("rating"), "status")
     return workspace.table("prepared_purchases", partition_by=["status"]).replace(prepared)
 
@@ -67,7 +73,7 @@ def user_history(spark: SparkSession, data_dir: str, *, rules: Rules = Rules())
     return histories.withColumn("n_products", F.size("products").cast("bigint"))
 
 
-def best_seller_pools(spark: SparkSession, data_dir: str, *, rules: Rules = Rules()) -> DataFrame:
+def best_seller_pools(spark: SparkSession, data_dir: str, *, rules: Rules = CLOSED_LOG) -> DataFrame:
     """The core's best-sellers overall (A), of the last three months (Q) and of the last week (W)."""
     log = open_log(spark, data_dir, rules)
     return rank_pools(product_sales(log.core, log.as_of), rules.pool_size)

@@ -8,24 +8,28 @@ log AS (
     WHERE epoch_s IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
 )"""
 
+# The two thresholds for heavy buyers.
+SIGMA_CUT = "avg(n) + 7 * stddev_pop(n)"
+QUARTILE_CUT = "quantile_cont(n, 0.75) + 5 * (quantile_cont(n, 0.75) - quantile_cont(n, 0.25))"
+
 # Needs a table named log.
-FILTERS = """
+FILTERS = f"""
 recent AS (SELECT * FROM log WHERE ts >= (SELECT max(ts) - INTERVAL 1 YEAR FROM log)),
 recent_counts AS (SELECT user_id, count(*) AS n FROM recent GROUP BY user_id),
-cut AS (SELECT avg(n) + 7 * stddev_pop(n) AS threshold FROM recent_counts),
+cut AS (SELECT {SIGMA_CUT} AS threshold FROM recent_counts),
 outliers AS (SELECT * FROM recent_counts WHERE n > (SELECT threshold FROM cut)),
 core AS (SELECT * FROM recent WHERE user_id NOT IN (SELECT user_id FROM outliers))"""
 
 PREPARED = f"{LOG}, {FILTERS}"
 
 
-def active_users_of(rows: str) -> str:
-    """The users with three distinct purchases in the last three months of a table."""
+def active_users_of(rows: str, min_pairs: int = 3, n_months: int = 3) -> str:
+    """The users with enough distinct purchases in the last months of a table."""
     return f"""
     SELECT user_id, count(*) AS n_pairs
     FROM (SELECT DISTINCT user_id, ts, product_id FROM {rows})
-    WHERE ts > (SELECT max(ts) - INTERVAL 3 MONTH FROM {rows})
-    GROUP BY user_id HAVING count(*) >= 3"""
+    WHERE ts > (SELECT max(ts) - INTERVAL {n_months} MONTH FROM {rows})
+    GROUP BY user_id HAVING count(*) >= {min_pairs}"""
 
 
 def pools_of(rows: str, as_of: str = "TIMESTAMP '2014-06-25'", size: int = 25) -> str:

@@ -30,8 +30,8 @@ def best_seller_slots(users: str, history: str, pools: str) -> str:
     SELECT * FROM slot_5"""
 
 
-def blended_slots(best_sellers: str, history: str) -> str:
-    """(user_id, slot, segment, source, product_id, score): the saved model's two picks, then the best-seller slots."""
+def blended_slots(best_sellers: str, history: str, n_slots: int = 2) -> str:
+    """(user_id, slot, segment, source, product_id, score): the saved model's picks, then the best-seller slots."""
     return f"""
     WITH scores AS (
         SELECT user_id, product_id, {SCORE} AS score FROM saved_user_factors u, saved_product_factors p
@@ -39,7 +39,7 @@ def blended_slots(best_sellers: str, history: str) -> str:
     ),
     barred AS (SELECT user_id, product_id FROM {history} UNION SELECT user_id, product_id FROM {best_sellers}),
     picks AS (
-        SELECT user_id, min({{'loss': -score, 'product_id': product_id}}, 2) AS picks
+        SELECT user_id, min({{'loss': -score, 'product_id': product_id}}, 5)[:{n_slots}] AS picks
         FROM scores ANTI JOIN barred USING (user_id, product_id) GROUP BY user_id
     ),
     slots AS (

@@ -7,11 +7,11 @@ from itertools import product
 
 SEED = 1313
 
-# A list has five slots, of which a model fills at most the first two.
+# A list has five slots, of which a model by default fills at most the first two.
 LIST_LENGTH = 5
 MODEL_SLOTS = 2
 
-# Three distinct purchases within three months make a user active.
+# By default, three distinct purchases within three months make a user active.
 ACTIVE_PURCHASES = 3
 ACTIVE_MONTHS = 3
 
@@ -46,32 +46,53 @@ class Rules:
         remove_outliers: Keep heavy buyers out of best-seller counts and training.
         sigma: Heavy buyers lie more than this many standard deviations above the mean purchase count.
         as_of: The day from whose midnight the three-month and one-week pools count back. ``None`` follows the log's
-            last day, which is what a log that keeps growing needs.
+            last day.
         pool_size: Products in each best-seller pool.
+        quartile_width: If given, heavy buyers instead lie this many interquartile ranges above the upper quartile.
+        active_purchases: The distinct purchases that make a user active.
+        active_months: The calendar months in which they must lie.
+        model_slots: The slots at the front of a list that a model may fill.
+        outliers_as_new: Evaluate the strategies without a model as if heavy buyers were new users without history.
+        dormant_percent: Dormant users count in an evaluation at this share of the users scored.
     """
 
     only_last_year: bool = True
     remove_outliers: bool = True
     sigma: float = 7
-    as_of: date | None = date(2014, 6, 25)
+    as_of: date | None = None
     pool_size: int = 25
+    quartile_width: float | None = None
+    active_purchases: int = ACTIVE_PURCHASES
+    active_months: int = ACTIVE_MONTHS
+    model_slots: int = MODEL_SLOTS
+    outliers_as_new: bool = True
+    dormant_percent: int = DORMANT_PERCENT
 
     def __post_init__(self):
-        if self.pool_size < 1:
-            raise ValueError("pool_size must be at least 1")
+        if min(self.pool_size, self.active_purchases, self.active_months) < 1:
+            raise ValueError("pool_size, active_purchases and active_months must be at least 1")
+        if not 0 <= self.model_slots <= LIST_LENGTH:
+            raise ValueError(f"model_slots must be from 0 to {LIST_LENGTH}")
 
     @property
     def filters(self) -> dict:
         """The settings that decide which rows are used, and so whether something stored can be reused."""
-        return {"only_last_year": self.only_last_year, "sigma": float(self.sigma) if self.remove_outliers else None}
+        rule, width = ("sigma", self.sigma) if self.quartile_width is None else ("quartile", self.quartile_width)
+        return {"only_last_year": self.only_last_year, rule: float(width) if self.remove_outliers else None}
 
     def tag(self, name: str) -> str:
-        """Mark the name of something stored with the filters in force. Only an unusual sigma is spelt out."""
-        if self.remove_outliers:
+        """Mark the name of something stored with the filters in force. Only an unusual outlier rule is spelt out."""
+        if self.remove_outliers and self.quartile_width is not None:
+            name += f"_iqr{self.quartile_width:g}"
+        elif self.remove_outliers:
             name += "_out" if self.sigma == Rules.sigma else f"_out{self.sigma:g}"
         return name + "_1yr" if self.only_last_year else name
 
 
+# The standing reports on the log that was closed on this day pin their pools to it, whatever arrives late.
+CLOSED_LOG = Rules(as_of=date(2014, 6, 25))
+
+
 @dataclass(frozen=True)
 class Split:
     """A chronological holdout. Bounds are UTC midnights; starts are included, ends excluded, ``None`` is open."""
@@ -123,7 +144,8 @@ class AlsParams:
 
 
 def parameter_grid(
-    ranks: Sequence[int], iterations: Sequence[int], regs: Sequence[float], alphas: Sequence[float]
+    ranks: Sequence[int], iterations: Sequence[int], regs: Sequence[float], alphas: Sequence[float], base: AlsParams
 ) -> list[AlsParams]:
-    """Every combination of the given values, smallest first."""
-    return [AlsParams(*values) for values in sorted(set(product(ranks, iterations, regs, map(float, alphas))))]
+    """Every combination of the given values, smallest first, with the seed, blocks and trainer of ``base``."""
+    combinations = sorted(set(product(ranks, iterations, regs, map(float, alphas))))
+    return [AlsParams(*values, base.seed, base.blocks, base.trainer) for values in combinations]

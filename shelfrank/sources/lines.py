@@ -4,6 +4,7 @@ Lines are split by hand because neither format knows quoting, trimming or header
 read has to be kept with its reason rather than dropped or turned into nulls.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,9 +49,17 @@ RATING_LINE = LineFormat(
 )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_text) for every line of a text file, or of all files under a folder."""
+def list_files(spark: SparkSession, path: str) -> set[str]:
+    """The full paths of a file, or of all files under a folder, that are not empty."""
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return {file_path for (file_path,) in listing.select("_metadata.file_path").collect()}
+
+
+def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """(file_name, line_text) for every line of a file or folder, or ``only`` of some files of :func:`list_files`."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if only is not None:
+        lines = lines.where(F.col("_metadata.file_path").isin(list(only)))
     return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
 
 

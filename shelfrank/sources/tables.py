@@ -119,11 +119,11 @@ class Table(VersionedFolder):
         """Make ``rows`` the table's whole content and return them as read back."""
         return self.read_commits([self._write(rows, FULL, None)]).drop("commit")
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows, at most one per key in a keyed table. A named batch is added only once."""
+    def append(self, rows: DataFrame, batch: str | None = None, sources: Sequence[str] = ()) -> None:
+        """Add rows, at most one per key in a keyed table, and note their ``sources``. A named batch is added once."""
         if batch is not None and self.find(batch):
             return
-        self._write(rows, DELTA, batch)
+        self._write(rows, DELTA, batch, sources)
         if self.merge and len(self._current()) > DELTAS_BEFORE_COMPACTION:
             self.replace(self.read())
 
@@ -140,6 +140,10 @@ class Table(VersionedFolder):
         rows, merge = self.read_commits(folders), self.notes(folders[-1])["merge"]
         return Merge(*merge).apply(rows) if merge and len(folders) > 1 else rows.drop("commit")
 
+    def sources(self) -> set[str]:
+        """The sources that were noted with the current content."""
+        return {source for commit in self._current() for source in self.notes(commit.folder).get("sources", ())}
+
     def read_appended(self) -> DataFrame | None:
         """The rows appended since the table was last replaced, unmerged; ``None`` if nothing was."""
         folders = [commit.folder for commit in self._current() if commit.kind == DELTA]
@@ -150,8 +154,9 @@ class Table(VersionedFolder):
         schema = StructType.fromJson(self.notes(folders[-1])["schema"]).add("commit", "string")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> str:
-        with self.commit(kind, batch, {"schema": rows.schema.jsonValue(), "merge": self.merge}) as folder:
+    def _write(self, rows: DataFrame, kind: str, batch: str | None, sources: Sequence[str] = ()) -> str:
+        notes = {"schema": rows.schema.jsonValue(), "merge": self.merge, "sources": sources}
+        with self.commit(kind, batch, notes) as folder:
             rows.write.partitionBy(*self.partition_by).parquet(folder)
         return folder
 

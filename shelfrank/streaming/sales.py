@@ -38,18 +38,20 @@ def stream_weekly_best_sellers(
     """Keep the best-sellers of the seven days before every midnight.
 
     The stream counts per product and day, a seventh of the state that counting per window would need. Each batch
-    then ranks again just the windows that its days fall in.
+    then ranks again just the windows that its days fall in, from just the weeks that those cover.
     """
     workspace = Workspace(spark, output_dir)
-    daily_sales = workspace.table("daily_sales", merge=Merge(["day", "product_id"]))
+    daily_sales = workspace.table("daily_sales", partition_by=["week"], merge=Merge(["week", "day", "product_id"]))
     pools = workspace.table("weekly_pools", merge=Merge(["window_end", "pool_rank"]))
+    week = F.trunc("day", "week")
 
     def update(changed: DataFrame, batch: str) -> None:
-        daily_sales.append(changed, batch)
+        daily_sales.append(changed.withColumn("week", week).hint("rebalance", "week"), batch)
         # Both are sets of calendar days, small enough to broadcast whatever was sold.
         windows = changed.select(_days_from("day", 1).alias("window_end")).distinct()
         days = windows.select(_days_from("window_end", -WINDOW_DAYS).alias("day")).distinct()
-        sales = daily_sales.read().join(F.broadcast(days), "day", "left_semi")
+        weeks = [first_day for (first_day,) in days.select(week).distinct().collect()]
+        sales = daily_sales.read().where(F.col("week").isin(weeks)).join(F.broadcast(days), "day", "left_semi")
         sales = sales.withColumn("window_end", _days_from("day", 1))
         totals = roll_up(sales.join(F.broadcast(windows), "window_end", "left_semi"), "window_end", "product_id")
         ranked = top_k(totals, rules.pool_size, most_bought_first(), "pool_rank", per=["window_end"])

@@ -1,18 +1,21 @@
 """Answering a live stream of requests from lists that were built beforehand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators import requests
 from shelfrank.operators.strategies import ListBuilder
 from shelfrank.plans.preparation import open_log
 from shelfrank.scratch import materialize
-from shelfrank.settings import Rules
+from shelfrank.settings import CLOSED_LOG, Rules
 from shelfrank.sources.inputs import complete_rows, read_input, stream_input
 from shelfrank.sources.models import read_saved_model
 from shelfrank.sources.tables import Workspace
 from shelfrank.streaming.runner import Pace, for_each_batch, run_stream
 
 SERVING_LISTS = "serving_lists"
+# Lists and reports are stored in this many parts by user, and a batch opens only the parts of the users who ask.
+USER_PARTS = 64
 
 
 def store_serving_lists(
@@ -24,27 +27,45 @@ def store_serving_lists(
     """
     builder = ListBuilder(open_log(spark, data_dir, rules))
     lists = builder.every_strategy(read_saved_model(spark, data_dir)).unionByName(builder.for_strangers())
-    return Workspace(spark, output_dir).table(SERVING_LISTS).replace(lists)
+    return Workspace(spark, output_dir).table(SERVING_LISTS, ["part"]).replace(_in_parts(lists)).drop("part")
 
 
 def stream_answer_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = Rules(), pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = CLOSED_LOG, pace: Pace = Pace()
 ) -> DataFrame:
     """Answer each request once from the stored lists, less what the feed had shown the user to buy by then.
 
-    Refused requests go to a table of their own with the reason.
+    Refused requests go to a table of their own with the reason. The feed is summarised once, when the stream starts.
     """
     workspace = Workspace(spark, output_dir)
     lists, answers, refusals = map(workspace.table, (SERVING_LISTS, "streamed_answers", "streamed_refusals"))
     if not lists.exists():
         store_serving_lists(spark, data_dir, workspace.root, rules=rules)
+    feed = complete_rows(read_input(spark, data_dir, "purchase_feed"))
+    reports = materialize(_in_parts(requests.first_reports(feed)), partition_by=["part"])
 
     def answer(screened: DataFrame, batch: str) -> None:
         refusals.append(requests.refused_requests(screened), batch)
-        offered = materialize(requests.with_stored_list(requests.accepted_requests(screened), lists.read()))
-        reports = requests.first_reports(complete_rows(read_input(spark, data_dir, "purchase_feed")))
-        answers.append(requests.without_reported(offered, reports).select("request_id", "user_id", "products"), batch)
+        answers.append(answer_batch(requests.accepted_requests(screened), lists.read(), reports), batch)
 
     arriving = requests.screen_requests(stream_input(spark, data_dir, "rec_requests", pace.files_per_batch))
     run_stream(for_each_batch(arriving, answer), workspace, "streamed_answers", pace)
     return answers.read(if_absent="request_id bigint, user_id bigint, products array<string>")
+
+
+def answer_batch(accepted: DataFrame, lists: DataFrame, reports: DataFrame) -> DataFrame:
+    """(request_id, user_id, products) from the askers' parts of the stored lists and reports."""
+    askers_parts = [part for (part,) in accepted.select(_part()).distinct().collect()]
+    is_needed = F.col("part").isin(*askers_parts, USER_PARTS)
+    offered = requests.with_stored_list(accepted, lists.where(is_needed).drop("part"))
+    shown = requests.without_reported(offered, reports.where(is_needed).drop("part"))
+    return shown.select("request_id", "user_id", "products")
+
+
+def _part() -> Column:
+    """A user's part. The lists for unknown users have one more to themselves."""
+    return F.when(F.isnull("user_id"), USER_PARTS).otherwise(F.pmod(F.hash("user_id"), F.lit(USER_PARTS)))
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", _part()).hint("rebalance", "part")

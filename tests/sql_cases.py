@@ -3,6 +3,8 @@
 from shelfrank.plans import (
     activity,
     activity_sql,
+    campaigns,
+    campaigns_sql,
     comparisons,
     comparisons_sql,
     evaluation,
@@ -11,12 +13,16 @@ from shelfrank.plans import (
     exploration_sql,
     families,
     families_sql,
+    habits,
+    habits_sql,
     holdout,
     holdout_sql,
     incremental,
     incremental_sql,
     ingestion,
     ingestion_sql,
+    list_rules,
+    list_rules_sql,
     modelling,
     modelling_sql,
     predictions,
@@ -49,6 +55,13 @@ SQL_BY_JOB = {
     families.family_affinity: families_sql.FAMILY_AFFINITY,
     families.recommend_within_family: families_sql.WITHIN_FAMILY_PICKS,
     families.recommend_across_families: families_sql.ACROSS_FAMILY_PICKS,
+    habits.recommend_by_co_purchase: habits_sql.CO_PURCHASE_PICKS,
+    habits.recommend_buy_again: habits_sql.BUY_AGAIN_LISTS,
+    campaigns.product_audiences: campaigns_sql.PRODUCT_AUDIENCES,
+    campaigns.attribute_sales_to_requests: campaigns_sql.DAILY_CONVERSIONS,
+    list_rules.tune_model_slots: list_rules_sql.MODEL_SLOT_SCORES,
+    list_rules.compare_segment_rules: list_rules_sql.SEGMENT_RULE_SCORES,
+    list_rules.ranking_quality_curves: list_rules_sql.QUALITY_CURVES,
     modelling.top_scored_products: modelling_sql.TOP_SCORED_PRODUCTS,
     holdout.split_train_test: holdout_sql.SPLIT_SIDES,
     holdout.evaluation_cohort: holdout_sql.COHORT,

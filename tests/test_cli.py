@@ -37,10 +37,13 @@ def test_evaluating_and_searching(spark, taste_shop, tmp_path):
     ("strategy", "status", "products"),
     [("baseline", "ok", ["p4", "p5", "p6", "p7", "p8"]), ("", "unknown_strategy", [None])],
 )
-def test_answering_one_user(spark, boundary_shop, tmp_path, strategy, status, products):
+def test_answering_one_user(spark, boundary_shop, tmp_path, monkeypatch, strategy, status, products):
+    shown, others = [], Workspace(spark, tmp_path).table("answers")
+    others.replace(spark.range(3))
+    monkeypatch.setattr(type(spark.range(0)), "show", lambda frame, *_, **__: shown.append(frame))
     main(["answer", "--input", boundary_shop, "--output", str(tmp_path), "--user", "0", "--strategy", strategy])
-    answers = Workspace(spark, tmp_path).table("answers").read()
-    assert lists_of(answers) == {0: products} and answers.first().status == status
+    assert lists_of(shown[0]) == {0: products} and shown[0].first().status == status
+    assert rows_of(others.read()) == [(0,), (1,), (2,)]
 
 
 def test_any_job_runs_by_name(spark, boundary_shop, tmp_path):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from shelfrank import SHORT_SPLIT, AlsParams, Rules
+from shelfrank.functions.times import day_of
 from shelfrank.operators.factorization import TrainingSet
 from shelfrank.operators.metrics import average_precision, prediction_error
 from shelfrank.operators.sampling import draw_with_replacement, draw_without_replacement
@@ -119,10 +120,20 @@ def test_a_grid_search_finds_the_rank_that_fits_and_resumes_without_training(spa
     assert len(results(spark, tmp_path)) == 4
 
 
+def test_candidates_that_differ_only_in_their_penalty_can_be_told_apart(spark, boundary_shop):
+    options = {"ranks": [1], "iterations": [1], "regs": [0.1, 1.0], "alphas": [15], "params": AlsParams(blocks=1)}
+    grid = tuning.grid_search_models(spark, boundary_shop, **options)
+    assert rows_of(grid.select("factor_rank", "alpha", "reg")) == [(1, 15, 0.1), (1, 15, 1.0)]
+    assert "n_rounds" not in grid.columns
+
+
 def test_only_the_validation_winner_is_tested_and_kept(spark, taste_shop, tmp_path):
     tuned = tuning.tune_on_validation(spark, taste_shop, tmp_path, ranks=[1, 4], iterations=[5], alphas=[7.5])
     low, fitting = tuned.orderBy("factor_rank").collect()
     assert (low.alpha, low.is_chosen, low.test_map) == (7.5, False, None)
+    for month, size in ((5, fitting.n_validation), (4, fitting.n_test)):
+        buyers = {user for time, user, _ in taste_purchases() if day_of(time).month == month}
+        assert size == len(buyers & {user for time, user, _ in taste_purchases() if time < at("2014-04-01")})
     assert fitting.is_chosen and fitting.test_map > low.validation_map
     assert len(ModelStore(Workspace(spark, tmp_path)).load("chosen").users.first().features) == 4
 
@@ -132,6 +143,12 @@ def test_outlier_cuts_that_train_alike_tie_in_favour_of_the_mildest(spark, taste
     assert cuts == [(2, 1, 1920, 241, False), (7, 1, 1920, 241, True)]
 
 
+def test_a_cut_that_nobody_exceeds_trains_on_the_heavy_buyer_too(spark, taste_shop):
+    [cut] = tuning.tune_outlier_cut(spark, taste_shop, sigmas=[20], params=AlsParams(1, 1, blocks=1)).collect()
+    heavy = sum(user == HEAVY_BUYER and time < at("2014-05-15") for time, user, _ in taste_purchases())
+    assert (cut.n_outliers, cut.n_train) == (0, 1920 + heavy)
+
+
 def test_each_filter_setting_has_its_own_model_and_truth(spark, taste_shop, tmp_path):
     rows = rows_of(tuning.filter_ablation(spark, taste_shop, tmp_path, params=QUICK))
     heavy = sum(user == HEAVY_BUYER and time < at("2014-05-15") for time, user, _ in taste_purchases())

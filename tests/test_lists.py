@@ -6,6 +6,7 @@ import pytest
 
 from shelfrank import Rules
 from shelfrank.operators.best_sellers import SLOT_POOLS, best_seller_lists
+from shelfrank.plans.preparation import best_seller_pools
 from shelfrank.plans.recommendation import answer_requests, recommend
 from shelfrank.scratch import summary_frame
 from shelfrank.sources.tables import Workspace
@@ -24,6 +25,15 @@ def test_each_segment_draws_from_its_pools(spark, boundary_shop):
     }
 
 
+def test_a_later_log_gets_pools_of_its_own_last_months(spark, boundary_shop, tmp_path):
+    four_years = 1461 * 86400
+    later = write_inputs(tmp_path, purchases=[(time + four_years, *rest) for time, *rest in BOUNDARY_PURCHASES])
+    now, then = (lists_of(recommend(spark, shop, strategy="only_custom_BS")) for shop in (later, boundary_shop))
+    assert now == then
+    with pytest.warns(UserWarning, match="the log ends on 2018-06-25"):
+        best_seller_pools(spark, later)
+
+
 def test_an_exhausted_pool_leaves_its_slot_empty_in_place(spark, boundary_shop):
     assert lists_of(recommend(spark, boundary_shop, strategy="only_custom_BS", rules=Rules(pool_size=2))) == {
         0: [None, None, "p4", None, None],

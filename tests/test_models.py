@@ -11,14 +11,16 @@ from shelfrank.operators import factorization
 from shelfrank.operators.factorization import TrainingSet, implicit_ratings
 from shelfrank.operators.least_squares import SideSolver
 from shelfrank.plans import modelling
+from shelfrank.plans.ingestion_sql import PARSED_RATINGS
 from shelfrank.plans.preparation import open_log
 from shelfrank.plans.preparation_sql import PREPARED
-from shelfrank.plans.recommendation import recommend, recommend_with_fold_in
+from shelfrank.plans.recommendation import answer_single_user, recommend, recommend_with_fold_in
+from shelfrank.plans.recommendation_sql import BASELINE_LISTS, SEGMENT_LISTS
 from shelfrank.scratch import summary_frame
 from shelfrank.sources.models import ModelStore, model_name, read_saved_model
 from shelfrank.sources.results import ResultLog
 from shelfrank.sources.tables import Workspace
-from tests.helpers import lists_of, rows_of, sql_rows
+from tests.helpers import assert_same_rows, lists_of, rows_of, sql_rows
 from tests.shops import HEAVY_BUYER, TASTE_GROUPS
 
 QUICK = AlsParams(rank=4, iterations=5, blocks=4)
@@ -143,6 +145,17 @@ def test_hybrid_picks_are_the_saved_models_best_and_follow_tastes(spark, taste_s
     assert np.mean([shown[0][0] == TASTE_GROUPS[user % 4] for user, shown in lists.items()]) > 0.9
 
 
+def test_one_user_causes_training_only_if_their_list_needs_a_model(spark, odd_shop, tmp_path):
+    calls = answer_single_user(spark, odd_shop, tmp_path, params=AlsParams(2, 1, blocks=1)).collect()
+    assert [call.action for call in calls] == ["none"] * 4 + ["trained", "loaded"]
+    assert [len(call.model_picks) for call in calls] == [0, 0, 0, 0, 2, 2]
+    baseline, by_segment = (sql_rows(odd_shop, f"{sql} ORDER BY slot") for sql in (BASELINE_LISTS, SEGMENT_LISTS))
+    for call in calls:
+        own = [row[-1] for row in (baseline if call.call_no == 3 else by_segment) if row[0] == call.user_id]
+        assert call.best_sellers == own[: 5 - len(call.model_picks)]
+    assert [path.name for path in tmp_path.iterdir()] == ["models"]
+
+
 def test_folded_in_users_solve_their_equations(spark, odd_shop, tmp_path):
     saved = read_saved_model(spark, odd_shop)
     known, products = vectors_of(saved.users, "user_id"), vectors_of(saved.products, "product_id")
@@ -226,6 +239,12 @@ def test_a_model_of_ratings_files_predicts_the_held_out_file(spark, medium_shop,
     known, unknown = pairs.prediction[pairs.in_train].mean(), pairs.prediction[~pairs.in_train].mean()
     assert pairs.prediction.between(0, 1).all() and not pairs.duplicated(["user_id", "item"]).any()
     assert known > 0.6 and known > unknown > 0.1
+    expected = f"""
+        WITH good AS (FROM ({PARSED_RATINGS}) WHERE is_good), train AS (FROM good WHERE file_name = 'train.csv')
+        SELECT user_id, item, count(*), (user_id, item) IN (SELECT (user_id, item) FROM train) FROM good
+        WHERE file_name = 'test.csv' AND user_id IN (SELECT user_id FROM train) AND item IN (SELECT item FROM train)
+        GROUP BY user_id, item"""
+    assert_same_rows(pairs[["user_id", "item", "n_lines", "in_train"]].to_numpy(), sql_rows(medium_shop, expected))
 
     rmse = np.sqrt(np.average((1 - pairs.prediction) ** 2, weights=pairs.n_lines**2))
     assert [row.rmse for row in ResultLog(Workspace(spark, tmp_path)).read().collect()] == pytest.approx([rmse])

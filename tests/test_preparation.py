@@ -88,12 +88,12 @@ def test_pools_at_the_cut_offs(spark, boundary_shop):
         return [product for name, _, product, _ in ranked if name == letter]
 
     assert pool("Q", Rules()) == ["p1", "p2", "p3", "p4", "p5", "p6", "p8", "p9"]
-    assert pool("W", Rules()) == pool("W", Rules(as_of=None)) == ["p3", "p4", "p9"]
+    assert pool("W", Rules()) == pool("W", Rules(as_of=date(2014, 6, 25))) == ["p3", "p4", "p9"]
     assert pool("W", Rules(as_of=date(2014, 6, 24), pool_size=3)) == ["p3", "p4", "p6"]
 
 
 def test_pools_may_be_long(spark, small_shop):
-    pools = preparation.best_seller_pools(spark, small_shop, rules=Rules(pool_size=100))
+    pools = preparation.best_seller_pools(spark, small_shop, rules=Rules(as_of=date(2014, 6, 25), pool_size=100))
     assert_matches_sql(pools, small_shop, f"WITH {PREPARED} {pools_of('core', size=100)}")
 
 

@@ -120,7 +120,8 @@ def test_incomplete_deliveries_are_quarantined_once(spark, odd_shop, tmp_path):
 
 def test_batches_may_come_twice_and_in_any_order(spark, odd_shop, tmp_path):
     incremental.merge_feed_into_log(spark, write_inputs(tmp_path, purchases=odd_tables()["purchases"]), tmp_path)
-    log, feed = Workspace(spark, tmp_path).table(MERGED_LOG, ["outcome"]), read_input(spark, odd_shop, "purchase_feed")
+    log = Workspace(spark, tmp_path).table(MERGED_LOG, incremental.MERGED_LOG_PARTITIONS)
+    feed = read_input(spark, odd_shop, "purchase_feed")
     for day in (date(2014, 6, number) for number in (28, 26, 28, 27, 26)):
         incremental.merge_batch(log, day, feed.where(feed.sent_at.cast("date") == day))
     assert_matches_sql(accepted(log.read()).drop("sent_day"), odd_shop, SQL_BY_JOB[incremental.merge_feed_into_log])

@@ -2,16 +2,23 @@
 
 import re
 from contextlib import redirect_stdout
+from functools import partial
 from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank import AlsParams
 from shelfrank.operators.joins import lookup
+from shelfrank.operators.pairs import single_purchases
 from shelfrank.operators.profiling import fingerprint
 from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.operators.strategies import ListBuilder, explain_slots
-from shelfrank.plans.preparation import open_log
+from shelfrank.plans import preparation
+from shelfrank.plans.evaluation import evaluate_saved_model
+from shelfrank.plans.preparation import open_log, prepare_purchases
+from shelfrank.plans.recommendation import answer_requests, recommend
+from shelfrank.sources.inputs import read_purchases
 from shelfrank.sources.models import read_saved_model
 from tests.helpers import rows_of
 
@@ -101,3 +108,27 @@ def test_blended_lists_need_no_cross_join_and_one_python_stage(spark, small_shop
     assert count_nodes(plan, "MapInArrow") == 1
     # Users, vectors, pool masks and histories are each shuffled once, and activity twice; the joins add none.
     assert count_nodes(plan, "Exchange") == 6
+
+
+@pytest.mark.parametrize(
+    "job",
+    [partial(recommend, params=AlsParams(2, 1, blocks=1)), evaluate_saved_model, answer_requests, prepare_purchases],
+    ids=["recommend", "evaluate_saved_model", "answer_requests", "prepare_purchases"],
+)
+def test_the_main_jobs_read_the_log_at_most_three_times(spark, odd_shop, no_broadcast, monkeypatch, job):
+    purchases, rows_read = read_purchases(spark, odd_shop), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(preparation, "read_purchases", lambda *_: purchases.mapInArrow(counted, purchases.schema))
+    job(spark, odd_shop).collect()
+    assert 0 < rows_read.value <= 3 * purchases.count()
+
+
+def test_a_large_count_expands_into_as_many_purchases(spark):
+    pairs = spark.sql("VALUES (1, 'a', true, 8193L), (2, 'a', true, 1L), (3, 'a', false, 5L)")
+    expanded = single_purchases(pairs.toDF("user_id", "product_id", "is_history", "n"), "n")
+    assert rows_of(expanded.groupBy("user_id").count()) == [(1, 8193), (2, 1)]

@@ -15,8 +15,9 @@ from shelfrank.sources import tables
 from shelfrank.sources.inputs import INGESTED_LOG, read_purchases
 from shelfrank.sources.lines import quarantined
 from shelfrank.sources.tables import Merge, Workspace
+from shelfrank.streaming.log_files import STREAMED_LOG, stream_log_files
 from tests.helpers import rows_of
-from tests.shops import ODD_LOG_LINES
+from tests.shops import ODD_LOG_LINES, ODD_RATING_LINES
 
 GOOD_ODD_LINES = [
     (0, 7, '"p'),
@@ -126,6 +127,29 @@ def test_ingestion_accounts_for_every_line_and_a_rerun_adds_none(spark, tmp_path
     ]
 
 
+def test_a_second_folder_adds_its_rows_and_known_files_are_not_read_again(spark, tmp_path):
+    def ingest(folder, name, line):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_text(line)
+        purchases = ingestion.ingest_log_files(spark, str(tmp_path / folder), str(tmp_path / "output"))
+        return sorted(row.product_id for row in purchases.collect())
+
+    assert ingest("north", "log 1.csv", "1;1;a") == ["a"]
+    assert ingest("south", "log 1.csv", "2;2;b") == ["a", "b"]
+    assert ingest("north", "log 2.csv", "3;3;c") == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("is_stream", [False, True], ids=["ratings", "streamed log"])
+def test_bad_lines_can_be_read_from_the_quarantine(spark, odd_shop, tmp_path, is_stream):
+    if is_stream:
+        stream_log_files(spark, odd_shop, tmp_path)
+        stored, bad_lines = spark.read.parquet(f"{tmp_path}/{STREAMED_LOG}"), ODD_LOG_LINES[len(GOOD_ODD_LINES) :] * 2
+    else:
+        ingestion.read_ratings_files(spark, odd_shop, tmp_path)
+        stored, bad_lines = Workspace(spark, tmp_path).table("ratings").read(), ODD_RATING_LINES[5:]
+    assert sorted(row.line_text for row in quarantined(stored).collect()) == sorted(bad_lines)
+
+
 def test_a_plain_text_log_can_stand_in_for_the_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_purchases(spark, str(tmp_path))
