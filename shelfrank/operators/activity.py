@@ -22,8 +22,12 @@ def in_active_period(latest: int, seconds: str = "epoch_s", months: int = ACTIVE
 
 def find_active_users(purchases: DataFrame, latest: int, rules: Rules = Rules()) -> DataFrame:
     """(user_id, n_pairs) of the users with enough distinct (time, product) pairs in the active period."""
-    pairs = purchases.where(in_active_period(latest, months=rules.active_months)).groupBy("user_id")
-    counted = pairs.agg(F.count_distinct("epoch_s", "product_id").alias("n_pairs"))
+    return _often_lately(purchases.distinct(), latest, rules)
+
+
+def _often_lately(distinct_purchases: DataFrame, latest: int, rules: Rules) -> DataFrame:
+    lately = distinct_purchases.where(in_active_period(latest, months=rules.active_months))
+    counted = lately.groupBy("user_id").agg(F.count("*").alias("n_pairs"))
     return counted.where(F.col("n_pairs") >= rules.active_purchases)
 
 
@@ -31,9 +35,9 @@ def _activity_label() -> Column:
     return F.when(F.col("n_pairs").isNotNull(), ACTIVE).otherwise(INACTIVE)
 
 
-def with_activity(users: DataFrame, purchases: DataFrame, latest: int, rules: Rules = Rules()) -> DataFrame:
+def with_activity(users: DataFrame, distinct_purchases: DataFrame, latest: int, rules: Rules = Rules()) -> DataFrame:
     """Add ``segment``, active or inactive, to a table with one row per user."""
-    matched = users.join(find_active_users(purchases, latest, rules), "user_id", "left")
+    matched = users.join(_often_lately(distinct_purchases, latest, rules), "user_id", "left")
     return matched.withColumn("segment", _activity_label()).drop("n_pairs")
 
 
@@ -60,7 +64,8 @@ def summarise_users(purchases: DataFrame, latest: int) -> DataFrame:
         F.count_if(F.col("epoch_s") >= _year_start(latest)).alias("n_final_year"),
         F.max("epoch_s").alias("last_s"),
     )
-    return with_activity(users.withColumn("recency", recency("last_s", latest)).drop("last_s"), purchases, latest)
+    users = users.withColumn("recency", recency("last_s", latest)).drop("last_s")
+    return with_activity(users, purchases.distinct(), latest)
 
 
 def count_by_recency(user_summary: DataFrame) -> DataFrame:

@@ -47,8 +47,13 @@ def pool_counts(as_of: date, only: Column | None = None) -> list[Column]:
     return [F.count_if(holds if only is None else holds & only).alias(pool) for pool, holds in periods.items()]
 
 
+def pool_flags(as_of: date) -> dict[str, Column]:
+    """For each pool, 1 if a purchase lies in its period and otherwise 0."""
+    return {pool: holds.cast("int") for pool, holds in pool_periods(as_of).items()}
+
+
 def pool_totals() -> list[Column]:
-    """Aggregates that add :func:`pool_counts` up."""
+    """Aggregates that add :func:`pool_counts` or :func:`pool_flags` up."""
     return [F.sum(pool).alias(pool) for pool in PERIOD_NAMES]
 
 

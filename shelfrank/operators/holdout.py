@@ -13,7 +13,7 @@ from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pool
 from shelfrank.operators.counts import count_by
 from shelfrank.operators.factorization import FactorModel, TrainingSet, implicit_ratings
 from shelfrank.operators.joins import lookup, prefilter
-from shelfrank.operators.pairs import history_of, single_purchases, summarise_pairs, timed_history_of
+from shelfrank.operators.pairs import history_of, single_purchases
 from shelfrank.operators.preparation import PreparedLog, bought_pairs
 from shelfrank.operators.strategies import blend
 from shelfrank.scratch import materialize
@@ -42,7 +42,7 @@ class Holdout:
     def under(self, rules: Rules) -> "Holdout":
         """The same split under other rules, sharing the summaries that those do not affect."""
         other, own = Holdout(self.log.under(rules), self.split), self.log.rules
-        if (rules.filters, rules.as_of) == (own.filters, own.as_of) and rules.active_purchases <= own.active_purchases:
+        if (rules.filters, rules.as_of) == (own.filters, own.as_of):
             other.pairs, other._products, other._train_latest = self.pairs, self._products, self._train_latest
         return other
 
@@ -70,11 +70,10 @@ class Holdout:
     def pairs(self) -> DataFrame:
         """The pair summary of both sides: train is its history and is counted by pool period, and ``n_test``."""
         counts = [*pool_counts(self.log.as_of, only=self.in_train), F.count_if(self.in_test).alias("n_test")]
-        both_sides = self.log.recent.where(self.in_train | self.in_test)
-        return summarise_pairs(both_sides, counts, self.in_train, self.log.rules.active_purchases)
+        return self.log.summarise(self.log.recent.where(self.in_train | self.in_test), counts, self.in_train)
 
     def history(self, cohort: DataFrame) -> DataFrame:
-        """(user_id, product_id) for the train purchases of at least the cohort, outliers' included."""
+        """The distinct train purchases of at least the cohort, outliers' included."""
         return prefilter(history_of(self.pairs), cohort, "user_id")
 
     @shared_property
@@ -96,7 +95,7 @@ class Holdout:
     def _products(self) -> DataFrame:
         """One row per core product, from which the pools, the cold products and the end of train all follow."""
         summary = self.log.without_outliers(self.pairs).groupBy("product_id").agg(
-            *pool_totals(), F.max(F.get("latest_times", 0)).alias("last_train_s"), F.sum("n_test").alias("n_test")
+            *pool_totals(), F.max("epoch_s").alias("last_train_s"), F.sum("n_test").alias("n_test")
         )
         return materialize(summary)
 
@@ -133,8 +132,7 @@ class Holdout:
 
     def segments(self, cohort: DataFrame, outliers_as: str = OUTLIER) -> DataFrame:
         """(user_id, segment) for a cohort, by its activity at the end of core train."""
-        train = timed_history_of(prefilter(self.pairs, cohort, "user_id"))
-        labelled = with_activity(cohort, train, self._train_latest, self.log.rules)
+        labelled = with_activity(cohort, self.history(cohort), self._train_latest, self.log.rules)
         segment = F.when(F.col("is_outlier"), outliers_as).otherwise(F.col("segment"))
         return labelled.select("user_id", segment.alias("segment"))
 

@@ -5,43 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.times import DAY
 from shelfrank.scratch import materialize
 
-# A pair gets a row for each week, which bounds the distinct times that one group can hold.
-WEEK = 7 * DAY
 # A count is expanded into ratings this many at a time, so that no array grows with it.
 RATINGS_PER_ARRAY = 4096
 
 
-def summarise_pairs(purchases: DataFrame, counts: Sequence[Column], is_history: Column, n_times: int) -> DataFrame:
-    """Store (user_id, product_id, is_history, counts..., latest_times). A pair may have several rows.
+def summarise_pairs(purchases: DataFrame, counts: Sequence[Column], is_history: Column) -> DataFrame:
+    """Store (user_id, product_id, epoch_s, counts...): a row per time of a pair's history, and one for all the rest.
 
     Args:
         counts: Named aggregates that can be added up.
-        is_history: Whether a purchase counts as one that the user has already made. Only those keep any times.
-        n_times: How many of a row's latest distinct times are kept, latest first: as many as make a user active.
+        is_history: Whether a purchase counts as one that the user has already made. Only those keep their time.
     """
-    week = F.when(is_history, F.floor(F.col("epoch_s") / WEEK)).alias("week")
-    times = F.sort_array(F.collect_set(F.when(is_history, F.col("epoch_s"))), asc=False)
-    latest_times = F.slice(times, 1, n_times).alias("latest_times")
-    pairs = purchases.groupBy("user_id", "product_id", week).agg(*counts, latest_times)
-    return materialize(pairs.withColumn("is_history", F.isnotnull("week")).drop("week"))
+    time = F.when(is_history, F.col("epoch_s")).alias("epoch_s")
+    return materialize(purchases.groupBy("user_id", "product_id", time).agg(*counts))
 
 
 def history_of(pairs: DataFrame) -> DataFrame:
-    """(user_id, product_id) for what has been bought, with some repeats."""
-    return pairs.where("is_history").select("user_id", "product_id")
-
-
-def timed_history_of(pairs: DataFrame) -> DataFrame:
-    """(user_id, product_id, epoch_s) for enough of the latest purchases to tell who is active in any recent period."""
-    return pairs.select("user_id", "product_id", F.explode("latest_times").alias("epoch_s"))
+    """The rows of what has been bought, distinct in user, product and time."""
+    return pairs.where(F.isnotnull("epoch_s"))
 
 
 def single_purchases(pairs: DataFrame, count: str) -> DataFrame:
     """(user_id, product_id) once for every purchase of the history that ``count`` counts."""
     remaining = F.explode(F.sequence(count, F.lit(1), F.lit(-RATINGS_PER_ARRAY)))
     one_by_one = F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(RATINGS_PER_ARRAY))))
-    expanded = pairs.where("is_history").withColumn("remaining", remaining).withColumn("number", one_by_one)
+    expanded = history_of(pairs).withColumn("remaining", remaining).withColumn("number", one_by_one)
     return expanded.select("user_id", "product_id")

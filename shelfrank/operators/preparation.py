@@ -4,11 +4,12 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from operator import call
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfrank.concurrency import shared_property
+from shelfrank.concurrency import map_concurrently, shared_property
 from shelfrank.functions.times import between_days, day_of, months_before
 from shelfrank.operators.activity import latest_time, with_activity
 from shelfrank.operators.best_sellers import pool_counts
@@ -126,7 +127,17 @@ class PreparedLog:
     @shared_property
     def pairs(self) -> DataFrame:
         """The pair summary of all purchases, counted by pool period. The recent ones are its history."""
-        return summarise_pairs(self.purchases, pool_counts(self.as_of), self.is_recent, self.rules.active_purchases)
+        return self.summarise(self.purchases, pool_counts(self.as_of), self.is_recent)
+
+    @property
+    def has_pairs(self) -> bool:
+        """Whether ``pairs`` has been built already."""
+        return "pairs" in vars(self)
+
+    def summarise(self, purchases: DataFrame, counts: Sequence[Column], is_history: Column) -> DataFrame:
+        """A pair summary of some of the purchases. Whoever needs one needs the outliers, which are found meanwhile."""
+        passes = [lambda: summarise_pairs(purchases, counts, is_history), lambda: self.outliers]
+        return map_concurrently(self.spark, call, passes)[0]
 
     @property
     def dormant_users(self) -> DataFrame:
@@ -184,9 +195,9 @@ class PreparedLog:
     def segments(self, users: DataFrame | None = None, recent: DataFrame | None = None) -> DataFrame:
         """(user_id, segment, n_recent) for every user of the log, or for the given distinct users, known or not.
 
-        ``recent`` may stand in for the recent purchases, to spare the log a scan.
+        ``recent`` may stand in for the distinct recent purchases, to spare the log a scan.
         """
-        summary, recent = self.users, self.recent if recent is None else recent
+        summary, recent = self.users, self.recent.distinct() if recent is None else recent
         if users is not None:
             summary = users.join(prefilter(summary, users, "user_id"), "user_id", "left").fillna(0, ["n_recent"])
             recent = prefilter(recent, users, "user_id")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import shared_property
-from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, pool_totals, slot_pools
+from shelfrank.operators.best_sellers import Pools, best_seller_lists, find_pools, pool_flags, pool_totals, slot_pools
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.joins import prefilter, union_all
-from shelfrank.operators.pairs import history_of, timed_history_of
+from shelfrank.operators.pairs import history_of
 from shelfrank.operators.preparation import PreparedLog
 from shelfrank.operators.scoring import PICKS_TYPE, with_best_products
 from shelfrank.scratch import summary_frame
@@ -64,13 +64,13 @@ class ListBuilder:
 
     def baseline(self) -> DataFrame:
         """The all-time best-sellers that each user never bought. Neither filter of the log applies."""
-        users = self.log.pairs.select("user_id").distinct() if self.users is None else self.users
-        history = self._of_users(self.log.pairs)
+        users = self._everything.select("user_id").distinct() if self.users is None else self.users
+        history = self._of_users(self._everything)
         return best_seller_lists(users.withColumn("segment", F.lit(BASELINE)), history, self._unfiltered_pools)
 
     def by_segment(self) -> DataFrame:
         """The core's best-sellers that each user has not bought recently, mixed as the user's segment prescribes."""
-        users = self.log.segments(self.users, timed_history_of(self.log.pairs)).select("user_id", "segment")
+        users = self.log.segments(self.users, history_of(self.log.pairs)).select("user_id", "segment")
         return best_seller_lists(users, self._history, self._core_pools)
 
     def hybrid(self, model: FactorModel) -> DataFrame:
@@ -80,7 +80,8 @@ class ListBuilder:
 
     def every_strategy(self, model: FactorModel) -> DataFrame:
         """(user_id, strategy, products): three lists per user."""
-        return _by_strategy(self.baseline(), self.hybrid(model))
+        blended = self.hybrid(model)
+        return _by_strategy(self.baseline(), blended)
 
     def for_strangers(self) -> DataFrame:
         """What :meth:`every_strategy` gives anyone whom the log does not know, under a null ``user_id``."""
@@ -95,11 +96,16 @@ class ListBuilder:
 
     @shared_property
     def _unfiltered_pools(self) -> Pools:
-        return self._pools_of(self.log.pairs)
+        return self._pools_of(self._everything)
 
     @shared_property
     def _core_pools(self) -> Pools:
-        return self._pools_of(self.log.without_outliers(self.log.pairs.where("is_history")))
+        return self._pools_of(self.log.without_outliers(history_of(self.log.pairs)))
+
+    @property
+    def _everything(self) -> DataFrame:
+        """All purchases with their counts by pool. The baseline alone is not worth a summary, but uses one."""
+        return self.log.pairs if self.log.has_pairs else self.log.purchases.withColumns(pool_flags(self.log.as_of))
 
     @property
     def _history(self) -> DataFrame:

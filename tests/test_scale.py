@@ -106,8 +106,8 @@ def test_blended_lists_need_no_cross_join_and_one_python_stage(spark, small_shop
     plan = plan_of(explain_slots(builder.hybrid(read_saved_model(spark, small_shop))))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
     assert count_nodes(plan, "MapInArrow") == 1
-    # Users, vectors, pool masks and histories are each shuffled once, and activity twice; the joins add none.
-    assert count_nodes(plan, "Exchange") == 6
+    # Users, vectors, pool masks, histories and activity are each shuffled once; the joins add none.
+    assert count_nodes(plan, "Exchange") == 5
 
 
 @pytest.mark.parametrize(
@@ -129,6 +129,6 @@ def test_the_main_jobs_read_the_log_at_most_three_times(spark, odd_shop, no_broa
 
 
 def test_a_large_count_expands_into_as_many_purchases(spark):
-    pairs = spark.sql("VALUES (1, 'a', true, 8193L), (2, 'a', true, 1L), (3, 'a', false, 5L)")
-    expanded = single_purchases(pairs.toDF("user_id", "product_id", "is_history", "n"), "n")
+    pairs = spark.sql("VALUES (1, 'a', 9, 8193L), (2, 'a', 9, 1L), (3, 'a', null, 5L)")
+    expanded = single_purchases(pairs.toDF("user_id", "product_id", "epoch_s", "n"), "n")
     assert rows_of(expanded.groupBy("user_id").count()) == [(1, 8193), (2, 1)]
