@@ -13,7 +13,7 @@ from itertools import islice
 
 import numpy as np
 
-from shelfrank.llm.texts import stretches
+from shelfrank.llm.texts import STRETCH_LENGTH
 from shelfrank.settings import SEED
 
 UNDETERMINED = "und"
@@ -101,7 +101,9 @@ class LanguageModel:
 
     def _logits(self, text: str) -> np.ndarray | None:
         total, n_subwords = np.zeros(len(self.weights)), 0
-        for subwords in map(self.subwords, stretches(text)):
+        # Not cut at white space, which some scripts lack. The rare word that is cut in two hardly moves the mean.
+        for start in range(0, len(text), STRETCH_LENGTH):
+            subwords = self.subwords(text[start : start + STRETCH_LENGTH])
             total += np.ones(len(subwords), np.float32) @ self.embeddings.take(subwords, axis=0)
             n_subwords += len(subwords)
         return total / n_subwords @ self.weights if n_subwords and self.languages else None

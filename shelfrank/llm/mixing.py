@@ -50,7 +50,7 @@ def mix_sources(
 ) -> DataFrame:
     """Add each document's ``size``, its source's ``source_size`` and ``target``, its ``rate`` and its whole ``copies``.
 
-    A source's copies come within half a document of its target, and reruns agree.
+    A source's copies come within half a document, or at worst a thousandth, of its target, and reruns agree.
 
     A null source is a source like any other. A document of size 0, as with a null or empty text, is taken once. Rows
     that agree in source, doc_id (null included) and size get equally many copies, and count as one document in the
