@@ -94,6 +94,8 @@ def drop_near_duplicates(
     kept = materialize(members.groupBy("component").agg(F.min("identity").alias("identity")).select("identity"))
 
     # Repeats of one row are cut down within each input partition, before the shuffle that the join then reuses.
+    # For that, the key must already have the stored one's type, in which every field is nullable.
+    rows = carry(docs, identity=identity.cast(kept.schema["identity"].dataType))
     other_columns = F.xxhash64(F.to_json(F.col(CARRIED).dropFields("text")))
-    unrepeated = top_k(carry(docs, identity=identity), 1, [other_columns], "place", per=["identity"])
+    unrepeated = top_k(rows, 1, [other_columns], "place", per=["identity"])
     return release(unrepeated.join(kept, "identity", "left_semi"))

@@ -83,7 +83,10 @@ def test_odd_rows_and_near_copies_are_grouped_and_one_of_each_stays(spark, no_br
     assert len({fingerprint for _, fingerprint, least in expected if least == 40}) > 5
     assert_same_rows(near_duplicate_groups(docs).collect(), expected)
 
-    kept = drop_near_duplicates(docs).collect()
+    deduplicated = drop_near_duplicates(docs)
+    # One shuffle of the texts, and one of the identities to keep.
+    assert corpora.physical_plan(deduplicated).count("Exchange") == 2
+    kept = deduplicated.collect()
     component = components_of_all_pairs([fingerprint for _, fingerprint, _ in expected])
     groups = {(component[fingerprint], least) for _, fingerprint, least in expected}
     assert_same_rows([(component[plain_simhash(row.text)], row.doc_id) for row in kept], groups)
