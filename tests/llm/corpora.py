@@ -18,8 +18,8 @@ SYLLABLES = {
     "xb": ["sch", "ein", "ü", "tz", "ge", "ung", "ß", "an"],
     "xc": ["eau", "ç", "oi", "é", "que", "ment", "ou", "la"],
 }
-# Names that the operators use for their own columns.
-CLASHING_NAMES = ["carried", "key", "node", "winner", "identity", "place", "draw", "tilt", "_salt", "_id", "_row", "a.b"]
+# Names that the operators use for their own columns, and one that needs quoting.
+CLASHING_NAMES = "carried key node winner identity place draw tilt _salt _id _row a.b".split()
 AWKWARD_TEXTS = [
     None,
     "",
