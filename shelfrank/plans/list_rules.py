@@ -79,7 +79,7 @@ def compare_segment_rules(
     The pools end at the split, so that the one-week pool, which sets active users apart, is not empty. Each outlier
     rule has its own ground truth and summaries, which all its combinations share.
     """
-    base = replace(rules, as_of=split.train_end, active_purchases=max(min_pairs))
+    base = replace(rules, as_of=split.train_end)
     workspace, log = Workspace(spark, output_dir), open_log(spark, data_dir, base)
     by_rule = {
         name: Evaluator(Holdout(log.under(replace(base, **fields)), split), workspace)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfrank import SHORT_SPLIT, AlsParams, Rules
+from shelfrank import CLOSED_LOG, SHORT_SPLIT, AlsParams, Rules
 from shelfrank.functions.times import day_of
 from shelfrank.operators.factorization import TrainingSet
 from shelfrank.operators.metrics import average_precision, prediction_error
@@ -135,6 +135,9 @@ def test_only_the_validation_winner_is_tested_and_kept(spark, taste_shop, tmp_pa
         buyers = {user for time, user, _ in taste_purchases() if day_of(time).month == month}
         assert size == len(buyers & {user for time, user, _ in taste_purchases() if time < at("2014-04-01")})
     assert fitting.is_chosen and fitting.test_map > low.validation_map
+    without_model = Rules(as_of=CLOSED_LOG.as_of, outliers_as_new=False)
+    evaluator = evaluation.open_evaluator(spark, taste_shop, tmp_path, tuning.TEST_MONTH, without_model)
+    assert fitting.test_map > 0.8 * evaluator.score_best_sellers("only_custom_BS").cohort_map > 0
     assert len(ModelStore(Workspace(spark, tmp_path)).load("chosen").users.first().features) == 4
 
 
