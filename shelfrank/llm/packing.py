@@ -8,17 +8,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfrank.llm.packing_patterns import Pattern, choose_patterns
-from shelfrank.llm.texts import decodable
-from shelfrank.llm.tokenizing import ID_BYTES, Encoder, id_bytes, load_tokenizer
+from shelfrank.llm.texts import decodable, per_text
+from shelfrank.llm.tokenizing import ID_BYTES, ID_TYPE, Encoder, id_bytes, load_tokenizer
 from shelfrank.operators.ranking import number_rows
-from shelfrank.scratch import new_folder, summary_frame
+from shelfrank.scratch import materialize, summary_frame
 
 WINDOW = 4096
 MAX_PADDING = 0.02
@@ -56,12 +57,16 @@ def pack_documents(
         ``doc_tokens``, ``ids`` as little-endian unsigned 32-bit numbers, ``sequence_id`` gapless from 0, and
         ``offset`` in the sequence, also gapless from 0.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
-    pieces = _stored_pieces(docs, Encoder(load_tokenizer(tokenizer_path)), end_id, window)
+    if window < 1 or not 0 <= end_id <= np.iinfo(ID_TYPE).max:
+        raise ValueError("window must be at least 1, and end_id an unsigned 32-bit number")
+    tokenizer = load_tokenizer(tokenizer_path)
+    # Ids are stored and shuffled in as few bytes as the vocabulary allows, which for most is two.
+    narrow_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values())).newbyteorder("<")
+    pieces = _stored_pieces(docs, Encoder(tokenizer), end_id, window, narrow_type)
     histogram = dict(pieces.groupBy("length").count().collect())
     runs = lay_out(choose_patterns(histogram, window), histogram, window, max_padding)
-    return _cut_at_sequence_ends(pieces.join(_positions(pieces, runs), ["doc_row", "start"]), window)
+    placed = pieces.join(_positions(pieces, runs), ["doc_row", "start"])
+    return _cut_at_sequence_ends(placed, window, narrow_type.itemsize).withColumn("ids", _widened(narrow_type))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -93,17 +98,16 @@ def lay_out(patterns: Sequence[Pattern], histogram: Mapping[int, int], window: i
     return runs
 
 
-def _stored_pieces(docs: DataFrame, encoder: Encoder, end_id: int, window: int) -> DataFrame:
+def _stored_pieces(docs: DataFrame, encoder: Encoder, end_id: int, window: int, narrow_type: np.dtype) -> DataFrame:
     """Tokenise once, into pieces of at most a window. The steps that need only lengths then skip the ids."""
     piece_type = to_arrow_type(StructType.fromDDL(PIECES_SCHEMA))
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        encoded = (ids + id_bytes([end_id]) for ids in encoder.encode(batch["text"]))
+        encoded = (np.frombuffer(ids + id_bytes([end_id]), ID_TYPE) for ids in encoder.encode(batch["text"]))
         for row, doc_id, ids in zip(batch["doc_row"].to_pylist(), batch["doc_id"].to_pylist(), encoded):
-            n_tokens = len(ids) // ID_BYTES
-            for start in range(0, n_tokens, window):
-                own = ids[start * ID_BYTES : (start + window) * ID_BYTES]
-                yield row, doc_id, start, len(own) // ID_BYTES, n_tokens, own
+            for start in range(0, len(ids), window):
+                own = ids[start : start + window]
+                yield row, doc_id, start, len(own), len(ids), own.astype(narrow_type).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(map(cut, batches))
@@ -115,10 +119,16 @@ def _stored_pieces(docs: DataFrame, encoder: Encoder, end_id: int, window: int)
         F.col("doc_id").cast("long").alias("doc_id"),
         decodable().alias("text"),
     )
-    folder = new_folder(docs.sparkSession, "pieces")
-    # Half the bytes of an id are zero, which only an entropy coder takes full advantage of.
-    texts.mapInArrow(tokenize, PIECES_SCHEMA).write.parquet(folder, compression="zstd")
-    return docs.sparkSession.read.schema(PIECES_SCHEMA).parquet(folder)
+    return materialize(texts.mapInArrow(tokenize, PIECES_SCHEMA))
+
+
+def _widened(narrow_type: np.dtype) -> Column:
+    """The stored ``ids`` as 32-bit numbers."""
+
+    def widen(ids: bytes) -> bytes:
+        return np.frombuffer(ids, narrow_type).astype(ID_TYPE).tobytes()
+
+    return per_text(widen, F.col("ids"), "binary")
 
 
 def _positions(pieces: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -132,7 +142,7 @@ def _positions(pieces: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return placed.select("doc_row", "start", F.expr(position).alias("position"))
 
 
-def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
+def _cut_at_sequence_ends(placed: DataFrame, window: int, id_width: int) -> DataFrame:
     """Turn positions into sequences and offsets. A piece that crosses the end of a sequence becomes two."""
     sequences = F.expr(f"sequence(position DIV {window}, (position + length - 1) DIV {window})")
     position, sequence_start = F.col("position"), F.col("sequence_id") * window
@@ -144,7 +154,7 @@ def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
         (F.col("start") + skipped).alias("start"),
         length.alias("length"),
         "doc_tokens",
-        F.substring("ids", (skipped * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")).alias("ids"),
+        F.substring("ids", (skipped * id_width + 1).cast("int"), (length * id_width).cast("int")).alias("ids"),
         "sequence_id",
         (begin - sequence_start).alias("offset"),
     )
