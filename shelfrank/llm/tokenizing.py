@@ -5,11 +5,15 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import chain
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from shelfrank.llm.texts import byte_slices
 
@@ -46,10 +50,13 @@ WORD_WISE_SETTINGS = {
         ],
     },
 }
+WORD_END = "</w>"
 CONTROL_STRING = re.compile(r"<\|\w+\|>")
-CLOSING_PUNCTUATION = ".,;:!?"
+PLAIN_WORD = f"^[{LATIN_LETTERS}]+[[:punct:]]*$"
+WORDS_PER_CALL = 1000
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
+ID_BYTES = ID_TYPE.itemsize
 # About 100 MB of words and their results in each task.
 MEMO_ENTRIES = 600_000
 # Longer strings rarely repeat, and would break that bound.
@@ -99,16 +106,18 @@ class Memo(dict):
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens, as little-endian unsigned 32-bit numbers.
 
-    Where the tokenizer's settings make a word's ids independent of its neighbours, each word is encoded only once.
+    Where the tokenizer's settings make a word's ids independent of its neighbours, only the distinct words of each
+    slice of texts are encoded.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        settings = json.loads(tokenizer.to_str())
-        self.is_word_wise = all(settings[step] == wanted for step, wanted in WORD_WISE_SETTINGS.items()) and all(
-            CONTROL_STRING.fullmatch(token["content"]) for token in settings["added_tokens"]
-        )
-        self.memo = Memo(self._encode_word)
+        self.is_word_wise = _is_word_wise(json.loads(tokenizer.to_str()))
+        self.memo = Memo(self._encode_directly)
+        if self.is_word_wise:
+            vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[number for entry, number in vocabulary.items() if entry.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each whole text of an array without nulls."""
@@ -122,23 +131,45 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The letters and the closing punctuation of a plain word are encoded apart, as they repeat far more often."""
-        is_plain = pc.match_substring_regex(words, f"^[{LATIN_LETTERS}]+[{CLOSING_PUNCTUATION}]*$")
-        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, CLOSING_PUNCTUATION)), words)
-        tails = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), "")
-        return pc.binary_join_element_wise(_per_distinct(self._recall, heads), _per_distinct(self._recall, tails), b"")
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), None)
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), words)
+        letter_ids = _per_distinct(self._encode_letters, letters).fill_null(b"")
+        return pc.binary_join_element_wise(letter_ids, _per_distinct(self._recall, rest), b"")
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        """Merge many lower-case words in one call, and cut the ids apart again at the tokens that end a word."""
+        groups = (words.slice(start, WORDS_PER_CALL).to_pylist() for start in range(0, len(words), WORDS_PER_CALL))
+        encoded = (self._merges_only.encode_batch_fast([byte_symbols(" ".join(group))])[0].ids for group in groups)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        offsets = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1).astype(np.int32) * ID_BYTES
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    @cached_property
+    def _merges_only(self) -> Tokenizer:
+        """The tokenizer's model for words that are normalised and spelt in byte symbols already."""
+        bare = Tokenizer(self.tokenizer.model)
+        bare.pre_tokenizer = CharDelimiterSplit(byte_symbols(" "))
+        return bare
 
     def _recall(self, words: pa.Array) -> pa.Array:
         return pa.array(map(self.memo.__getitem__, words.to_numpy(zero_copy_only=False)), pa.binary())
 
-    def _encode_word(self, word: str) -> bytes:
-        if word.strip(LATIN_LETTERS):
-            return self._encode_directly(word)
-        return id_bytes([token.id for token in self.tokenizer.model.tokenize(byte_symbols(word))])
-
     def _encode_directly(self, text: str) -> bytes:
         return id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _is_word_wise(settings: dict) -> bool:
+    """Whether every word is encoded alone, and its last token is marked as such."""
+    suffix = settings["model"].get("end_of_word_suffix")
+    return (
+        all(settings[step] == wanted for step, wanted in WORD_WISE_SETTINGS.items())
+        and all(CONTROL_STRING.fullmatch(token["content"]) for token in settings["added_tokens"])
+        and suffix == WORD_END
+        and all(symbol + suffix in settings["model"]["vocab"] for symbol in BYTE_SYMBOLS)
+    )
+
+
 def _per_distinct(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
     """Apply an element-wise function, but to each distinct value only once."""
     coded = values.dictionary_encode()

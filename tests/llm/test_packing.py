@@ -12,7 +12,7 @@ from shelfrank.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER, packing_ma
 from shelfrank.llm.packing import assemble_sequences, pack_documents
 from shelfrank.llm.packing_patterns import Stock, choose_patterns, fitted_patterns, non_negative_least_squares
 from shelfrank.llm.texts import byte_slices
-from shelfrank.llm.tokenizing import Encoder, id_bytes, load_tokenizer, tokenizer_path
+from shelfrank.llm.tokenizing import WORDS_PER_CALL, Encoder, id_bytes, load_tokenizer, tokenizer_path
 from tests.llm import corpora
 
 PATH = tokenizer_path(PACKING_TOKENIZER)
@@ -47,6 +47,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_library(texts):
     assert list(ENCODER.encode(pa.array(texts, pa.string()))) == [id_bytes(library_ids(text)) for text in texts]
 
 
+def test_many_distinct_words_with_any_punctuation_get_the_ids_of_the_library():
+    endings = ["", "$$$", "'", "'s", "_", "<|", "<|endoftext|>", ".\u0301", "1"]
+    words = corpora.prose(7, 20_000, "xb").title().split()
+    text = " ".join(word + endings[at % len(endings)] for at, word in enumerate(words))
+    assert len(set(words)) > 2 * WORDS_PER_CALL
+    assert list(ENCODER.encode(pa.array([text]))) == [id_bytes(library_ids(text))]
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     tokenizer = load_tokenizer(tokenizer_path(COUNTING_TOKENIZER))
     assert list(Encoder(tokenizer).encode(pa.array(["a  B\n"]))) == [id_bytes(tokenizer.encode("a  B\n").ids)]
