@@ -2,6 +2,10 @@
 
 Pairs are never emitted. A task verifies its candidates in place and returns only a spanning forest of the links it
 found, so a dense group of near copies in a tile costs as many rows as it has members.
+
+A bucket too crowded for one tile is first dealt into several, each entry to one. That is enough to connect nearly all
+of a dense cloud, and what is connected needs no comparing. Only the bucket's *outsiders*, which are not yet in its
+largest component, then meet all its other entries, so no link between components is lost.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import constant
+from shelfrank.llm.components import component_roots
 from shelfrank.llm.pigeonhole import Partition
 from shelfrank.operators.joins import lookup
 from shelfrank.scratch import materialize
@@ -24,12 +29,25 @@ def spanning_links(
     fingerprints: DataFrame, partitions: Sequence[Partition], max_distance: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """(node, parent) links that connect distinct ``fingerprint`` values just as all pairs within the distance would."""
+    entries = _bucket_entries(fingerprints, partitions)
+    crowded = _crowded_buckets(entries, tile_size)
+    links = _verified(_dealt(entries, crowded), max_distance)
+    if crowded.isEmpty():
+        return links
+
+    roots = component_roots(links)
+    unsettled = _with_outsiders(lookup(entries, crowded.select("bucket"), "bucket", "left_semi"), roots)
+    further = _verified(_tiled(unsettled, _crowded_buckets(unsettled, tile_size)), max_distance)
+    return roots.withColumnRenamed("root", "parent").unionByName(further)
+
+
+def _verified(tiled: DataFrame, max_distance: int) -> DataFrame:
+    """The spanning forests of all tiles."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
             yield _spanning_forest(tiles, max_distance)
 
-    tiled = _tiled(_bucket_entries(fingerprints, partitions), tile_size)
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "node long, parent long")
 
 
@@ -45,14 +63,41 @@ def _bucket_entries(fingerprints: DataFrame, partitions: Sequence[Partition]) ->
     return entries.select(F.xxhash64("mask", visited_bits).alias("bucket"), "fingerprint", "is_probe")
 
 
-def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each crowded bucket into a grid of tiles, in which every block of probes meets every stored block."""
+def _crowded_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
+    """(bucket, stored_blocks, probe_blocks) of the buckets that do not fit one tile."""
     is_probe = F.col("is_probe")
     blocks = entries.groupBy("bucket").agg(
         F.ceil(F.count_if(~is_probe) / tile_size).alias("stored_blocks"),
         F.ceil(F.count_if(is_probe) / tile_size).alias("probe_blocks"),
     )
-    tiles = lookup(entries, materialize(blocks.where("stored_blocks > 1 OR probe_blocks > 1")), "bucket", "left")
+    return materialize(blocks.where("stored_blocks > 1 OR probe_blocks > 1"))
+
+
+def _dealt(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each entry one tile. Every crowded bucket is dealt differently, so that one's tiles bridge another's."""
+    block = F.pmod(F.xxhash64("bucket", "fingerprint"), F.greatest("stored_blocks", "probe_blocks", F.lit(1)))
+    tiles = lookup(entries, crowded, "bucket", "left")
+    return tiles.select(F.xxhash64("bucket", block).alias("tile"), "fingerprint", "is_probe")
+
+
+def _with_outsiders(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """Make two buckets of each: outsiders probe all that is stored, and the others probe only the stored outsiders."""
+    rooted = lookup(entries, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    sizes = rooted.groupBy("bucket", "root").count()
+    largest = materialize(sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+
+    is_outsider = F.col("root") != F.col("largest")
+    stored_in = F.when(is_outsider, F.lit([True, False])).otherwise(F.lit([True]))
+    halves = F.when(F.col("is_probe"), F.array(is_outsider)).otherwise(stored_in)
+    halved = lookup(rooted, largest, "bucket").withColumn("outsiders_probe", F.explode(halves))
+    return halved.select(F.xxhash64("bucket", "outsiders_probe").alias("bucket"), "fingerprint", "is_probe")
+
+
+def _tiled(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Cut each crowded bucket into a grid of tiles, in which every block of probes meets every stored block."""
+    is_probe = F.col("is_probe")
+    tiles = lookup(entries, crowded, "bucket", "left")
     for side, is_own_side in (("stored", ~is_probe), ("probe", is_probe)):
         n_blocks = F.greatest(f"{side}_blocks", F.lit(1))
         own_block = F.array(F.pmod(F.xxhash64("fingerprint"), n_blocks))

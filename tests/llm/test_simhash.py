@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from shelfrank.llm import hamming_links
 from shelfrank.llm.components import component_roots
 from shelfrank.llm.hamming_links import spanning_links
 from shelfrank.llm.jobs import near_duplicate_report
@@ -105,6 +106,23 @@ def test_any_allocation_and_small_tiles_lose_no_link(spark, thresholds):
     assert least_reachable(values, links) == components_of_all_pairs(values)
 
 
+def test_a_dense_cloud_is_connected_without_comparing_all_its_pairs(spark, monkeypatch):
+    verified, compared = hamming_links._verified, []
+
+    def counting(tiled, max_distance):
+        sides = tiled.groupBy("tile").agg(F.count_if("is_probe"), F.count_if(~F.col("is_probe"))).collect()
+        compared.extend(n_probes * n_stored for _, n_probes, n_stored in sides)
+        return verified(tiled, max_distance)
+
+    monkeypatch.setattr(hamming_links, "_verified", counting)
+    # Two stragglers share the cloud's buckets: one is near a single member, the other is near none.
+    cloud, near, far = range(4096), 0b1111 << 12, 0b11111 << 16
+    partitions = [Partition(tuple(range(start, min(start + 13, 64))), 0) for start in range(0, 64, 13)]
+    links = spanning_links(fingerprint_table(spark, [*cloud, near, far]), partitions, 4, tile_size=64)
+    assert dict(component_roots(links).collect()) == dict.fromkeys([*cloud[1:], near], 0)
+    assert sum(compared) < len(cloud) ** 2 / 10
+
+
 def test_long_chains_and_large_stars_reach_their_least_node(spark):
     chain = random.Random(1).sample(range(100), 100)
     links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(999, leaf) for leaf in range(200, 500)]
