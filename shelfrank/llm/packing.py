@@ -101,9 +101,11 @@ def lay_out(patterns: Sequence[Pattern], histogram: Mapping[int, int], window: i
 def _stored_pieces(docs: DataFrame, encoder: Encoder, end_id: int, window: int, narrow_type: np.dtype) -> DataFrame:
     """Tokenise once, into pieces of at most a window. The steps that need only lengths then skip the ids."""
     piece_type = to_arrow_type(StructType.fromDDL(PIECES_SCHEMA))
+    # It is as large as the tokenizer file. A worker keeps its copy, and so the words that it remembers, between tasks.
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        encoded = (np.frombuffer(ids + id_bytes([end_id]), ID_TYPE) for ids in encoder.encode(batch["text"]))
+        encoded = (np.frombuffer(ids + id_bytes([end_id]), ID_TYPE) for ids in shared.value.encode(batch["text"]))
         for row, doc_id, ids in zip(batch["doc_row"].to_pylist(), batch["doc_id"].to_pylist(), encoded):
             for start in range(0, len(ids), window):
                 own = ids[start : start + window]

@@ -61,6 +61,8 @@ ID_BYTES = ID_TYPE.itemsize
 MEMO_ENTRIES = 600_000
 # Longer strings rarely repeat, and would break that bound.
 LONGEST_MEMO_KEY = 64
+# Holds about a million words with their ids.
+RECENT_BYTES = 32 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -103,17 +105,39 @@ class Memo(dict):
         return result
 
 
+class RecentWords:
+    """Remembers the bytes that ``compute`` gave for the words seen last, in Arrow arrays of at most ``n_bytes``."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], n_bytes: int = RECENT_BYTES):
+        self.compute, self.n_bytes = compute, n_bytes
+        self.known = pa.record_batch({"word": pa.array([], pa.string()), "result": pa.array([], pa.binary())})
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The results for distinct words, of which only the unknown ones are computed."""
+        places = pc.index_in(self.known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        results = pa.concat_arrays([self.known["result"].filter(places.is_valid()), self.compute(words.take(missing))])
+        results = results.take(np.argsort(np.append(found, missing)))
+
+        latest = pa.record_batch([words.cast(pa.string()), results], schema=self.known.schema)
+        known = pa.concat_batches([latest, self.known.filter(places.is_null())])
+        ends = np.cumsum(sum(pc.binary_length(column).to_numpy() for column in known.columns))
+        self.known = known.slice(0, np.searchsorted(ends, self.n_bytes, "right"))
+        return results
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens, as little-endian unsigned 32-bit numbers.
 
-    Where the tokenizer's settings make a word's ids independent of its neighbours, only the distinct words of each
-    slice of texts are encoded.
+    Where the tokenizer's settings make a word's ids independent of its neighbours, only words that were not seen
+    lately are encoded.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.is_word_wise = _is_word_wise(json.loads(tokenizer.to_str()))
-        self.memo = Memo(self._encode_directly)
+        self.memo, self.recent = Memo(self._encode_directly), RecentWords(self._encode_letters)
         if self.is_word_wise:
             vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -134,7 +158,7 @@ class Encoder:
         is_plain = pc.match_substring_regex(words, PLAIN_WORD)
         letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), None)
         rest = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), words)
-        letter_ids = _per_distinct(self._encode_letters, letters).fill_null(b"")
+        letter_ids = _per_distinct(self.recent, letters).fill_null(b"")
         return pc.binary_join_element_wise(letter_ids, _per_distinct(self._recall, rest), b"")
 
     def _encode_letters(self, words: pa.Array) -> pa.Array:

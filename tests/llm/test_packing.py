@@ -12,7 +12,7 @@ from shelfrank.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER, packing_ma
 from shelfrank.llm.packing import assemble_sequences, pack_documents
 from shelfrank.llm.packing_patterns import Stock, choose_patterns, fitted_patterns, non_negative_least_squares
 from shelfrank.llm.texts import byte_slices
-from shelfrank.llm.tokenizing import WORDS_PER_CALL, Encoder, id_bytes, load_tokenizer, tokenizer_path
+from shelfrank.llm.tokenizing import WORDS_PER_CALL, Encoder, RecentWords, id_bytes, load_tokenizer, tokenizer_path
 from tests.llm import corpora
 
 PATH = tokenizer_path(PACKING_TOKENIZER)
@@ -55,6 +55,25 @@ def test_many_distinct_words_with_any_punctuation_get_the_ids_of_the_library():
     assert list(ENCODER.encode(pa.array([text]))) == [id_bytes(library_ids(text))]
 
 
+def test_recent_words_are_computed_once_and_the_oldest_are_forgotten():
+    computed = []
+
+    def upper_case(words):
+        computed.extend(words.to_pylist())
+        return pa.array([word.upper() for word in words.to_pylist()], pa.binary())
+
+    recent = RecentWords(upper_case, n_bytes=6)
+    for words in ("ab", "cba", "", "d", "bc", "a"):
+        assert b"".join(recent(pa.array(list(words), pa.string())).to_pylist()) == words.upper().encode()
+    assert computed == list("abcda")
+
+
+def test_an_end_id_beyond_two_bytes_stays_whole(spark):
+    pieces = pack_documents(corpora.documents(spark, [(1, "one two three")]), PATH, 70_000, window=3)
+    ids = b"".join(piece.ids for piece in pieces.orderBy("start").collect())
+    assert ids == id_bytes([*library_ids("one two three"), 70_000])
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     tokenizer = load_tokenizer(tokenizer_path(COUNTING_TOKENIZER))
     assert list(Encoder(tokenizer).encode(pa.array(["a  B\n"]))) == [id_bytes(tokenizer.encode("a  B\n").ids)]
