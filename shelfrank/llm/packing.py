@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfrank.llm.packing_patterns import Pattern, choose_patterns
+from shelfrank.llm.sharing import broadcast_with_code
 from shelfrank.llm.texts import decodable, per_text
 from shelfrank.llm.tokenizing import ID_BYTES, ID_TYPE, Encoder, id_bytes, load_tokenizer
 from shelfrank.operators.ranking import number_rows
@@ -102,7 +103,7 @@ def _stored_pieces(docs: DataFrame, encoder: Encoder, end_id: int, window: int,
     """Tokenise once, into pieces of at most a window. The steps that need only lengths then skip the ids."""
     piece_type = to_arrow_type(StructType.fromDDL(PIECES_SCHEMA))
     # It is as large as the tokenizer file. A worker keeps its copy, and so the words that it remembers, between tasks.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast_with_code(docs.sparkSession, encoder)
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         encoded = (np.frombuffer(ids + id_bytes([end_id]), ID_TYPE) for ids in shared.value.encode(batch["text"]))
