@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC and with summer time, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
+            # Workers cannot import from the working folder, just as executors without the package cannot.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
