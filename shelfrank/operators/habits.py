@@ -1,10 +1,18 @@
 """Picks that follow from buying habits alone: what is bought together, and what is bought again."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import lookup
+from shelfrank.functions.baskets import best_candidates
+from shelfrank.operators.joins import attach_rare, lookup
 from shelfrank.operators.ranking import top_k
+from shelfrank.scratch import materialize
+
+# A user with more products than this has their candidates spread over tasks.
+BASKET_PRODUCTS = 5000
 
 
 def co_purchase_pools(pairs: DataFrame, size: int) -> DataFrame:
@@ -25,6 +33,32 @@ def co_purchase_picks(bought: DataFrame, pools: DataFrame, n: int) -> DataFrame:
     ``bought`` are distinct (user_id, product_id) rows. A score adds up a product's overlaps in the user's pools, and
     ``because_of`` is the purchase whose pool adds most.
     """
+    large = materialize(bought.groupBy("user_id").count().where(F.col("count") > BASKET_PRODUCTS).hint("rebalance"))
+    if large.isEmpty():
+        return _picks_by_basket(bought, pools, n)
+    usual, heavy = (lookup(bought, large.drop("count"), "user_id", how, large) for how in ("left_anti", "left_semi"))
+    return _picks_by_basket(usual, pools, n).unionByName(_picks_by_candidate(materialize(heavy), pools, n))
+
+
+def _picks_by_basket(bought: DataFrame, pools: DataFrame, n: int) -> DataFrame:
+    """Shuffle purchases rather than candidates. Popular products' pools are broadcast; others go with the purchase."""
+    arrays = pools.groupBy("because_of").agg(F.collect_list(F.struct("product_id", "overlap")).alias("pool"))
+    attached, popular = attach_rare(bought.withColumnRenamed("product_id", "because_of"), arrays, "because_of")
+    shared_pools = bought.sparkSession.sparkContext.broadcast(popular.toArrow().combine_chunks())
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from best_candidates(batch, shared_pools.value, n)
+
+    # Lists do not shrink by being started before the shuffle, so the rows are moved first.
+    by_user = attached.repartition("user_id").groupBy("user_id")
+    baskets = by_user.agg(F.collect_list(F.struct("because_of", "pool")).alias("bought"))
+    schema = "user_id {user_id}, slot int, product_id {product_id}, score bigint, because_of {product_id}"
+    return baskets.mapInArrow(pick, schema.format(**dict(bought.dtypes)))
+
+
+def _picks_by_candidate(bought: DataFrame, pools: DataFrame, n: int) -> DataFrame:
+    """Shuffle a row per purchase and candidate, which copes with a user of any size."""
     suggested = lookup(bought.withColumnRenamed("product_id", "because_of"), pools, "because_of")
     strongest = F.min_by("because_of", F.struct(-F.col("overlap"), "because_of")).alias("because_of")
     scored = suggested.groupBy("user_id", "product_id").agg(F.sum("overlap").alias("score"), strongest)
