@@ -76,8 +76,10 @@ def bands_to_search(n: int, band_lengths: list[float], searched_up_to: str) -> C
     last, length = F.get("picks", n - 1), norm("features")
     needed = F.coalesce(F.try_divide(last["score"], length * (1 + BOUND_MARGIN)), F.lit(0.0))
     is_settled = length.isNull() | ((length == 0) & (last["product_id"] <= searched_up_to))
-    long_enough = F.filter(constant(band_lengths, "array<double>"), lambda band_length: band_length >= needed)
-    return F.when(is_settled, 0).otherwise(F.size(long_enough))
+    bands = constant(band_lengths, "array<double>")
+    # As a lambda's argument, the needed length is worked out once per user rather than once per user and band.
+    long_enough = F.transform(F.array(needed), lambda least: F.filter(bands, lambda band_length: band_length >= least))
+    return F.when(is_settled, 0).otherwise(F.size(long_enough[0]))
 
 
 def pick_slots(picked: DataFrame) -> DataFrame:
