@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.aggregates import stable_mean, total
@@ -12,6 +12,9 @@ from shelfrank.operators.joins import lookup
 from shelfrank.operators.strategies import to_slots
 from shelfrank.settings import LIST_LENGTH
 
+# A user's actual products meet their lists in arrays of at most this many.
+ACTUAL_PER_ARRAY = 4096
+
 
 def average_precision(
     lists: DataFrame, actual: DataFrame, k: int = LIST_LENGTH, many_per_user: bool = False
@@ -35,17 +38,31 @@ def find_hits(lists: DataFrame, actual: DataFrame, k: int, many_per_user: bool =
     """Replace each list's ``products`` by ``n_actual`` and its sorted ``hit_slots``; see :func:`average_precision`."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    join = lookup if many_per_user else DataFrame.join
     identity = [name for name in lists.columns if name != "products"]
+    match = _match_slots if many_per_user else _match_lists
+    marked = match(lists.withColumn("products", F.slice("products", 1, k)), actual)
+    return marked.groupBy(*identity, "n_actual").agg(F.sort_array(F.collect_set("hit_slot")).alias("hit_slots"))
+
+
+def _match_lists(shown: DataFrame, actual: DataFrame) -> DataFrame:
+    """Each list with ``n_actual`` and a row per ``hit_slot``, from one join on the user. Misses get no rows."""
+    of_user = Window.partitionBy("user_id")
+    part = F.ceil(F.row_number().over(of_user.orderBy("product_id")) / ACTUAL_PER_ARRAY)
+    numbered = actual.withColumns({"part": part, "n_actual": F.count("*").over(of_user)})
+    parts = numbered.groupBy("user_id", "n_actual", "part").agg(F.collect_list("product_id").alias("_bought"))
+    matched = shown.join(parts.drop("part"), "user_id", "left").fillna(0, ["n_actual"])
+    slots = F.transform(F.array_intersect("_bought", "products"), lambda hit: F.array_position("products", hit))
+    return matched.withColumn("hit_slot", F.explode_outer(slots))
+
 
+def _match_slots(shown: DataFrame, actual: DataFrame) -> DataFrame:
+    """As :func:`_match_lists`, but slot by slot, so that a list's cost does not depend on how much its user bought."""
     sizes = actual.groupBy("user_id").agg(F.count("*").alias("n_actual"))
-    shown = join(lists.withColumn("products", F.slice("products", 1, k)), sizes, "user_id", "left")
-    slots = to_slots(shown.fillna(0, ["n_actual"]), [*identity, "n_actual", "products"])
+    sized = lookup(shown, sizes, "user_id", "left").fillna(0, ["n_actual"])
     # A repeated entry names the slot of its first occurrence again.
-    slots = slots.withColumn("slot", F.array_position("products", F.col("product_id"))).drop("products")
-    marked = join(slots, actual.withColumn("is_hit", F.lit(True)), ["user_id", "product_id"], "left")
-    hit_slots = F.sort_array(F.collect_set(F.when(F.col("is_hit"), F.col("slot"))))
-    return marked.groupBy(*identity, "n_actual").agg(hit_slots.alias("hit_slots"))
+    slots = to_slots(sized, sized.columns).withColumn("slot", F.array_position("products", F.col("product_id")))
+    marked = lookup(slots.drop("products"), actual.withColumn("is_hit", F.lit(True)), ["user_id", "product_id"], "left")
+    return marked.withColumn("hit_slot", F.when(F.col("is_hit"), F.col("slot")))
 
 
 def quality_by_length(hits: DataFrame, by: str, lengths: Sequence[int]) -> DataFrame:
