@@ -42,8 +42,17 @@ class Holdout:
     def under(self, rules: Rules) -> "Holdout":
         """The same split under other rules, sharing the summaries that those do not affect."""
         other, own = Holdout(self.log.under(rules), self.split), self.log.rules
+        if (rules.only_last_year, rules.as_of) == (own.only_last_year, own.as_of):
+            other.pairs, other._history = self.pairs, self._history
         if (rules.filters, rules.as_of) == (own.filters, own.as_of):
-            other.pairs, other._products, other._train_latest = self.pairs, self._products, self._train_latest
+            other._products, other._train_latest = self._products, self._train_latest
+        return other
+
+    def for_returning_users(self) -> "Holdout":
+        """The same holdout with the returning users' history stored apart, for jobs that build many lists for them."""
+        other, returning = Holdout(self.log, self.split), materialize(self.returning_users().select("user_id"))
+        history = self._history.select("user_id", "product_id", "epoch_s")
+        other.pairs, other._history = self.pairs, materialize(lookup(history, returning, "user_id", "left_semi"))
         return other
 
     @property
@@ -72,9 +81,13 @@ class Holdout:
         counts = [*pool_counts(self.log.as_of, only=self.in_train), F.count_if(self.in_test).alias("n_test")]
         return self.log.summarise(self.log.recent.where(self.in_train | self.in_test), counts, self.in_train)
 
+    @shared_property
+    def _history(self) -> DataFrame:
+        return history_of(self.pairs)
+
     def history(self, cohort: DataFrame) -> DataFrame:
         """The distinct train purchases of at least the cohort, outliers' included."""
-        return prefilter(history_of(self.pairs), cohort, "user_id")
+        return prefilter(self._history, cohort, "user_id")
 
     @shared_property
     def core_train(self) -> DataFrame:

@@ -77,13 +77,13 @@ def compare_segment_rules(
     """Score the lists by segment under every combination of definitions of heavy and of active buyers.
 
     The pools end at the split, so that the one-week pool, which sets active users apart, is not empty. Each outlier
-    rule has its own ground truth and summaries, which all its combinations share.
+    rule has its own ground truth and pools; the pair summary and the cohort's history are the same for all.
     """
     base = replace(rules, as_of=split.train_end)
     workspace, log = Workspace(spark, output_dir), open_log(spark, data_dir, base)
+    holdout = Holdout(log, split).for_returning_users()
     by_rule = {
-        name: Evaluator(Holdout(log.under(replace(base, **fields)), split), workspace)
-        for name, fields in outlier_rules.items()
+        name: Evaluator(holdout.under(replace(base, **fields)), workspace) for name, fields in outlier_rules.items()
     }
 
     def run(setting: tuple[str, int, int, bool]) -> tuple:
