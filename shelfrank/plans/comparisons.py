@@ -82,7 +82,8 @@ def rolling_backtest(
         month = past.as_of
         actual = materialize(bought_pairs(purchases.where(between_days(month, add_months(month, 1)))))
         buyers = actual.select("user_id").distinct()
-        builder = ListBuilder(past, materialize(past.users.select("user_id").join(buyers, "user_id", "left_semi")))
+        returning = materialize(past.users.select("user_id").join(buyers, "user_id", "left_semi"))
+        builder = ListBuilder(past, returning, summarise=False)
         rows = []
         for strategy, lists in ((BASELINE, builder.baseline()), (BY_SEGMENT, builder.by_segment())):
             summary = average_precision(lists.select("user_id", "products"), actual).agg(*precision_summary()).first()
