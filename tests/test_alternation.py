@@ -47,3 +47,10 @@ def test_training_shuffles_less_than_the_user_vectors_once(spark):
         assert TrainingSet(many_buyers(spark)).fit(AlsParams(iterations=3)).users.count() == 30_000
 
     assert 0 < shuffled_bytes(spark, train) < 30_000 * 25 * 4
+
+
+def test_mllib_can_still_be_chosen_and_solves_the_same_equations(spark):
+    pairs = skewed_pairs()
+    model = TrainingSet(ratings_of(spark, pairs)).fit(AlsParams(rank=4, iterations=1, blocks=2, trainer="mllib"))
+    expected = least_squares(pairs, vectors_of(model.products, "product_id"))
+    assert_same_vectors(vectors_of(model.users, "user_id"), expected, 1e-4)
