@@ -147,18 +147,19 @@ class BlockTrainer:
         """What ``work`` yields for each block and its mail, which is by kind and then by sender."""
         settings = self.n_blocks, self.rare, params.rank, float(params.alpha), float(params.reg)
 
-        def run(number: int, records: Iterator[tuple]) -> Iterator:
-            mail = defaultdict(dict)
-            for kind, sender, content in sorted((letter for _, letter in records), key=lambda letter: letter[:2]):
-                mail[kind][sender] = content
-            packed = mail[RATINGS].get(0) or pack_ratings(pa.array([], pa.int64()), np.empty(0, np.int32), np.empty(0))
-            return work(RatingBlock(number, packed, *settings), mail)
+        def run(records: Iterator[tuple]) -> Iterator:
+            by_block = defaultdict(lambda: defaultdict(dict))
+            for number, (kind, sender, content) in sorted(records, key=lambda record: record[1][:2]):
+                by_block[number][kind][sender] = content
+            for number, mail in by_block.items():
+                no_ratings = pa.array([], pa.int64()), np.empty(0, np.int32), np.empty(0)
+                yield from work(RatingBlock(number, mail[RATINGS].get(0) or pack_ratings(*no_ratings), *settings), mail)
 
         # All parts are partitioned alike, so their union is too and the ratings stay where they are.
         gathered = self.blocks
         for part in sent:
             gathered = gathered if part is None else gathered.union(part)
-        return gathered.partitionBy(self.n_blocks).mapPartitionsWithIndex(run)
+        return gathered.partitionBy(self.n_blocks).mapPartitions(run)
 
     def _exchange(self, kind: int, work: Callable, params: AlsParams, *sent: RDD | None) -> RDD:
         """Deliver the (block, content) pairs that ``work`` yields in each block."""

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from shelfrank import AlsParams
 from shelfrank.operators import alternation, joins
@@ -42,6 +43,14 @@ def test_an_iteration_over_several_blocks_solves_both_sides(spark, monkeypatch,
     assert_same_vectors(vectors_of(second.users, "user_id"), least_squares(pairs, products), 1e-5)
 
 
+def test_spare_partitions_do_no_harm(spark, monkeypatch):
+    partition_by, pairs = RDD.partitionBy, skewed_pairs()
+    monkeypatch.setattr(RDD, "partitionBy", lambda records, n_partitions: partition_by(records, n_partitions + 2))
+    model = TrainingSet(ratings_of(spark, pairs)).fit(AlsParams(rank=4, iterations=1))
+    expected = least_squares(pairs, vectors_of(model.products, "product_id"))
+    assert_same_vectors(vectors_of(model.users, "user_id"), expected, 1e-4)
+
+
 def test_training_shuffles_less_than_the_user_vectors_once(spark):
     def train():
         assert TrainingSet(many_buyers(spark)).fit(AlsParams(iterations=3)).users.count() == 30_000
