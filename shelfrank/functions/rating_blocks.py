@@ -61,7 +61,10 @@ class RatingBlock:
         return self._solve(self._square(grams.sum(axis=0)), vectors, self.product, self.weights, *runs)
 
     def reports(self, users: np.ndarray) -> Iterator[tuple[int, tuple]]:
-        """A report for each owner. A product travels as its sums or as its buyers' vectors, whichever is shorter."""
+        """A report for each owner. A product travels as its sums or as its buyers' vectors, whichever is shorter.
+
+        A report holds a buyer's vector once, however many of the owner's products they bought.
+        """
         is_summed = ~self.is_kept & (2 * self.per_product > self.rank + 3)
         buyers, weights = self.user[self.by_product], self.weights.take(self.by_product, axis=0)
         sums = self._sums(users, buyers, weights, _starts(self.per_product)[is_summed], self.per_product[is_summed])
@@ -70,23 +73,26 @@ class RatingBlock:
         summed_owners, owners = summed_codes % self.n_blocks, codes % self.n_blocks
         for owner in range(self.n_blocks):
             summed, own = summed_owners == owner, owners == owner
-            terms = codes[own], users[self.user[listed[own]]], self.weights[listed[own]]
+            sent, user = np.unique(self.user[listed[own]], return_inverse=True)
+            terms = codes[own], self.weights[listed[own]], user.astype(np.int32), users[sent]
             yield owner, (gram, summed_codes[summed], sums[summed].astype(users.dtype), *terms)
 
     def kept_terms(self, replies: Mapping[int, tuple], seed: int) -> tuple:
-        """The (codes, user vectors, weights) that no report holds. Before any reply, users are as seeded."""
+        """The (codes, weights, vector rows, user vectors) that no report holds. Before any reply, users are seeded."""
         kept = self.by_product[np.repeat(self.is_kept, self.per_product)]
         users, user = np.unique(self.user[kept], return_inverse=True)
         vectors = self.solve_users(replies, users) if replies else self.seeded_users(seed)[users]
-        return self.codes[self.product[kept]], vectors[user], self.weights[kept]
+        return self.codes[self.product[kept]], self.weights[kept], user, vectors
 
     def solve_products(self, reports: Mapping[int, tuple], kept_terms: tuple) -> tuple[np.ndarray, np.ndarray]:
         """The sorted codes of all products that the block owns, and their vectors."""
         grams, summed_codes, partial_sums, *listed = map(np.concatenate, zip(*reports.values()))
-        listed_codes, users, weights = map(np.concatenate, zip(listed, kept_terms))
+        listed_codes, weights, user, users = map(np.concatenate, zip(listed, kept_terms))
+        n_terms, n_users = zip(*((len(rows), len(sent)) for *_, rows, sent in (*reports.values(), kept_terms)))
+        user = user + np.repeat(_starts(np.array(n_users)), n_terms)
         codes, order = np.union1d(summed_codes, listed_codes), np.argsort(listed_codes, kind="stable")
         lengths = np.bincount(np.searchsorted(codes, listed_codes), minlength=len(codes))
-        gram, terms, starts = self._square(grams.sum(axis=0)), (users, order, weights[order]), _starts(lengths)
+        gram, terms, starts = self._square(grams.sum(axis=0)), (users, user[order], weights[order]), _starts(lengths)
 
         has_sums, vectors = np.isin(codes, summed_codes), np.empty((len(codes), self.rank), users.dtype)
         vectors[~has_sums] = self._solve(gram, *terms, starts[~has_sums], lengths[~has_sums])

@@ -1,10 +1,11 @@
 """Continuing from stored vectors stays exact over several blocks, and shuffles no vector per purchase."""
 
 import numpy as np
+from pyspark import RDD
 
 from shelfrank import AlsParams
 from shelfrank.operators import alternation
-from shelfrank.operators.factorization import continue_training
+from shelfrank.operators.factorization import continue_training, implicit_ratings
 from shelfrank.scratch import summary_frame
 from tests.disk import shuffled_bytes
 from tests.test_alternation import many_buyers, ratings_of, skewed_pairs
@@ -36,3 +37,16 @@ def test_continuing_shuffles_less_than_the_user_vectors_once(spark):
         assert continue_training(start, many_buyers(spark), AlsParams(iterations=1)).users.count() == 30_000
 
     assert 0 < shuffled_bytes(spark, refresh) < 30_000 * 16 * 8
+
+
+def test_a_buyer_of_many_rare_products_is_not_shuffled_once_for_each(spark, monkeypatch):
+    monkeypatch.setattr(alternation, "MAX_BLOCK_RATINGS", 6000)
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda records: None)
+    # 400 products with 30 purchases each, by 200 users.
+    purchases = spark.range(12_000).selectExpr("pmod(xxhash64(id), 200) AS user_id", "string(id % 400) AS product_id")
+    start = random_start(spark, list(map(str, range(400))), 64)
+
+    def refresh():
+        assert continue_training(start, implicit_ratings(purchases), AlsParams(iterations=1)).products.count() == 400
+
+    assert 0 < shuffled_bytes(spark, refresh) < 12_000 * 64 * 8 / 3
